@@ -7,6 +7,8 @@ reason, and only that response is lost: other projects and runs are unaffected.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -112,14 +114,14 @@ def select_fields(elements: DataFrame, option_field: str) -> DataFrame:
 
     def pair(name: str, value: Column) -> Column:
         # '"name":<json>' for a present member, NULL when absent (concat_ws skips NULLs).
-        return F.when(value.isNotNull(), F.concat(F.to_json(F.lit(name)), F.lit(":"), F.to_json(value)))
+        return F.when(value.isNotNull(), F.concat(F.lit(json.dumps(name) + ":"), F.to_json(value)))
 
     narrowed_fields = F.when(
         is_object(fields),
         F.concat(F.lit("{"), F.concat_ws(",", *[pair(n, member(fields, n)) for n in wanted]), F.lit("}")),
     ).otherwise(F.to_json(fields))
     key_pair = pair("key", member(issue, "key"))
-    fields_pair = F.when(fields.isNotNull(), F.concat(F.lit('"fields":'), narrowed_fields))
+    fields_pair = F.when(fields.isNotNull(), F.concat(F.lit(json.dumps("fields") + ":"), narrowed_fields))
     text = F.concat(F.lit("{"), F.concat_ws(",", key_pair, fields_pair), F.lit("}"))
     return elements.where(is_object(issue)).select("response_id", "pos", "project", text.alias("issue"))
 

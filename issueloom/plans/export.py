@@ -156,3 +156,97 @@ def extract_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The JSON payload of every captured result page."""
     captures = read_table(spark, tables_dir, "captures", ["capture_id", "fetch_run", "project", "html"])
     return resp.extract_payload(captures)
+
+
+def assemble_paged_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per fetch run and project: how its pages fit together (page step, pages present, pages
+    missing below the last one, pages fetched twice) and how many distinct issues they hold."""
+    from ..functions.jsonvalue import as_integer, as_string, member
+
+    parsed = resp.parse_responses(load_responses(spark, tables_dir))
+    pages = parsed.where(F.col("usable") & F.col("issues_arr").isNotNull()).select(
+        "response_id", "fetch_run", "project", "issues_arr",
+        as_integer(member("doc", "startAt")).alias("start_at"),
+        as_integer(member("doc", "maxResults")).alias("max_results"),
+    ).where(F.col("start_at").isNotNull() & F.col("max_results").isNotNull())
+    per_set = pages.groupBy("fetch_run", "project").agg(
+        F.min("max_results").alias("step"), F.count("*").alias("_n"),
+        F.countDistinct("start_at").alias("pages"), F.max("start_at").alias("max_start_at"),
+        F.collect_set("start_at").alias("_starts"),
+    )
+    step, last = F.col("step"), F.col("max_start_at")
+    on_grid = F.size(F.filter("_starts", lambda s: (s >= 0) & (s <= last) & (F.try_mod(s, step) == 0)))
+    slots = F.when(step > 0, F.floor(last / step) + 1)
+    keys = pages.select("fetch_run", "project", F.explode("issues_arr").alias("issue")).select(
+        "fetch_run", "project", as_string(member("issue", "key")).alias("key")
+    ).where(F.col("key").isNotNull()).groupBy("fetch_run", "project").agg(F.countDistinct("key").alias("issues"))
+    out = per_set.join(keys, ["fetch_run", "project"], "left").withColumn(
+        "missing_pages", F.greatest(slots - on_grid, F.lit(0))
+    )
+    return out.select(
+        "fetch_run", "project", step.cast("int").alias("step"), F.col("pages").cast("int"),
+        last.cast("int").alias("max_start_at"), F.col("missing_pages").cast("int"),
+        (F.col("_n") - F.col("pages")).cast("int").alias("repeated_pages"),
+        F.coalesce("issues", F.lit(0)).cast("bigint").alias("issues"),
+        F.coalesce(F.col("missing_pages") == 0, F.lit(False)).alias("complete"),
+    )
+
+
+def response_field_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per project and member path (objects and arrays entered, '[]' for an array step): how
+    many issue elements carry the path and when it was first fetched."""
+    from ..functions.jsonvalue import is_object
+    from ..functions.jsonwalk import with_member_paths
+
+    parsed = resp.parse_responses(load_responses(spark, tables_dir))
+    elements = resp.explode_elements(parsed, ["project", "fetched_at"]).where(is_object("issue"))
+    with_paths = with_member_paths(elements, "issue", "_paths")
+    # Outer explode: no size filter is inferred on the walk result ahead of the step completing it.
+    rows = with_paths.select("project", "fetched_at", F.explode_outer("_paths").alias("path")).where(
+        F.col("path").isNotNull()
+    )
+    return rows.groupBy("project", "path").agg(F.count("*").alias("issues"), F.min("fetched_at").alias("first_seen"))
+
+
+# Request parameters of the export's search, in the order they are sent.
+SEARCH_ENDPOINT = "/rest/api/2/search"
+SEARCH_FIELDS = ("key", "summary", "status", "assignee", "created")
+DEFAULT_BASE_URL = "https://tracker.example"
+
+
+def form_encode(text):
+    """``application/x-www-form-urlencoded`` text: A-Z a-z 0-9 and ``_ . - ~`` kept, space as
+    '+', every other UTF-8 byte as %XX. Spark's ``url_encode`` keeps '*' and encodes '~', so
+    those two are adjusted."""
+    return F.replace(F.replace(F.url_encode(text), F.lit("*"), F.lit("%2A")), F.lit("%7E"), F.lit("~"))
+
+
+def search_urls(projects: DataFrame, base_url: str = DEFAULT_BASE_URL, option_field: str = DEFAULT_OPTION_FIELD,
+                n: int = DEFAULT_LIMIT) -> DataFrame:
+    """The search request URL of every listed project: newest first, the export's fields and the
+    result cap. Nothing is fetched."""
+    fields = ",".join(SEARCH_FIELDS + (option_field,))
+    jql = F.concat(F.lit("project="), F.col("project_key"), F.lit(" ORDER BY created DESC"))
+    url = F.concat(
+        F.lit(base_url + SEARCH_ENDPOINT + "?jql="), form_encode(jql),
+        F.lit("&fields="), form_encode(F.lit(fields)), F.lit("&maxResults="), form_encode(F.lit(str(n))),
+    )
+    return projects.where(F.col("list_pos").isNotNull()).select("project_key", "list_pos", url.alias("url"))
+
+
+def build_search_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The search request of each project on the configured export list."""
+    projects = read_table(spark, tables_dir, "projects", ["project_key", "list_pos"])
+    return search_urls(projects)
+
+
+def concat_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The accumulated export log and a fresh export from landed responses as one issue table,
+    with the run and origin of every row; nothing is deduplicated."""
+    log = read_table(spark, tables_dir, "exported_issues").select(
+        *iss.ISSUE_COLUMNS, F.col("export_run").alias("run"), F.lit("exported_issues").alias("origin")
+    )
+    fresh = export_issues(spark, tables_dir).select(
+        *iss.ISSUE_COLUMNS, F.col("fetch_run").alias("run"), F.lit("responses").alias("origin")
+    )
+    return log.unionByName(fresh)
