@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .timefmt import as_column
@@ -42,7 +42,16 @@ def kind(v: Column | str) -> Column:
 
 
 def is_object(v: Column | str) -> Column:
-    return F.coalesce(kind(v) == F.lit("OBJECT"), F.lit(False))
+    """Whether a variant is a JSON object. Casting to an empty struct succeeds only for objects
+    and does not walk the members, unlike ``schema_of_variant``."""
+    return F.try_variant_get(as_column(v), "$", "struct<>").isNotNull()
+
+
+def members_struct(v: Column | str, names: list[str]) -> Column:
+    """The named members of a JSON object as a struct of VARIANT fields, read in one pass: an
+    absent member is SQL NULL, a JSON null is a variant null. NULL when ``v`` is not an object."""
+    fields = ",".join(f"`{n.replace('`', '``')}`:variant" for n in names)
+    return F.try_variant_get(as_column(v), "$", f"struct<{fields}>")
 
 
 def is_string(v: Column | str) -> Column:
@@ -91,3 +100,19 @@ def is_falsy(v: Column | str) -> Column:
         | (k.isin(*NUMBER_KINDS) & (F.try_variant_get(v, "$", "double") == F.lit(0.0))),
         F.lit(False),
     )
+
+
+def with_parsed_json(df: DataFrame, text_col: str, out_col: str, keep: list[str] | None = None,
+                     extra: dict[str, Column] | None = None) -> DataFrame:
+    """Parse ``text_col`` once into ``out_col`` (VARIANT, NULL when the text is not JSON).
+
+    The parse is produced by a generator (``inline`` of a one-row array). Catalyst pushes filters
+    through projections by copying their expressions, which would parse large texts again for
+    every filter that tests a parsed value; a filter on generator output stays above it, so
+    each text is parsed exactly once. ``extra`` columns are computed next to the parse from the
+    same input row (for example facts of the raw text).
+    """
+    keep = [c for c in (keep if keep is not None else df.columns) if c != text_col]
+    fields = [F.try_parse_json(F.col(text_col)).alias(out_col)]
+    fields += [c.alias(name) for name, c in (extra or {}).items()]
+    return df.select(*keep, F.inline(F.array(F.struct(*fields))))

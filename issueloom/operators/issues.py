@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.jsonvalue import (
-    NUMBER_KINDS, as_string, display_text, is_falsy, is_object, kind, member,
+    NUMBER_KINDS, as_string, display_text, is_falsy, is_object, kind, member, members_struct,
 )
 from ..functions.timefmt import time_text_instant
 
@@ -62,17 +62,22 @@ def option_text(option: Column) -> Column:
 
 
 def with_issue_parts(elements: DataFrame, option_field: str, issue_col: str = "issue") -> DataFrame:
-    """Add the members the rules look at (``_fields``, ``_status``, ``_assignee``, ``_option``),
-    the object test ``_is_obj`` and the rejection ``reason`` (NULL when accepted)."""
+    """Add the members the rules look at (``_key``, ``_f`` with the fields of interest,
+    ``_status``, ``_assignee``, ``_option``), the object tests and the rejection ``reason``
+    (NULL when accepted). Each object is read once into a struct of its relevant members."""
     issue = F.col(issue_col)
+    top = members_struct(issue, ["key", "fields"])
+    df = elements.withColumn("_top", top).withColumn("_is_obj", F.col("_top").isNotNull())
+    field_names = ["summary", "created", "status", "assignee", option_field]
     df = (
-        elements.withColumn("_is_obj", is_object(issue))
-        .withColumn("_key", F.when(F.col("_is_obj"), member(issue, "key")))
-        .withColumn("_fields", F.when(F.col("_is_obj"), member(issue, "fields")))
-        .withColumn("_fields_ok", is_object("_fields"))
-        .withColumn("_status", F.when(F.col("_fields_ok"), member("_fields", "status")))
-        .withColumn("_assignee", F.when(F.col("_fields_ok"), member("_fields", "assignee")))
-        .withColumn("_option", F.when(F.col("_fields_ok"), member("_fields", option_field)))
+        df.withColumn("_key", F.col("_top.key"))
+        .withColumn("_fields", F.col("_top.fields"))
+        .withColumn("_f", members_struct("_fields", field_names))
+        .withColumn("_fields_ok", F.col("_f").isNotNull())
+        .withColumn("_status", F.col("_f.status"))
+        .withColumn("_assignee", F.col("_f.assignee"))
+        .withColumn("_option", F.col("_f")[option_field])
+        .drop("_top")
     )
     reason = (
         F.when(~F.col("_is_obj"), F.lit("not_object"))
@@ -87,8 +92,6 @@ def with_issue_parts(elements: DataFrame, option_field: str, issue_col: str = "i
 
 def flat_columns(project_col: str = "project") -> list[Column]:
     """The seven text columns of an accepted element prepared by ``with_issue_parts``."""
-    fields = F.col("_fields")
-
     def defaulted(value: Column, default: str) -> Column:
         return F.coalesce(display_text(value), F.lit(default))
 
@@ -99,8 +102,8 @@ def flat_columns(project_col: str = "project") -> list[Column]:
         F.coalesce(display_text(F.col("_key")), F.lit("")).alias("key"),
         defaulted(status_name, DEFAULT_STATUS).alias("status"),
         defaulted(assignee_name, DEFAULT_ASSIGNEE).alias("assignee"),
-        defaulted(member(fields, "created"), DEFAULT_CREATED).alias("created"),
-        defaulted(member(fields, "summary"), DEFAULT_SUMMARY).alias("summary"),
+        defaulted(F.col("_f.created"), DEFAULT_CREATED).alias("created"),
+        defaulted(F.col("_f.summary"), DEFAULT_SUMMARY).alias("summary"),
         option_text(F.col("_option")).alias("improvement_type"),
     ]
 

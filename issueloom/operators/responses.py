@@ -12,7 +12,7 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.jsonvalue import as_integer, kind, member
+from ..functions.jsonvalue import as_integer, kind, member, with_parsed_json
 
 REASON_INVALID_JSON = "invalid_json"
 REASON_ROOT_NOT_OBJECT = "root_not_object"
@@ -34,9 +34,7 @@ def parse_responses(responses: DataFrame, body_col: str = "body", has_body: Colu
     marks rows that carry a body at all; rows without one get ``reason = 'no_payload'``.
     """
     body = F.col(body_col)
-    parsed = responses.withColumn("doc", F.try_parse_json(body)).withColumn(
-        "_root_char", _first_text_char(body)
-    )
+    parsed = with_parsed_json(responses, body_col, "doc", extra={"_root_char": _first_text_char(body)})
     issues = member("doc", "issues")
     issues_arr = F.try_variant_get(F.col("doc"), "$.issues", "array<variant>")
     bad_issues = issues.isNotNull() & issues_arr.isNull() & (
@@ -55,7 +53,7 @@ def parse_responses(responses: DataFrame, body_col: str = "body", has_body: Colu
         .withColumn("issues_arr", F.when(F.col("usable"), issues_arr))
         .withColumn("total", F.when(F.col("usable"), as_integer(member("doc", "total"))))
         .withColumn("issue_count", F.coalesce(F.size("issues_arr"), F.lit(0)).cast("int"))
-        .drop("_root_char", body_col)
+        .drop("_root_char")
     )
     return out
 
@@ -81,9 +79,11 @@ def rejected_responses(responses: DataFrame) -> DataFrame:
 def explode_elements(parsed: DataFrame, keep: list[str]) -> DataFrame:
     """One row per element of the ``issues`` array of each usable response, with its 0-based
     ``pos``. Elements of every JSON type are kept; ``issue`` is the element as VARIANT."""
-    return parsed.where(F.col("usable") & F.col("issues_arr").isNotNull()).select(
-        *keep, F.posexplode("issues_arr").alias("pos", "issue")
-    ).withColumn("pos", F.col("pos").cast("int"))
+    # ``issues_arr`` is NULL unless the response is usable and ``issues`` is an array. The outer
+    # generator plus a filter on its output keeps Spark from inferring a size filter that would
+    # re-evaluate the array below the generator.
+    exploded = parsed.select(*keep, F.posexplode_outer("issues_arr").alias("pos", "issue"))
+    return exploded.where(F.col("pos").isNotNull()).withColumn("pos", F.col("pos").cast("int"))
 
 
 def explode_issues(responses: DataFrame) -> DataFrame:

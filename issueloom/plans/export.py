@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..operators import issues as iss
 from ..operators import responses as resp
 from ..operators.ranking import top_n
-from ..sources.tables import read_table, use_json_rules
+from ..sources.tables import read_table, spread_if_narrow, use_json_rules
 
 # The option (custom) field of the landed data whose first value is the improvement type.
 DEFAULT_OPTION_FIELD = "customfield_20100"
@@ -32,12 +32,14 @@ EXPORT_COLUMNS = ["fetch_run", "project", "rank", "key", "status", "assignee", "
 
 def load_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_json_rules(spark)
-    return read_table(spark, tables_dir, "responses", RESPONSE_COLUMNS)
+    return spread_if_narrow(read_table(spark, tables_dir, "responses", RESPONSE_COLUMNS))
 
 
 def load_captures_as_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_json_rules(spark)
-    captures = read_table(spark, tables_dir, "captures", ["capture_id", "fetch_run", "project", "captured_at", "html"])
+    captures = spread_if_narrow(
+        read_table(spark, tables_dir, "captures", ["capture_id", "fetch_run", "project", "captured_at", "html"])
+    )
     return resp.captures_as_responses(captures)
 
 

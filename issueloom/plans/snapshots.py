@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.jsonvalue import as_string, member
 from ..functions.jsonwalk import with_matching_member_names
 from ..functions.timefmt import hours_between, time_text_instant
-from ..sources.tables import read_table, use_json_rules
+from ..sources.tables import read_table, spread_if_narrow, use_json_rules
 from .exportlog import current_state, key_prefix, load_log
 
 SNAPSHOT_COLUMNS = ["snapshot_id", "issue_key", "fetched_at", "ingested_at", "doc"]
@@ -27,7 +27,7 @@ FIND_KEYS_SUBSTRING_TARGET = "In Progress / In Review"
 
 def load_snapshots(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
     use_json_rules(spark)
-    return read_table(spark, tables_dir, "issue_snapshots", columns or SNAPSHOT_COLUMNS)
+    return spread_if_narrow(read_table(spark, tables_dir, "issue_snapshots", columns or SNAPSHOT_COLUMNS))
 
 
 def first_arrivals(snapshots: DataFrame) -> DataFrame:

@@ -25,3 +25,17 @@ def use_json_rules(spark: SparkSession) -> None:
     """Session settings the JSON jobs rely on: a repeated object member is allowed and the last
     one wins, as in the tracker's own client."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """Spread rows over all task slots when the scan yields fewer splits than there are slots.
+
+    Parsing JSON bodies is CPU-bound. A landed table written as one large row group scans as a
+    single task; a round-robin repartition of the raw rows then lets every core parse. When the
+    scan is already wide (the usual case for large tables) nothing is added, so no shuffle is paid.
+    The check reads only the planned split count; it runs no job.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
