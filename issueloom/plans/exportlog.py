@@ -299,3 +299,16 @@ def filter_projects(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("project_key").alias("project")
     ).distinct()
     return load_log(spark, tables_dir).join(broadcast_if_small(listed), "project", "left_semi").select(*LOG_COLUMNS)
+
+
+def append_issue_csv(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the seven issue columns of the export log as CSV in the export's dialect (header
+    ``Project,Key,...,Improvement Type``) and read the written table back. The write runs now;
+    the returned DataFrame reads the files. Without ``output_dir`` a fresh folder under the
+    session's shared scratch root is used."""
+    from ..operators.issues import ISSUE_COLUMNS, ISSUE_CSV_HEADER
+    from ..sources.sinks import new_scratch_path, read_csv, write_csv
+
+    path = output_dir or new_scratch_path(spark, "issue-csv")
+    write_csv(load_log(spark, tables_dir).select(*ISSUE_COLUMNS), path, list(ISSUE_CSV_HEADER), mode="append")
+    return read_csv(spark, path, list(ISSUE_COLUMNS), list(ISSUE_CSV_HEADER))
