@@ -22,8 +22,9 @@ from pyspark.sql import types as T
 
 DEFAULT_DEPTH = 8
 
-# Marker element for "an object below the unrolled depth"; NULL is never a member name.
-_TOO_DEEP = F.lit(None).cast("string")
+def _too_deep() -> Column:
+    """Marker element for "an object below the unrolled depth"; NULL is never a member name."""
+    return F.lit(None).cast("string")
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -59,7 +60,7 @@ def _members_in_order(text: Column, matches: Callable[[Column, Column], Column],
             if level < depth:
                 inner = _members_in_order(value_text, matches, level + 1, depth)
             else:
-                inner = F.array(_TOO_DEEP)
+                inner = F.array(_too_deep())
             return (
                 F.when(F.array_position(names, name) != i + 1, F.array().cast("array<string>"))
                 .when(_kind(value) == F.lit("OBJECT"), inner)
@@ -149,7 +150,7 @@ def _paths_of(value: Column, prefix: Column, level: int, depth: int) -> Column:
     entries = F.try_variant_get(value, "$", "map<string,variant>")
     items = F.try_variant_get(value, "$", "array<variant>")
     if level > depth:
-        return F.when(entries.isNotNull() | items.isNotNull(), F.array(_TOO_DEEP)).otherwise(empty)
+        return F.when(entries.isNotNull() | items.isNotNull(), F.array(_too_deep())).otherwise(empty)
 
     child = "struct<path:string,emit:boolean,v:variant>"
     from_members = F.transform(
