@@ -252,3 +252,14 @@ def concat_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
         *iss.ISSUE_COLUMNS, F.col("fetch_run").alias("run"), F.lit("responses").alias("origin")
     )
     return log.unionByName(fresh)
+
+
+# Reference SQL (DuckDB): the search request of every listed project.
+BUILD_SEARCH_REQUESTS_SQL = """
+SELECT project_key, list_pos,
+       'https://tracker.example/rest/api/2/search?jql='
+       || replace(url_encode('project=' || project_key || ' ORDER BY created DESC'), '%20', '+')
+       || '&fields=' || url_encode('key,summary,status,assignee,created,customfield_20100')
+       || '&maxResults=50' AS url
+FROM projects WHERE list_pos IS NOT NULL
+"""

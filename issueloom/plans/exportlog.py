@@ -261,8 +261,11 @@ def status_mix_per_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Leading and trailing white space in the Unicode sense (Java's \s with UNICODE_CHARACTER_CLASS).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Leading and trailing white space: the characters Python's str.strip() removes, as a Java class.
+_SPACE_CLASS = (
+    "\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x85\\xA0\\u1680\\u2000-\\u200A\\u2028\\u2029\\u202F\\u205F\\u3000"
+)
+_EDGE_SPACE = f"^[{_SPACE_CLASS}]+|[{_SPACE_CLASS}]+$"
 
 
 def repeated_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -312,3 +315,192 @@ def append_issue_csv(spark: SparkSession, tables_dir: str, output_dir: str | Non
     path = output_dir or new_scratch_path(spark, "issue-csv")
     write_csv(load_log(spark, tables_dir).select(*ISSUE_COLUMNS), path, list(ISSUE_CSV_HEADER), mode="append")
     return read_csv(spark, path, list(ISSUE_COLUMNS), list(ISSUE_CSV_HEADER))
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names). Each statement restates
+# its job's result independently, for tests that compare the two.
+
+# Instant of a tracker time text (NULL for other shapes and impossible dates), as a SQL fragment.
+TIME_TEXT_INSTANT_SQL = (
+    r"(CASE WHEN regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}"
+    r"\.[0-9]{{3}}[+-][0-9]{{4}}') THEN try_strptime({x}, '%Y-%m-%dT%H:%M:%S.%g%z') END)"
+)
+
+
+def _inst(x: str) -> str:
+    return TIME_TEXT_INSTANT_SQL.format(x=x)
+
+
+CURRENT_STATE_CTE_SQL = """
+state AS (
+  SELECT key, project, status, assignee, created, summary, improvement_type,
+         first_exported_at, last_exported_at, runs
+  FROM (
+    SELECT *, row_number() OVER (PARTITION BY key ORDER BY exported_at DESC, export_run DESC,
+             project DESC NULLS LAST, status DESC NULLS LAST, assignee DESC NULLS LAST,
+             created DESC NULLS LAST, summary DESC NULLS LAST, improvement_type DESC NULLS LAST) AS rn,
+           min(exported_at) OVER (PARTITION BY key) AS first_exported_at,
+           max(exported_at) OVER (PARTITION BY key) AS last_exported_at
+    FROM exported_issues) r
+  JOIN (SELECT key, count(DISTINCT export_run) AS runs FROM exported_issues GROUP BY key) k USING (key)
+  WHERE rn = 1)
+"""
+
+LATEST_ISSUE_STATE_SQL = "WITH" + CURRENT_STATE_CTE_SQL + "SELECT * FROM state"
+
+DEDUPE_EXPORTED_ISSUES_SQL = "SELECT DISTINCT * FROM exported_issues"
+
+DOUBLED_APPENDS_SQL = """
+WITH g AS (
+  SELECT export_run, exported_at, project, key, status, assignee, created, summary, improvement_type,
+         count(*) AS c
+  FROM exported_issues GROUP BY ALL)
+SELECT export_run, sum(c)::BIGINT AS rows, count(*) AS distinct_rows, (sum(c) - count(*))::BIGINT AS repeated
+FROM g GROUP BY export_run HAVING sum(c) > count(*)
+"""
+
+STATUS_COUNTS_PER_PROJECT_SQL = "WITH" + CURRENT_STATE_CTE_SQL + """
+SELECT project, status, count(*) AS issues FROM state GROUP BY project, status
+"""
+
+ASSIGNEE_OPEN_LOAD_SQL = "WITH" + CURRENT_STATE_CTE_SQL + f"""
+SELECT project, assignee, count(*) AS open_issues, min({_inst('created')}) AS oldest_created
+FROM state WHERE status IN ('Open', 'In Progress', 'In Review', 'Blocked', 'Reopened')
+GROUP BY project, assignee
+"""
+
+IMPROVEMENT_TYPE_SHARE_SQL = "WITH" + CURRENT_STATE_CTE_SQL + """
+SELECT project, count(*) AS issues,
+       count(*) FILTER (WHERE improvement_type = 'PERF') AS perf,
+       count(*) FILTER (WHERE improvement_type = 'QUAL') AS qual,
+       count(*) FILTER (WHERE improvement_type = 'Others') AS others,
+       count(*) FILTER (WHERE improvement_type IS NULL OR improvement_type NOT IN ('PERF', 'QUAL', 'Others'))
+         AS other_values,
+       (count(*) FILTER (WHERE improvement_type = 'PERF'))::DOUBLE / count(*) AS perf_share
+FROM state GROUP BY project
+"""
+
+WEEKLY_CREATED_COUNTS_SQL = "WITH" + CURRENT_STATE_CTE_SQL + f"""
+, t AS (SELECT project, {_inst('created')} AS inst FROM state)
+SELECT project, CAST(date_trunc('week', CAST(timezone('UTC', inst) AS DATE)) AS DATE) AS week_start,
+       count(*) AS created_issues
+FROM t WHERE inst IS NOT NULL GROUP BY ALL
+"""
+
+RESOLUTION_FROM_EXPORTS_SQL = f"""
+WITH done AS (
+  SELECT key, exported_at, max(project) AS p FROM exported_issues
+  WHERE status IN ('Resolved', 'Closed', 'Won''t Fix') GROUP BY key, exported_at),
+first AS (SELECT key, arg_min(p, exported_at) AS project, min(exported_at) AS first_done_at FROM done GROUP BY key),
+cr AS (SELECT key, max({_inst('created')}) AS created_at FROM exported_issues GROUP BY key)
+SELECT f.key, f.project, cr.created_at, f.first_done_at,
+       (epoch_us(f.first_done_at) - epoch_us(cr.created_at)) / 3600000000.0 AS hours
+FROM first f JOIN cr USING (key) WHERE cr.created_at IS NOT NULL
+"""
+
+RUN_OVER_RUN_STATUS_CHANGES_SQL = """
+WITH kr AS (SELECT key, export_run, max(status) AS status, max(project) AS project
+            FROM exported_issues GROUP BY key, export_run),
+l AS (SELECT key, project, lag(export_run) OVER w AS from_run, export_run AS to_run,
+             lag(status) OVER w AS from_status, status AS to_status
+      FROM kr WINDOW w AS (PARTITION BY key ORDER BY export_run))
+SELECT * FROM l WHERE from_run IS NOT NULL AND from_status IS DISTINCT FROM to_status
+"""
+
+NEW_KEYS_PER_RUN_SQL = """
+WITH firsts AS (SELECT key, min(export_run) AS export_run FROM exported_issues GROUP BY key),
+nk AS (SELECT export_run, count(*) AS new_keys FROM firsts GROUP BY export_run)
+SELECT e.export_run, count(*) AS rows, count(DISTINCT key) AS keys, coalesce(any_value(nk.new_keys), 0) AS new_keys,
+       count(DISTINCT project) AS projects, min(exported_at) AS exported_from, max(exported_at) AS exported_to
+FROM exported_issues e LEFT JOIN nk USING (export_run) GROUP BY e.export_run
+"""
+
+DROPPED_FROM_WINDOW_SQL = """
+WITH kr AS (SELECT DISTINCT project, export_run, key FROM exported_issues),
+runs AS (SELECT DISTINCT project, export_run FROM exported_issues),
+pr AS (SELECT project, export_run, lag(export_run) OVER (PARTITION BY project ORDER BY export_run) AS prev_run
+       FROM runs)
+SELECT pr.project, pr.export_run, pr.prev_run,
+  (SELECT count(*) FROM kr a WHERE a.project = pr.project AND a.export_run = pr.prev_run AND NOT EXISTS (
+     SELECT 1 FROM kr b WHERE b.project = pr.project AND b.export_run = pr.export_run AND b.key = a.key)) AS dropped,
+  (SELECT count(*) FROM kr b WHERE b.project = pr.project AND b.export_run = pr.export_run AND NOT EXISTS (
+     SELECT 1 FROM kr a WHERE a.project = pr.project AND a.export_run = pr.prev_run AND a.key = b.key)) AS added
+FROM pr WHERE pr.prev_run IS NOT NULL
+"""
+
+CREATED_PARSE_AUDIT_SQL = f"""
+SELECT project, count(*) AS rows,
+       count(*) FILTER (WHERE {_inst('created')} IS NULL) AS unparseable,
+       count(*) FILTER (WHERE created = 'No Created Date') AS defaults,
+       count(*) FILTER (WHERE created = '') AS empties,
+       coalesce(list_sort(list(DISTINCT right(created, 5)) FILTER (WHERE {_inst('created')} IS NOT NULL)), [])
+         AS offsets
+FROM exported_issues GROUP BY project
+"""
+
+KEY_PROJECT_MISMATCH_SQL = """
+WITH k AS (SELECT project, key, export_run,
+                  CASE WHEN strpos(key, '-') > 0 THEN regexp_extract(key, '(?s)^(.*)-[^-]*$', 1) ELSE key END AS key_prefix
+           FROM exported_issues)
+SELECT project, key, key_prefix, count(*) AS rows, count(DISTINCT export_run) AS runs
+FROM k WHERE key_prefix <> project GROUP BY project, key, key_prefix
+"""
+
+ISSUE_NUMBER_GAPS_SQL = """
+WITH n AS (SELECT project, CAST(substr(key, length(project) + 2) AS HUGEINT) AS number FROM exported_issues
+           WHERE starts_with(key, project || '-') AND regexp_full_match(substr(key, length(project) + 2), '[0-9]+'))
+SELECT project, min(number)::BIGINT AS min_number, max(number)::BIGINT AS max_number,
+       count(DISTINCT number) AS distinct_numbers,
+       (max(number) - min(number) + 1 - count(DISTINCT number))::BIGINT AS missing
+FROM n GROUP BY project
+"""
+
+PROJECT_ACTIVITY_RANK_SQL = "WITH" + CURRENT_STATE_CTE_SQL + f"""
+, t AS (SELECT project, {_inst('created')} AS inst FROM state),
+e AS (SELECT max(inst) AS end_at FROM t),
+c AS (SELECT project, count(*) AS issues FROM t, e
+      WHERE inst > end_at - INTERVAL 90 DAY AND inst <= end_at GROUP BY project)
+SELECT CAST(row_number() OVER (ORDER BY issues DESC, project ASC) AS INTEGER) AS rank, project, issues
+FROM c ORDER BY issues DESC, project ASC LIMIT 10
+"""
+
+STATUS_MIX_PER_RUN_SQL = """
+SELECT export_run, project, status, count(DISTINCT key) AS issues, count(*) AS rows
+FROM exported_issues GROUP BY export_run, project, status
+"""
+
+# White space trimmed from summaries: the characters Python's str.strip() removes.
+SUMMARY_EDGE_SPACE_CLASS = (
+    "\\t\\n\\x0b\\x0c\\r\\x1c-\\x1f \\x85\\xa0\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}"
+    "\\x{3000}"
+)
+
+REPEATED_SUMMARIES_SQL = f"""
+WITH t AS (SELECT regexp_replace(summary, '^[{SUMMARY_EDGE_SPACE_CLASS}]+|[{SUMMARY_EDGE_SPACE_CLASS}]+$', '', 'g')
+                  AS summary, key, project
+           FROM exported_issues WHERE summary IS NOT NULL)
+SELECT summary, count(DISTINCT key) AS keys, count(DISTINCT project) AS projects, count(*) AS rows
+FROM t WHERE summary NOT IN ('', 'No Summary') GROUP BY summary HAVING count(DISTINCT key) >= 2
+"""
+
+LATEST_PER_PROJECT_SQL = "WITH" + CURRENT_STATE_CTE_SQL + f"""
+, r AS (SELECT project, key, created, status,
+               row_number() OVER (PARTITION BY project ORDER BY {_inst('created')} DESC NULLS LAST, key DESC) AS rank
+        FROM state)
+SELECT project, CAST(rank AS INTEGER) AS rank, key, created, status FROM r WHERE rank <= 50
+"""
+
+ORDER_NEWEST_SQL = f"""
+WITH lp AS (SELECT project_key, min(list_pos) AS list_pos FROM projects WHERE list_pos IS NOT NULL GROUP BY 1)
+SELECT row_number() OVER (ORDER BY lp.list_pos ASC NULLS LAST, e.project ASC NULLS LAST,
+         {_inst('e.created')} DESC NULLS LAST, e.key DESC NULLS LAST, e.export_run ASC NULLS FIRST,
+         e.exported_at ASC NULLS FIRST, e.status ASC NULLS FIRST, e.assignee ASC NULLS FIRST,
+         e.summary ASC NULLS FIRST, e.improvement_type ASC NULLS FIRST) AS position,
+       e.export_run, e.exported_at, e.project, e.key, e.status, e.assignee, e.created, e.summary, e.improvement_type
+FROM exported_issues e LEFT JOIN lp ON lp.project_key = e.project
+"""
+
+FILTER_PROJECTS_SQL = """
+SELECT * FROM exported_issues WHERE project IN (SELECT project_key FROM projects WHERE list_pos IS NOT NULL)
+"""

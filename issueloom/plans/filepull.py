@@ -137,3 +137,77 @@ def file_inventory_by_kind(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(is_file & hidden).alias("hidden_files"),
         F.coalesce(F.sum(F.when(is_file, size)), F.lit(0)).cast("bigint").alias("bytes"),
     )
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+INGEST_FILES_SQL = """
+SELECT entry_id, listing_id, remote_dir, file_name, octet_length(content)::BIGINT AS length, content
+FROM remote_files WHERE kind = 'file'
+"""
+
+PULL_REMOTE_FILES_SQL = """
+WITH first AS (SELECT remote_dir, arg_min(listing_id, (listed_at, listing_id)) AS listing_id
+               FROM remote_files GROUP BY remote_dir)
+SELECT f.remote_dir, f.listing_id, f.file_name, octet_length(f.content)::BIGINT AS length, f.content
+FROM remote_files f JOIN first USING (remote_dir, listing_id) WHERE f.kind = 'file'
+"""
+
+PULL_REMOTE_FILES_RETRY_SQL = """
+WITH first AS (SELECT remote_dir, arg_min(listing_id, (listed_at, listing_id)) AS listing_id
+               FROM remote_files WHERE kind = 'file' GROUP BY remote_dir)
+SELECT f.remote_dir, f.listing_id, f.file_name, octet_length(f.content)::BIGINT AS length, f.content
+FROM remote_files f JOIN first USING (remote_dir, listing_id) WHERE f.kind = 'file'
+"""
+
+INCREMENTAL_FILE_PULL_SQL = """
+WITH listings AS (SELECT DISTINCT remote_dir, listing_id, listed_at FROM remote_files),
+ordered AS (SELECT remote_dir, listing_id,
+                   lag(listing_id) OVER (PARTITION BY remote_dir ORDER BY listed_at, listing_id) AS prev_id
+            FROM listings),
+files AS (SELECT remote_dir, listing_id, file_name, modified_at, content FROM remote_files WHERE kind = 'file'),
+added_changed AS (
+  SELECT c.listing_id, c.remote_dir, c.file_name,
+         CASE WHEN p.file_name IS NULL THEN 'added'
+              WHEN p.modified_at IS DISTINCT FROM c.modified_at OR p.content IS DISTINCT FROM c.content
+              THEN 'changed' END AS change,
+         octet_length(c.content)::BIGINT AS length
+  FROM files c JOIN ordered o USING (remote_dir, listing_id)
+  LEFT JOIN files p ON p.remote_dir = c.remote_dir AND p.listing_id = o.prev_id AND p.file_name = c.file_name),
+removed AS (
+  SELECT o.listing_id, p.remote_dir, p.file_name, 'removed' AS change, NULL::BIGINT AS length
+  FROM ordered o JOIN files p ON p.remote_dir = o.remote_dir AND p.listing_id = o.prev_id
+  WHERE NOT EXISTS (SELECT 1 FROM files c WHERE c.remote_dir = o.remote_dir AND c.listing_id = o.listing_id
+                    AND c.file_name = p.file_name))
+SELECT * FROM added_changed WHERE change IS NOT NULL
+UNION ALL SELECT * FROM removed
+"""
+
+DUPLICATE_FILE_CONTENTS_SQL = """
+WITH latest AS (SELECT remote_dir, arg_max(listing_id, (listed_at, listing_id)) AS listing_id
+                FROM remote_files GROUP BY remote_dir),
+f AS (SELECT r.remote_dir, r.file_name, r.content FROM remote_files r JOIN latest USING (remote_dir, listing_id)
+      WHERE r.kind = 'file' AND octet_length(r.content) > 0)
+SELECT remote_dir, list_sort(list(DISTINCT file_name)) AS files, any_value(octet_length(content))::BIGINT AS length
+FROM f GROUP BY remote_dir, content HAVING count(DISTINCT file_name) >= 2
+"""
+
+FILE_INVENTORY_BY_KIND_SQL = """
+SELECT listing_id, any_value(remote_dir) AS remote_dir, any_value(listed_at) AS listed_at,
+       count(*) FILTER (WHERE kind = 'file') AS files, count(*) FILTER (WHERE kind = 'dir') AS dirs,
+       count(*) FILTER (WHERE kind = 'file' AND octet_length(content) = 0) AS empty_files,
+       count(*) FILTER (WHERE kind = 'file' AND (starts_with(file_name, '_') OR starts_with(file_name, '.')))
+         AS hidden_files,
+       coalesce(sum(octet_length(content)) FILTER (WHERE kind = 'file'), 0)::BIGINT AS bytes
+FROM remote_files GROUP BY listing_id
+"""
+
+REFERENCE_SQL = [
+    ("ingest_files", ingest_files, INGEST_FILES_SQL),
+    ("pull_remote_files", pull_remote_files, PULL_REMOTE_FILES_SQL),
+    ("pull_remote_files_retry", pull_remote_files_retry, PULL_REMOTE_FILES_RETRY_SQL),
+    ("incremental_file_pull", incremental_file_pull, INCREMENTAL_FILE_PULL_SQL),
+    ("duplicate_file_contents", duplicate_file_contents, DUPLICATE_FILE_CONTENTS_SQL),
+    ("file_inventory_by_kind", file_inventory_by_kind, FILE_INVENTORY_BY_KIND_SQL),
+]

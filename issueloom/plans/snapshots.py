@@ -198,3 +198,11 @@ def find_keys(spark: SparkSession, tables_dir: str, targets: list[str] | None =
 def find_keys_substring(spark: SparkSession, tables_dir: str, target: str = FIND_KEYS_SUBSTRING_TARGET) -> DataFrame:
     """Per snapshot row: names of members whose string value occurs inside ``target``."""
     return _find(spark, tables_dir, None, target)
+
+
+# Reference SQL (DuckDB): the first arrival of every snapshot.
+SNAPSHOT_DEDUPE_SQL = """
+SELECT snapshot_id, issue_key, fetched_at, ingested_at, doc FROM (
+  SELECT *, row_number() OVER (PARTITION BY snapshot_id ORDER BY ingested_at) AS rn FROM issue_snapshots)
+WHERE rn = 1
+"""
