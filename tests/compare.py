@@ -24,10 +24,8 @@ def norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
-    if isinstance(v, float):
-        return round(v, 6)
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return float(v)
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if isinstance(v, (bytes, bytearray, memoryview)):
@@ -36,7 +34,7 @@ def norm(v):
 
 
 def rows_of_spark(df) -> list[tuple]:
-    return sorted((tuple(norm(x) for x in r) for r in df.collect()), key=repr)
+    return [tuple(norm(x) for x in r) for r in df.collect()]
 
 
 def rows_of_sql(con, sql: str, columns: list[str]) -> list[tuple]:
@@ -44,4 +42,22 @@ def rows_of_sql(con, sql: str, columns: list[str]) -> list[tuple]:
     got = rel.fetchall()
     names = [d[0] for d in rel.description]
     idx = [names.index(c) for c in columns]
-    return sorted((tuple(norm(r[i]) for i in idx) for r in got), key=repr)
+    return [tuple(norm(r[i]) for i in idx) for r in got]
+
+
+def _sort_key(row):
+    return repr(tuple(None if isinstance(x, float) else x for x in row))
+
+
+def assert_same_rows(got: list[tuple], expected: list[tuple], rel: float = 1e-9) -> None:
+    """Multiset equality of rows, with floats compared to a relative tolerance."""
+    import math
+
+    assert len(got) == len(expected)
+    for g, e in zip(sorted(got, key=_sort_key), sorted(expected, key=_sort_key)):
+        assert len(g) == len(e)
+        for a, b in zip(g, e):
+            if isinstance(a, float) or isinstance(b, float):
+                assert a is not None and b is not None and math.isclose(a, b, rel_tol=rel, abs_tol=1e-9), (g, e)
+            else:
+                assert a == b, (g, e)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from compare import duck, rows_of_spark, rows_of_sql
+from compare import assert_same_rows, duck, rows_of_spark, rows_of_sql
 from conftest import data_dir
 from issueloom.plans import export as E
 from issueloom.plans import exportlog as X
@@ -46,6 +46,4 @@ def test_job_matches_reference_sql(spark, dataset, name, job, sql):
     tables = data_dir(dataset)
     df = job(spark, tables)
     expected = rows_of_sql(duck(tables), sql, df.columns)
-    got = rows_of_spark(df)
-    assert len(got) == len(expected)
-    assert got == expected
+    assert_same_rows(rows_of_spark(df), expected)
