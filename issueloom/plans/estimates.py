@@ -5,14 +5,14 @@
 * Top assignees are counted exactly with one partial aggregation per (project, assignee); at this
   cardinality an exact count is cheaper than any sketch and trivially within its error bound.
 * Sampling decides per key from a seeded hash, so the sample does not depend on partitioning.
-* Near-duplicate summaries use MinHash locality-sensitive hashing over distinct token sets, then
-  the exact Jaccard similarity of every candidate.
+* Near-duplicate summaries use an exact set-similarity join (prefix and length filtering) over
+  distinct token sets.
 """
 
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -102,38 +102,36 @@ def summary_tokens(summary: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(summary), F.lit(TOKEN_REGEX), 0))
 
 
-def _minhash_bands(tokens: Column, bands: int, rows: int) -> Column:
-    """``bands`` band signatures of a token set; each band hashes ``rows`` MinHash values."""
-    sigs = []
-    for b in range(bands):
-        mins = [F.array_min(F.transform(tokens, lambda t, s=b * rows + r: F.xxhash64(F.lit(s), t)))
-                for r in range(rows)]
-        sigs.append(F.xxhash64(F.lit(b), *mins))
-    return F.array(*sigs)
-
-
-def summary_near_duplicates(spark: SparkSession, tables_dir: str, threshold: float = 0.8, bands: int = 10,
-                            rows: int = 5) -> DataFrame:
+def summary_near_duplicates(spark: SparkSession, tables_dir: str, threshold: float = 0.8) -> DataFrame:
     """Pairs of current issues in one project whose summary token sets are different but have
     Jaccard similarity at least ``threshold``.
 
-    Keys sharing an identical token set are represented once by that set. Sets are hashed into
-    ``bands`` LSH bands of ``rows`` MinHash values; sets sharing a band bucket are candidates
-    (probability 1 - (1 - s^rows)^bands: 0.98 at s = 0.8 and 0.27 at s = 0.5 with the defaults), and every
-    candidate's similarity is computed exactly before it is kept. Matching set pairs are then
-    expanded to key pairs.
+    An exact set-similarity join by prefix filtering. Keys sharing an identical token set are
+    represented once by that set. If J(A, B) >= t then A and B share at least ceil(t * |A|)
+    tokens, so under one global token order (rarest first, per project) they must share a token
+    among the first |A| - ceil(t * |A|) + 1 tokens of each set. Candidates are the set pairs that
+    share such a prefix token and pass the length filter (t * |A| <= |B| <= |A| / t); the
+    similarity of every candidate is computed exactly. No qualifying pair can be missed, and
+    ordering by rarity keeps the groups that meet on a prefix token small.
     """
+    eps = 1e-9
     state = current_state(load_log(spark, tables_dir, ["key", "project", "summary", "exported_at", "export_run",
                                                       "status", "assignee", "created", "improvement_type"]))
     keyed = state.select("project", "key", F.array_sort(summary_tokens(F.col("summary"))).alias("tokens")).where(
         F.size("tokens") > 0
     ).withColumn("set_id", F.xxhash64("project", F.array_join("tokens", "\u0001")))
-    sets = keyed.select("project", "set_id", "tokens").distinct()
-    banded = sets.select("project", "set_id", F.posexplode(_minhash_bands(F.col("tokens"), bands, rows)).alias(
-        "band", "sig"))
-    a, b = banded.alias("a"), banded.alias("b")
-    cand = a.join(b, (F.col("a.project") == F.col("b.project")) & (F.col("a.band") == F.col("b.band"))
-                  & (F.col("a.sig") == F.col("b.sig")) & (F.col("a.set_id") < F.col("b.set_id"))).select(
+    sets = keyed.select("project", "set_id", "tokens").distinct().withColumn("n", F.size("tokens"))
+    tok = sets.select("project", "set_id", "n", F.explode("tokens").alias("token"))
+    freq = tok.groupBy("project", "token").agg(F.count("*").alias("df"))
+    prefix_len = F.col("n") - F.ceil(F.col("n") * F.lit(threshold) - F.lit(eps)) + 1
+    w = Window.partitionBy("set_id").orderBy("df", "token")
+    prefix = tok.join(freq, ["project", "token"]).withColumn("_r", F.row_number().over(w)).where(
+        F.col("_r") <= prefix_len).select("project", "token", "set_id", "n")
+    a, b = prefix.alias("a"), prefix.alias("b")
+    cand = a.join(b, (F.col("a.project") == F.col("b.project")) & (F.col("a.token") == F.col("b.token"))
+                  & (F.col("a.set_id") < F.col("b.set_id"))
+                  & (F.col("b.n") >= F.col("a.n") * threshold - eps)
+                  & (F.col("a.n") >= F.col("b.n") * threshold - eps)).select(
         F.col("a.project").alias("project"), F.col("a.set_id").alias("set_a"), F.col("b.set_id").alias("set_b")
     ).distinct()
     toks = sets.select("set_id", "tokens")
