@@ -55,7 +55,8 @@ def members_struct(v: Column | str, names: list[str]) -> Column:
 
 
 def is_string(v: Column | str) -> Column:
-    return F.coalesce(kind(v) == F.lit("STRING"), F.lit(False))
+    """Whether a variant is a JSON string (its JSON text starts with a quote)."""
+    return F.coalesce(F.startswith(F.to_json(as_column(v)), F.lit('"')), F.lit(False))
 
 
 def as_string(v: Column | str) -> Column:
@@ -73,18 +74,17 @@ def as_integer(v: Column | str) -> Column:
 def display_text(v: Column | str) -> Column:
     """A present JSON value as the text the export writes: ``''`` for null, strings unchanged,
     ``True``/``False`` for booleans, integers in decimal, anything else as compact JSON.
-    SQL NULL (absent) stays NULL so that the caller can apply its default."""
+    SQL NULL (absent) stays NULL so that the caller can apply its default.
+
+    Casting a variant to STRING already yields the string itself, decimal digits for numbers and
+    compact JSON for objects and arrays; only booleans need their capitalised form."""
     v = as_column(v)
-    k = kind(v)
+    json_text = F.to_json(v)
     return (
         F.when(v.isNull(), F.lit(None).cast("string"))
         .when(F.is_variant_null(v), F.lit(""))
-        .when(k == F.lit("STRING"), F.try_variant_get(v, "$", "string"))
-        .when(
-            k == F.lit("BOOLEAN"),
-            F.when(F.try_variant_get(v, "$", "boolean"), F.lit("True")).otherwise(F.lit("False")),
-        )
-        .otherwise(F.to_json(v))
+        .when(json_text.isin("true", "false"), F.initcap(json_text))
+        .otherwise(F.try_variant_get(v, "$", "string"))
     )
 
 
@@ -92,12 +92,10 @@ def is_falsy(v: Column | str) -> Column:
     """Whether a present JSON value is empty in the export's sense: null, false, zero, an empty
     string, an empty array or an empty object. SQL NULL (absent) also counts as empty."""
     v = as_column(v)
-    k = kind(v)
+    json_text = F.to_json(v)
+    zero = ~F.startswith(json_text, F.lit('"')) & (F.try_variant_get(v, "$", "double") == F.lit(0.0))
     return F.coalesce(
-        v.isNull()
-        | F.is_variant_null(v)
-        | F.to_json(v).isin("false", '""', "[]", "{}")
-        | (k.isin(*NUMBER_KINDS) & (F.try_variant_get(v, "$", "double") == F.lit(0.0))),
+        v.isNull() | F.is_variant_null(v) | json_text.isin("false", '""', "[]", "{}") | zero,
         F.lit(False),
     )
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.ranking import top_n
+from ..sources.tables import materialize
 from .exportlog import current_state, load_log
 
 # Relative standard deviation for distinct-count sketches (about 3% at three deviations).
@@ -162,7 +163,7 @@ def predict_improvement_type(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     state = current_state(load_log(spark, tables_dir)).where(F.col("improvement_type").isin(*LABELS))
     words = F.concat(summary_tokens(F.col("summary")), F.array(F.concat(F.lit("project="), F.col("project"))))
-    data = state.select("key", "improvement_type", F.coalesce(words, F.array()).alias("words"))
+    data = materialize(state.select("key", "improvement_type", F.coalesce(words, F.array()).alias("words")))
     held_out = F.col("key").endswith("0")
     train, test = data.where(~held_out), data.where(held_out)
     labels = StringIndexer(inputCol="improvement_type", outputCol="label")
@@ -184,10 +185,12 @@ def summary_topic_clusters(spark: SparkSession, tables_dir: str, topics: int = 1
     )
     stop = StopWordsRemover(inputCol="tokens", outputCol="words")
     tf = HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 16)
+    # Term counts are computed once and reused by every pass of the fit.
+    counted = materialize(Pipeline(stages=[stop, tf]).fit(state).transform(state))
     idf = IDF(inputCol="tf", outputCol="tfidf", minDocFreq=2)
     norm = Normalizer(inputCol="tfidf", outputCol="features")
-    km = KMeans(k=topics, seed=seed, maxIter=30, featuresCol="features", predictionCol="topic")
-    assigned = Pipeline(stages=[stop, tf, idf, norm, km]).fit(state).transform(state)
+    km = KMeans(k=topics, seed=seed, maxIter=12, featuresCol="features", predictionCol="topic")
+    assigned = Pipeline(stages=[idf, norm, km]).fit(counted).transform(counted)
     sizes = assigned.groupBy("topic").agg(F.count("*").alias("issues"), F.countDistinct("project").alias("projects"))
     words = assigned.select("topic", F.explode("words").alias("word")).groupBy("topic", "word").count()
     top_words = top_n(words, ["topic"], [F.col("count").desc(), F.col("word").asc()], 5, "word_rank").groupBy(

@@ -39,3 +39,19 @@ def spread_if_narrow(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < slots:
         return df.repartition(slots)
     return df
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for repeated use (iterative model fitting).
+
+    With a checkpoint directory configured on the session (shared storage on a cluster) the rows
+    are written there and the lineage is cut, so a lost executor costs a re-read rather than a
+    recomputation. Without one the rows are persisted in memory and on local disk.
+    """
+    from pyspark import StorageLevel
+
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
