@@ -206,3 +206,14 @@ SELECT snapshot_id, issue_key, fetched_at, ingested_at, doc FROM (
   SELECT *, row_number() OVER (PARTITION BY snapshot_id ORDER BY ingested_at) AS rn FROM issue_snapshots)
 WHERE rn = 1
 """
+
+
+def resolution_hours_by_project(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per project: how many issues have a recorded resolution and how long resolution took
+    (mean, and median and 90th percentile from a mergeable quantile sketch), in hours."""
+    per_issue = time_to_resolution(spark, tables_dir)
+    q = F.percentile_approx("resolution_hours", [0.5, 0.9], 10_000)
+    return per_issue.groupBy("project").agg(
+        F.count("*").alias("resolved_issues"), F.avg("resolution_hours").alias("mean_hours"), q.alias("_q")
+    ).select("project", "resolved_issues", "mean_hours", F.col("_q")[0].alias("p50_hours"),
+             F.col("_q")[1].alias("p90_hours"))

@@ -53,14 +53,20 @@ def start_export_stream(spark: SparkSession, landing_dir: str, out_dir: str, che
     use_json_rules(spark)
     paths = _paths(out_dir)
     stream = landing_stream(spark, landing_dir, files_per_batch)
-    schema = stream.schema
+    landed_schema = T.StructType(list(stream.schema.fields) + [T.StructField("epoch", T.LongType())])
 
     def batch(df: DataFrame, epoch_id: int) -> None:
-        write_epoch(df, paths["landed"], epoch_id)
-        runs = df.select("fetch_run").distinct()
-        landed = read_epochs(spark, paths["landed"], schema, before=epoch_id + 1)
-        parsed = resp.parse_responses(landed.join(runs, "fetch_run", "left_semi")).persist(
-            StorageLevel.MEMORY_AND_DISK)
+        # Landed rows are kept by fetch run and batch id: a re-run batch replaces its own folders.
+        df.withColumn("epoch", F.lit(epoch_id)).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy("fetch_run", "epoch").parquet(paths["landed"])
+        # The fetch runs this batch touches: a short list of ids (never rows), used to read only
+        # those runs' folders of the landed table.
+        runs = [r[0] for r in df.select("fetch_run").distinct().collect()]
+        if not runs:
+            return
+        landed = spark.read.schema(landed_schema).parquet(paths["landed"])
+        landed = landed.where(F.col("fetch_run").isin(runs) & (F.col("epoch") <= epoch_id)).drop("epoch")
+        parsed = resp.parse_responses(landed).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             export_from_parsed(parsed, option_field, n).write.mode("overwrite").option(
                 "partitionOverwriteMode", "dynamic").partitionBy("fetch_run").parquet(paths["issues"])

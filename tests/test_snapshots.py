@@ -194,3 +194,22 @@ def test_find_keys_nested_document_cases(spark):
     assert run(targets=[])[1] == []
     assert run(target="abc")[2] == ["a"]
     assert run(targets=["x"], depth=2)[4] == ["j"]
+
+
+@pytest.mark.parametrize("name", ["odd", "sf0.01"])
+def test_resolution_hours_by_project(spark, name):
+    per_issue = S.time_to_resolution(spark, data_dir(name)).collect()
+    hours = defaultdict(list)
+    for r in per_issue:
+        hours[r.project].append(r.resolution_hours)
+    got = {r.project: r for r in S.resolution_hours_by_project(spark, data_dir(name)).collect()}
+    assert set(got) == set(hours)
+    for project, values in hours.items():
+        values.sort()
+        r = got[project]
+        n = len(values)
+        assert r.resolved_issues == n
+        assert abs(r.mean_hours - sum(values) / n) < 1e-6 * max(1.0, abs(r.mean_hours))
+        for q, v in ((0.5, r.p50_hours), (0.9, r.p90_hours)):
+            assert v in values
+            assert min(abs(i - q * n) for i, x in enumerate(values) if x == v) <= 0.01 * n + 1
