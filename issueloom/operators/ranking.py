@@ -51,6 +51,9 @@ def order_newest(issues: DataFrame, projects: DataFrame) -> DataFrame:
         *newest_first(),
         *[F.col(c).asc_nulls_first() for c in
           ("export_run", "exported_at", "status", "assignee", "summary", "improvement_type")],
+        # Identical copies may take their consecutive places in any order; a random last key lets
+        # the range partitioner split a large group of copies over several tasks.
+        F.rand(7),
     ]
     return with_global_position(rows, order).select(
         "position", "export_run", "exported_at", "project", "key", "status", "assignee",

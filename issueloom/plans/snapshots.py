@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.jsonvalue import as_string, member
 from ..functions.jsonwalk import with_matching_member_names
 from ..functions.timefmt import hours_between, time_text_instant
+from ..operators.sequence import with_neighbours
 from ..sources.tables import read_table, spread_if_narrow, use_json_rules
 from .exportlog import current_state, key_prefix, load_log
 
@@ -144,9 +145,8 @@ def _status_of(doc_col: str = "doc") -> Column:
 def time_in_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per issue and status: observed hours in that status between consecutive snapshots."""
     hist = _ordered_history(spark, tables_dir, F.coalesce(_status_of(), F.lit(NO_STATUS)), "status")
-    w = Window.partitionBy("issue_key").orderBy("fetched_at", "snapshot_id")
-    spans = hist.withColumn("_next", F.lead("fetched_at").over(w)).withColumn(
-        "_hours", F.coalesce(hours_between("_next", "fetched_at"), F.lit(0.0))
+    spans = with_neighbours(hist, "issue_key", ["fetched_at", "snapshot_id"], ["fetched_at"]).withColumn(
+        "_hours", F.coalesce(hours_between("next_fetched_at", "fetched_at"), F.lit(0.0))
     )
     return spans.groupBy("issue_key", "status").agg(
         F.sum("_hours").alias("hours"), F.count("*").alias("snapshots")
@@ -156,8 +156,9 @@ def time_in_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 def status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How issues move between statuses: consecutive snapshots with different status names."""
     hist = _ordered_history(spark, tables_dir, _status_of(), "status").where(F.col("status").isNotNull())
-    w = Window.partitionBy("issue_key").orderBy("fetched_at", "snapshot_id")
-    pairs = hist.select("issue_key", F.lag("status").over(w).alias("from_status"), F.col("status").alias("to_status"))
+    pairs = with_neighbours(hist, "issue_key", ["fetched_at", "snapshot_id"], ["status"]).select(
+        "issue_key", F.col("prev_status").alias("from_status"), F.col("status").alias("to_status")
+    )
     return pairs.where(F.col("from_status").isNotNull() & (F.col("from_status") != F.col("to_status"))).groupBy(
         "from_status", "to_status"
     ).agg(F.count("*").alias("transitions"), F.countDistinct("issue_key").alias("issues"))
@@ -168,13 +169,10 @@ def reassignment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     held it."""
     assignee = as_string(F.try_variant_get(F.try_parse_json("doc"), "$.fields.assignee.displayName", "variant"))
     hist = _ordered_history(spark, tables_dir, assignee, "assignee")
-    w = Window.partitionBy("issue_key").orderBy("fetched_at", "snapshot_id")
-    marked = hist.select(
-        "issue_key", "assignee", F.row_number().over(w).alias("_i"), F.lag("assignee").over(w).alias("_prev")
-    )
+    marked = with_neighbours(hist, "issue_key", ["fetched_at", "snapshot_id"], ["assignee"])
     agg = marked.groupBy("issue_key").agg(
         F.count("*").alias("snapshots"),
-        F.count_if((F.col("_i") > 1) & ~F.col("assignee").eqNullSafe(F.col("_prev"))).alias("changes"),
+        F.count_if(~F.col("seq_first") & ~F.col("assignee").eqNullSafe(F.col("prev_assignee"))).alias("changes"),
         F.countDistinct("assignee").alias("distinct_assignees"),
     )
     return agg.where(F.col("snapshots") >= 2)
