@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.timefmt import time_text_instant
+from ..sources.tables import materialize
 
 
 def top_n(df: DataFrame, partition: list[str], order: list[Column], n: int, rank_col: str = "rank") -> DataFrame:
@@ -68,13 +69,16 @@ def with_global_position(df: DataFrame, order: list[Column], col: str = "positio
     The sort range-partitions the rows. ``monotonically_increasing_id`` holds the partition index
     in its upper bits and the row's place inside the partition in its lower 33 bits, so the
     position is that place plus the row count of all earlier partitions. The per-partition counts
-    are one small aggregate (one row per partition) joined back by broadcast; both branches read
-    the same sorted shuffle output.
+    are one small aggregate (one row per partition) joined back by broadcast; the numbered rows
+    are materialized once so the counts and the rows agree.
     """
     sorted_df = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
     sorted_df = sorted_df.withColumn("_part", F.shiftright("_mid", 33)).withColumn(
         "_in_part", F.col("_mid") - F.shiftleft(F.col("_part"), 33)
     )
+    # The counts and the rows must come from one execution of the sort (its range bounds are
+    # sampled), so the numbered rows are computed once and both branches read them.
+    sorted_df = materialize(sorted_df)
     counts = sorted_df.groupBy("_part").agg(F.count("*").alias("_n"))
     offsets = counts.withColumn(
         "_offset",

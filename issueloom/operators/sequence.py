@@ -5,6 +5,8 @@ share of the rows would be sorted by a single task. Here the rows are range-part
 (key, order): a hot key's rows span several partitions. Neighbours are taken inside each
 (partition, key) piece, and the two rows at the edges of a piece take their outer neighbour from
 a small table with one row per piece (first and last row of each piece, ordered by partition).
+The partitioned rows are materialized once (``materialize``) so that both uses agree on the
+partition of every row.
 """
 
 from __future__ import annotations
@@ -12,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources.tables import materialize
+
 
 def with_neighbours(df: DataFrame, key: str, order: list[str], values: list[str],
                     partitions: int | None = None) -> DataFrame:
@@ -29,6 +33,9 @@ def with_neighbours(df: DataFrame, key: str, order: list[str], values: list[str]
         F.row_number().over(w).alias("_i"),
         F.count("*").over(Window.partitionBy("_piece", key)).alias("_n"),
     )
+    # Both the pieces table and the rows below must see the same partitioning; range bounds come
+    # from sampling, so the partitioned rows are computed once and reused.
+    local = materialize(local)
     edge = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)],
                     *[F.col(v).alias(f"v_{v}") for v in values])
     pieces = local.groupBy("_piece", key).agg(F.min(edge).alias("_first"), F.max(edge).alias("_last"))
