@@ -1,4 +1,4 @@
-"""Command line: ``spark-submit -m issueloom <job> ...`` or ``python -m issueloom <job> ...``.
+"""Command line: ``python -m issueloom <job> ...``.
 
 Jobs:
   export   TABLES OUT FEED        issue export of one feed, with quarantines

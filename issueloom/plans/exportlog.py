@@ -226,16 +226,16 @@ def issue_number_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     prefix = F.concat(F.col("project"), F.lit("-"))
     rest = F.substring(F.col("key"), F.length(prefix) + 1, 1 << 30)
     numbered = log.where(F.col("key").startswith(prefix) & rest.rlike("^[0-9]+$")).select(
-        "project", rest.cast("decimal(38,0)").alias("number")
+        "project", rest.try_cast("decimal(38,0)").alias("number")
     )
     agg = numbered.groupBy("project").agg(
         F.min("number").alias("min_number"), F.max("number").alias("max_number"),
         F.countDistinct("number").alias("distinct_numbers"),
     )
     return agg.select(
-        "project", F.col("min_number").cast("bigint").alias("min_number"),
-        F.col("max_number").cast("bigint").alias("max_number"), "distinct_numbers",
-        (F.col("max_number") - F.col("min_number") + 1 - F.col("distinct_numbers")).cast("bigint").alias("missing"),
+        "project", F.col("min_number").try_cast("bigint").alias("min_number"),
+        F.col("max_number").try_cast("bigint").alias("max_number"), "distinct_numbers",
+        (F.col("max_number") - F.col("min_number") + 1 - F.col("distinct_numbers")).try_cast("bigint").alias("missing"),
     )
 
 
