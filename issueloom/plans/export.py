@@ -254,7 +254,7 @@ def concat_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return log.unionByName(fresh)
 
 
-# Reference SQL (DuckDB): the search request of every listed project.
+# SQL statement of the result (DuckDB): the search request of every listed project.
 BUILD_SEARCH_REQUESTS_SQL = """
 SELECT project_key, list_pos,
        'https://tracker.example/rest/api/2/search?jql='

@@ -318,8 +318,8 @@ def append_issue_csv(spark: SparkSession, tables_dir: str, output_dir: str | Non
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables registered as views under their names). Each statement restates
-# its job's result independently, for tests that compare the two.
+# SQL statements of the results (DuckDB, tables registered as views under their names). Each
+# statement restates its job's result independently, for tests that compare the two.
 
 # Instant of a tracker time text (NULL for other shapes and impossible dates), as a SQL fragment.
 TIME_TEXT_INSTANT_SQL = (

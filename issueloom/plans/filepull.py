@@ -140,7 +140,7 @@ def file_inventory_by_kind(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables registered as views under their names).
+# SQL statements of the results (DuckDB, tables registered as views under their names).
 
 INGEST_FILES_SQL = """
 SELECT entry_id, listing_id, remote_dir, file_name, octet_length(content)::BIGINT AS length, content
@@ -203,7 +203,7 @@ SELECT listing_id, any_value(remote_dir) AS remote_dir, any_value(listed_at) AS
 FROM remote_files GROUP BY listing_id
 """
 
-REFERENCE_SQL = [
+SQL_STATEMENTS = [
     ("ingest_files", ingest_files, INGEST_FILES_SQL),
     ("pull_remote_files", pull_remote_files, PULL_REMOTE_FILES_SQL),
     ("pull_remote_files_retry", pull_remote_files_retry, PULL_REMOTE_FILES_RETRY_SQL),

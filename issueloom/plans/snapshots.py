@@ -198,7 +198,7 @@ def find_keys_substring(spark: SparkSession, tables_dir: str, target: str = FIND
     return _find(spark, tables_dir, None, target)
 
 
-# Reference SQL (DuckDB): the first arrival of every snapshot.
+# SQL statement of the result (DuckDB): the first arrival of every snapshot.
 SNAPSHOT_DEDUPE_SQL = """
 SELECT snapshot_id, issue_key, fetched_at, ingested_at, doc FROM (
   SELECT *, row_number() OVER (PARTITION BY snapshot_id ORDER BY ingested_at) AS rn FROM issue_snapshots)

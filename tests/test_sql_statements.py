@@ -33,7 +33,7 @@ CASES = [
     ("order_newest", X.order_newest, X.ORDER_NEWEST_SQL),
     ("filter_projects", X.filter_projects, X.FILTER_PROJECTS_SQL),
 ]
-CASES += list(P.REFERENCE_SQL)
+CASES += list(P.SQL_STATEMENTS)
 CASES += [
     ("build_search_requests", E.build_search_requests, E.BUILD_SEARCH_REQUESTS_SQL),
     ("snapshot_dedupe", S.snapshot_dedupe, S.SNAPSHOT_DEDUPE_SQL),
@@ -42,7 +42,7 @@ CASES += [
 
 @pytest.mark.parametrize("dataset", ["odd", "sf0.01"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, dataset, name, job, sql):
+def test_job_matches_sql_statement(spark, dataset, name, job, sql):
     tables = data_dir(dataset)
     df = job(spark, tables)
     expected = rows_of_sql(duck(tables), sql, df.columns)
