@@ -20,7 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-DEFAULT_DEPTH = 8
+# Levels walked inside one expression; issue documents are about four levels deep, and rows
+# nested deeper than this are completed exactly by the Python walker.
+DEFAULT_DEPTH = 6
 
 def _too_deep() -> Column:
     """Marker element for "an object below the unrolled depth"; NULL is never a member name."""

@@ -184,12 +184,12 @@ def summary_topic_clusters(spark: SparkSession, tables_dir: str, topics: int = 1
         "key", "project", F.coalesce(summary_tokens(F.col("summary")), F.array()).alias("tokens")
     )
     stop = StopWordsRemover(inputCol="tokens", outputCol="words")
-    tf = HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 16)
+    tf = HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 14)
     # Term counts are computed once and reused by every pass of the fit.
     counted = materialize(Pipeline(stages=[stop, tf]).fit(state).transform(state))
     idf = IDF(inputCol="tf", outputCol="tfidf", minDocFreq=2)
     norm = Normalizer(inputCol="tfidf", outputCol="features")
-    km = KMeans(k=topics, seed=seed, maxIter=12, featuresCol="features", predictionCol="topic")
+    km = KMeans(k=topics, seed=seed, maxIter=8, featuresCol="features", predictionCol="topic")
     assigned = Pipeline(stages=[idf, norm, km]).fit(counted).transform(counted)
     sizes = assigned.groupBy("topic").agg(F.count("*").alias("issues"), F.countDistinct("project").alias("projects"))
     words = assigned.select("topic", F.explode("words").alias("word")).groupBy("topic", "word").count()
