@@ -1,18 +1,21 @@
 """Announce-once streams: the first sighting of each issue key, and each new remote file version.
 
-Every batch reduces its own rows to one winner per key, drops keys announced by earlier batches
-(an anti-join with what was already written) and writes the rest under its batch id. A re-run
-batch compares only with earlier batches and replaces its own folder, so after a restart nothing
-is announced twice and nothing is skipped.
+Each is a stateful operator over the stream grouped by its key (``applyInPandasWithState``): the
+state of a key is one flag saying it was announced. A batch announces a key only if its flag is
+not set, choosing the winning row among the key's rows of that batch, and sets the flag. State
+lives in the checkpointed state store, so the work of a batch is proportional to that batch, not
+to everything announced before, and after a restart nothing is announced twice or skipped. The
+announcements go to a Parquet sink, which commits each batch exactly once.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
 
-from ..sources.sinks import read_epochs, write_epoch
+from ..sources.sinks import path_exists
 from .common import landing_stream, run
 
 FIRST_SEEN_SCHEMA = T.StructType([
@@ -26,62 +29,86 @@ VERSION_SCHEMA = T.StructType([
     T.StructField("length", T.LongType()), T.StructField("content", T.BinaryType()),
 ])
 VERSION_KEY = ["remote_dir", "file_name", "modified_at"]
-
-
-def _start(stream: DataFrame, batch, checkpoint_dir: str, until_done: bool):
-    w = stream.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint_dir)
+SEEN_STATE = "seen boolean"
+
+
+def _announcers():
+    """The per-key state functions, built as closures so that they travel to the Python workers
+    by value."""
+
+    def greatest(values):
+        # Greatest text in code-point order with NULL lowest (NULL only when all are NULL).
+        present = [v for v in values if isinstance(v, str)]
+        return max(present) if present else None
+
+    def first_sighting(key, batches, state):
+        if state.exists:
+            return
+        rows = pd.concat(list(batches), ignore_index=True)
+        first_time = rows["exported_at"].min()
+        at_time = rows[rows["exported_at"] == first_time]
+        first_run = at_time["export_run"].min()
+        winners = at_time[at_time["export_run"] == first_run]
+        state.update((True,))
+        yield pd.DataFrame({
+            "key": [key[0]], "project": [greatest(winners["project"])], "status": [greatest(winners["status"])],
+            "first_exported_at": [first_time], "first_run": [int(first_run)],
+        })
+
+    def first_version(key, batches, state):
+        if state.exists:
+            return
+        rows = pd.concat(list(batches), ignore_index=True).sort_values(["listed_at", "listing_id"], kind="stable")
+        first = rows.iloc[0]
+        content = first["content"]
+        state.update((True,))
+        yield pd.DataFrame({
+            "remote_dir": [key[0]], "file_name": [key[1]], "modified_at": [key[2]],
+            "first_listing_id": [int(first["listing_id"])],
+            "length": [None if content is None else len(content)], "content": [content],
+        })
+
+    return first_sighting, first_version
+
+
+def _start(df: DataFrame, out_dir: str, checkpoint_dir: str, until_done: bool):
+    w = df.writeStream.format("parquet").outputMode("append").option("path", out_dir).option(
+        "checkpointLocation", checkpoint_dir)
     return run((w.trigger(availableNow=True) if until_done else w).start(), until_done)
 
 
-def first_sightings(rows: DataFrame) -> DataFrame:
-    """Per key: earliest export time, the smallest run at that time, and the greatest project and
-    status among the rows of that run and time (NULL lowest)."""
-    per_time = rows.groupBy("key", "exported_at", "export_run").agg(
-        F.max("project").alias("project"), F.max("status").alias("status"))
-    first = per_time.groupBy("key").agg(F.min(F.struct("exported_at", "export_run", "project", "status")).alias("_f"))
-    return first.select("key", F.col("_f.project").alias("project"), F.col("_f.status").alias("status"),
-                        F.col("_f.exported_at").alias("first_exported_at"),
-                        F.col("_f.export_run").alias("first_run"))
-
-
 def start_first_seen_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                             until_done: bool = False, files_per_batch: int | None = 1):
-    """Announce each issue key once, at the first batch of the export log that shows it."""
-    stream = landing_stream(spark, landing_dir, files_per_batch)
-
-    def batch(df: DataFrame, epoch_id: int) -> None:
-        seen = read_epochs(spark, out_dir, FIRST_SEEN_SCHEMA, before=epoch_id).select("key")
-        fresh = first_sightings(df).join(seen, "key", "left_anti")
-        write_epoch(fresh, out_dir, epoch_id)
-
-    return _start(stream, batch, checkpoint_dir, until_done)
+    """Announce each issue key once, at the first batch of the export log that shows it: its
+    earliest export time, the smallest run at that time, and the greatest project and status of
+    that run's rows (NULL lowest). Rows of one append arrive together."""
+    stream = landing_stream(spark, landing_dir, files_per_batch).select(
+        "key", "exported_at", "export_run", "project", "status")
+    first_sighting, _ = _announcers()
+    announced = stream.groupBy("key").applyInPandasWithState(
+        first_sighting, FIRST_SEEN_SCHEMA, SEEN_STATE, "append", GroupStateTimeout.NoTimeout)
+    return _start(announced, out_dir, checkpoint_dir, until_done)
 
 
 def read_first_seen(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_epochs(spark, out_dir, FIRST_SEEN_SCHEMA)
-
-
-def first_versions(rows: DataFrame) -> DataFrame:
-    """Per file version (directory, name, modification time) of kind 'file': the earliest listing
-    holding it and its bytes there."""
-    files = rows.where(F.col("kind") == "file")
-    first = files.groupBy(*VERSION_KEY).agg(F.min(F.struct("listed_at", "listing_id", "content")).alias("_f"))
-    return first.select(*VERSION_KEY, F.col("_f.listing_id").alias("first_listing_id"),
-                        F.octet_length("_f.content").cast("bigint").alias("length"), F.col("_f.content").alias("content"))
+    if not path_exists(spark, out_dir):
+        return spark.createDataFrame([], FIRST_SEEN_SCHEMA)
+    return spark.read.schema(FIRST_SEEN_SCHEMA).parquet(out_dir)
 
 
 def start_file_arrivals_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                                until_done: bool = False, files_per_batch: int | None = 1):
-    """Copy each new version of a remote file once, with its bytes, as listings land."""
-    stream = landing_stream(spark, landing_dir, files_per_batch)
-
-    def batch(df: DataFrame, epoch_id: int) -> None:
-        seen = read_epochs(spark, out_dir, VERSION_SCHEMA, before=epoch_id).select(*VERSION_KEY)
-        fresh = first_versions(df).join(seen, VERSION_KEY, "left_anti")
-        write_epoch(fresh, out_dir, epoch_id)
-
-    return _start(stream, batch, checkpoint_dir, until_done)
+    """Copy each new version (directory, name, modification time) of a remote file once, with its
+    bytes from the earliest listing holding it, as listings land."""
+    stream = landing_stream(spark, landing_dir, files_per_batch).where("kind = 'file'").select(
+        *VERSION_KEY, "listed_at", "listing_id", "content")
+    _, first_version = _announcers()
+    announced = stream.groupBy(*VERSION_KEY).applyInPandasWithState(
+        first_version, VERSION_SCHEMA, SEEN_STATE, "append", GroupStateTimeout.NoTimeout)
+    return _start(announced, out_dir, checkpoint_dir, until_done)
 
 
 def read_file_versions(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_epochs(spark, out_dir, VERSION_SCHEMA)
+    if not path_exists(spark, out_dir):
+        return spark.createDataFrame([], VERSION_SCHEMA)
+    return spark.read.schema(VERSION_SCHEMA).parquet(out_dir)

@@ -43,12 +43,16 @@ def start_latest_snapshot_stream(spark: SparkSession, landing_dir: str, state_di
     latest fetched_at, then greatest snapshot_id, then earliest arrival."""
     use_json_rules(spark)
     stream = landing_stream(spark, landing_dir, files_per_batch)
-    newest = stream.groupBy("issue_key").agg(F.max(F.struct(
-        "fetched_at", "snapshot_id", (-F.unix_micros("ingested_at")).alias("_early"), "doc")).alias("_s"))
+    # Each arriving snapshot is parsed once; the state store keeps only the few state fields of
+    # the newest snapshot per issue, never the document.
+    facts = stream.select("issue_key", "fetched_at", "snapshot_id", "ingested_at", *state_columns(F.col("doc")))
+    newest = facts.groupBy("issue_key").agg(F.max(F.struct(
+        "fetched_at", "snapshot_id", (-F.unix_micros("ingested_at")).alias("_early"),
+        "status", "assignee", "summary", "resolved")).alias("_s"))
 
     def batch(df: DataFrame, epoch_id: int) -> None:
-        changed = df.select("issue_key", F.col("_s.snapshot_id").alias("snapshot_id"),
-                            F.col("_s.fetched_at").alias("fetched_at"), *state_columns(F.col("_s.doc")))
+        changed = df.select("issue_key", *[F.col(f"_s.{c}").alias(c) for c in
+                                           ("snapshot_id", "fetched_at", "status", "assignee", "summary", "resolved")])
         upsert_versioned(changed, state_dir, ["issue_key"], epoch_id)
 
     return run(_writer(newest, batch, checkpoint_dir, until_done, "update").start(), until_done)
