@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.timefmt import time_text_instant
 from ..sources.tables import materialize
+from .sizing import broadcast_if_small
 
 
 def top_n(df: DataFrame, partition: list[str], order: list[Column], n: int, rank_col: str = "rank") -> DataFrame:
@@ -39,14 +40,14 @@ def order_newest(issues: DataFrame, projects: DataFrame) -> DataFrame:
     """All rows with a 1-based ``position`` in export order: projects in list order (unlisted ones
     after, by name), newest first, then key descending and the remaining columns ascending.
 
-    The project list is small and fixed in size (one row per configured project), so it is joined
-    by broadcast. The global order itself is a range-partitioned sort; ``position`` is then a
-    running count over the sorted data (no single-partition window).
+    The project list (one row per configured project) is broadcast after a size check. The global
+    order itself is a range-partitioned sort; ``position`` is then a running count over the
+    sorted data (no single-partition window).
     """
     listed = projects.where(F.col("list_pos").isNotNull()).select(
         F.col("project_key").alias("project"), "list_pos"
     ).groupBy("project").agg(F.min("list_pos").alias("list_pos"))
-    rows = issues.join(F.broadcast(listed), "project", "left")
+    rows = issues.join(broadcast_if_small(listed), "project", "left")
     order = [
         F.col("list_pos").asc_nulls_last(), F.col("project").asc_nulls_last(),
         *newest_first(),
@@ -84,6 +85,7 @@ def with_global_position(df: DataFrame, order: list[Column], col: str = "positio
         "_offset",
         F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
     ).select("_part", "_offset")
+    # One row per partition of the sort: bounded by the partition count, not by the data.
     return sorted_df.join(F.broadcast(offsets), "_part").withColumn(
         col, (F.col("_offset") + F.col("_in_part") + F.lit(1)).cast("bigint")
     ).drop("_mid", "_part", "_in_part", "_offset")

@@ -8,10 +8,10 @@ that lets fewer rows be parsed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.jsonvalue import as_string, member
+from ..functions.jsonvalue import as_string
 from ..functions.jsonwalk import with_matching_member_names
 from ..functions.timefmt import hours_between, time_text_instant
 from ..operators.sequence import with_neighbours

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import html as htmllib
 import json
 import re
 from collections import defaultdict
@@ -10,7 +9,7 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from brute_export import OPTION, export as brute_export, falsy, parse, reason, scan, text
+from brute_export import OPTION, export as brute_export, falsy, parse, scan, text
 from compare import assert_same_rows, norm
 from conftest import data_dir
 from issueloom.plans import export as E
