@@ -12,7 +12,7 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.jsonvalue import as_integer, kind, member, with_parsed_json
+from ..functions.jsonvalue import as_integer, is_object, kind, member, with_parsed_json
 
 REASON_INVALID_JSON = "invalid_json"
 REASON_ROOT_NOT_OBJECT = "root_not_object"
@@ -106,8 +106,6 @@ def select_fields(elements: DataFrame, option_field: str) -> DataFrame:
     ``to_variant_object`` over a struct of the kept members writes a missing member as absent, so
     the result is rebuilt as JSON text only from the members that exist.
     """
-    from ..functions.jsonvalue import is_object
-
     issue = F.col("issue")
     fields = member(issue, "fields")
     wanted = FIELD_MEMBERS + (option_field,)

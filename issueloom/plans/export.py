@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.jsonvalue import as_integer, as_string, is_object, member
+from ..functions.jsonwalk import with_member_paths
 from ..operators import issues as iss
 from ..operators import responses as resp
 from ..operators.ranking import top_n
@@ -163,8 +165,6 @@ def extract_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
 def assemble_paged_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per fetch run and project: how its pages fit together (page step, pages present, pages
     missing below the last one, pages fetched twice) and how many distinct issues they hold."""
-    from ..functions.jsonvalue import as_integer, as_string, member
-
     parsed = resp.parse_responses(load_responses(spark, tables_dir))
     pages = parsed.where(F.col("usable") & F.col("issues_arr").isNotNull()).select(
         "response_id", "fetch_run", "project", "issues_arr",
@@ -197,9 +197,6 @@ def assemble_paged_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 def response_field_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per project and member path (objects and arrays entered, '[]' for an array step): how
     many issue elements carry the path and when it was first fetched."""
-    from ..functions.jsonvalue import is_object
-    from ..functions.jsonwalk import with_member_paths
-
     parsed = resp.parse_responses(load_responses(spark, tables_dir))
     elements = resp.explode_elements(parsed, ["project", "fetched_at"]).where(is_object("issue"))
     with_paths = with_member_paths(elements, "issue", "_paths")
