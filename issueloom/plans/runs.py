@@ -131,8 +131,10 @@ def run_state_upsert(spark: SparkSession, tables_dir: str, state_root: str, vers
     return sinks.read_versioned(spark, state_root, table.schema)
 
 
-def run_current_state(spark: SparkSession, tables_dir: str, output: str, buckets: int = 64) -> None:
-    """Write the current-state table (newest export row per issue key) hash-partitioned by key
-    into ``buckets`` files per write, so later joins on ``key`` can reuse the layout."""
+def run_current_state(spark: SparkSession, tables_dir: str, table: str, path: str, buckets: int = 64) -> DataFrame:
+    """Write the current-state table (newest export row per issue key) as catalog table
+    ``table`` stored at ``path``, bucketed and sorted by ``key``. Joins and aggregations on
+    ``key`` with other tables bucketed the same way then need no shuffle."""
     state = current_state(load_log(spark, tables_dir))
-    state.repartition(buckets, "key").sortWithinPartitions("key").write.mode("overwrite").parquet(output)
+    state.write.mode("overwrite").bucketBy(buckets, "key").sortBy("key").option("path", path).saveAsTable(table)
+    return spark.table(table)

@@ -74,3 +74,11 @@ def test_state_upsert_is_repeatable(spark):
     a = sorted(tuple(r) for r in runs.run_state_upsert(spark, data_dir("odd"), root, 1).collect())
     b = sorted(tuple(r) for r in runs.run_state_upsert(spark, data_dir("odd"), root, 1).collect())
     assert a == b and len({r[0] for r in a}) == len(a)
+
+
+def test_current_state_table_is_bucketed_by_key(spark):
+    path = os.path.join(_scratch(), "state_table")
+    table = runs.run_current_state(spark, data_dir("odd"), "issue_state_test", path, buckets=4)
+    assert table.count() == table.select("key").distinct().count()
+    plan = table.groupBy("key").count()._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
