@@ -5,8 +5,8 @@ directory has one destination. The current rule loads a directory from its first
 skips it afterwards because the destination exists; the older rule skips only a destination that
 holds data, so a listing that loaded nothing is retried by the next one.
 
-Content is compared by SHA-256 digest plus length when listings are joined, so only 40 bytes per
-file cross the shuffle instead of the file itself.
+Content is compared by SHA-256 digest plus length when files are joined or grouped, so only 40
+bytes per file cross the shuffle instead of the file itself.
 """
 
 from __future__ import annotations
@@ -117,8 +117,10 @@ def duplicate_file_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max(F.struct("listed_at", "listing_id")).getField("listing_id").alias("listing_id")
     )
     files = file_entries(entries).where(F.col("length") > 0).join(latest, ["remote_dir", "listing_id"], "left_semi")
-    groups = files.groupBy("remote_dir", "content").agg(
-        F.array_sort(F.collect_set("file_name")).alias("files"), F.first("length").alias("length")
+    # Identical bytes are grouped by SHA-256 digest and length, so the shuffle carries 40 bytes
+    # per file rather than the file.
+    groups = files.groupBy("remote_dir", F.sha2("content", 256).alias("_digest"), "length").agg(
+        F.array_sort(F.collect_set("file_name")).alias("files")
     )
     return groups.where(F.size("files") >= 2).select("remote_dir", "files", "length")
 
