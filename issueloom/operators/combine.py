@@ -67,3 +67,15 @@ def reported_totals(parsed_responses: DataFrame) -> DataFrame:
     """Each project's match count as the tracker reported it (NULL when absent), per response."""
     return parsed_responses.select("response_id", "fetch_run", "project", "total")
 
+
+
+def filter_projects(df: DataFrame, projects: list[str] | DataFrame, column: str = "project") -> DataFrame:
+    """Rows whose ``column`` equals one of ``projects`` exactly (case-sensitive, no trimming).
+    ``projects`` is a list of names or a one-column DataFrame of them; a DataFrame is joined as a
+    semi join, broadcast only after a size check."""
+    from .sizing import broadcast_if_small
+
+    if isinstance(projects, list):
+        return df.where(F.col(column).isin(*projects))
+    names = projects.select(F.col(projects.columns[0]).alias(column)).distinct()
+    return df.join(broadcast_if_small(names), column, "left_semi")

@@ -45,6 +45,10 @@ def _present_not_object(v: Column) -> Column:
     return v.isNotNull() & ~is_object(v)
 
 
+def _null_as_absent(v: Column, enabled: bool) -> Column:
+    return F.when(~F.is_variant_null(v), v) if enabled else v
+
+
 def option_valid(option: Column) -> Column:
     """Whether the option field's value can be read: empty values (absent, null, false, 0, '',
     [], {}) and non-empty arrays whose first element is an object."""
@@ -61,10 +65,15 @@ def option_text(option: Column) -> Column:
     )
 
 
-def with_issue_parts(elements: DataFrame, option_field: str, issue_col: str = "issue") -> DataFrame:
+def with_issue_parts(elements: DataFrame, option_field: str, issue_col: str = "issue",
+                     null_as_missing: bool = False) -> DataFrame:
     """Add the members the rules look at (``_key``, ``_f`` with the fields of interest,
     ``_status``, ``_assignee``, ``_option``), the object tests and the rejection ``reason``
-    (NULL when accepted). Each object is read once into a struct of its relevant members."""
+    (NULL when accepted). Each object is read once into a struct of its relevant members.
+
+    By default a JSON null ``status`` or ``assignee`` rejects the issue, as the export always
+    did; with ``null_as_missing`` such a value counts as absent and the issue is kept with the
+    default text."""
     issue = F.col(issue_col)
     top = members_struct(issue, ["key", "fields"])
     df = elements.withColumn("_top", top).withColumn("_is_obj", F.col("_top").isNotNull())
@@ -74,8 +83,8 @@ def with_issue_parts(elements: DataFrame, option_field: str, issue_col: str = "i
         .withColumn("_fields", F.col("_top.fields"))
         .withColumn("_f", members_struct("_fields", field_names))
         .withColumn("_fields_ok", F.col("_f").isNotNull())
-        .withColumn("_status", F.col("_f.status"))
-        .withColumn("_assignee", F.col("_f.assignee"))
+        .withColumn("_status", _null_as_absent(F.col("_f.status"), null_as_missing))
+        .withColumn("_assignee", _null_as_absent(F.col("_f.assignee"), null_as_missing))
         .withColumn("_option", F.col("_f")[option_field])
         .drop("_top")
     )
@@ -108,18 +117,19 @@ def flat_columns(project_col: str = "project") -> list[Column]:
     ]
 
 
-def split_invalid_issues(elements: DataFrame, option_field: str) -> tuple[DataFrame, DataFrame]:
+def split_invalid_issues(elements: DataFrame, option_field: str,
+                         null_as_missing: bool = False) -> tuple[DataFrame, DataFrame]:
     """Split exploded elements into accepted rows (with the parts added) and rejected rows
     ``(response_id, pos, project, reason)``. Every element lands in exactly one of the two."""
-    parts = with_issue_parts(elements, option_field)
+    parts = with_issue_parts(elements, option_field, null_as_missing=null_as_missing)
     ok = parts.where(F.col("reason").isNull())
     rejected = parts.where(F.col("reason").isNotNull()).select("response_id", "pos", "project", "reason")
     return ok, rejected
 
 
-def flatten_issues(elements: DataFrame, option_field: str) -> DataFrame:
+def flatten_issues(elements: DataFrame, option_field: str, null_as_missing: bool = False) -> DataFrame:
     """Accepted elements as the seven text columns, keyed by ``(response_id, pos)``."""
-    ok, _ = split_invalid_issues(elements, option_field)
+    ok, _ = split_invalid_issues(elements, option_field, null_as_missing)
     return ok.select("response_id", "pos", *flat_columns())
 
 

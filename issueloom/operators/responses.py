@@ -66,6 +66,14 @@ def scan_responses(responses: DataFrame) -> DataFrame:
     )
 
 
+def split_invalid_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parsed usable responses, and the unusable ones ``(response_id, fetch_run, project,
+    fetched_at, reason)``; a bad response costs only itself."""
+    parsed = parse_responses(responses)
+    rejected = parsed.where(~F.col("usable")).select("response_id", "fetch_run", "project", "fetched_at", "reason")
+    return parsed.where(F.col("usable")), rejected
+
+
 def rejected_responses(responses: DataFrame) -> DataFrame:
     """The quarantine of unusable responses, each with its reason and body length."""
     with_len = responses.withColumn("body_length", F.length("body").cast("int"))

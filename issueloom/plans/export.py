@@ -45,7 +45,7 @@ def load_captures_as_responses(spark: SparkSession, tables_dir: str) -> DataFram
     return resp.captures_as_responses(captures)
 
 
-def ranked_candidates(parsed: DataFrame, option_field: str, n: int) -> DataFrame:
+def ranked_candidates(parsed: DataFrame, option_field: str, n: int, null_as_missing: bool = False) -> DataFrame:
     """Ranks 1..n of the candidates of every ``(fetch_run, project)`` with their rejection
     ``reason`` (NULL when accepted) and the parts needed to flatten them."""
     elements = resp.explode_elements(parsed, ["response_id", "fetch_run", "project"])
@@ -55,22 +55,23 @@ def ranked_candidates(parsed: DataFrame, option_field: str, n: int) -> DataFrame
         F.col("response_id").asc(), F.col("pos").asc(),
     ]
     ranked = top_n(elements, ["fetch_run", "project"], order, n)
-    return iss.with_issue_parts(ranked, option_field)
+    return iss.with_issue_parts(ranked, option_field, null_as_missing=null_as_missing)
 
 
-def export_from_parsed(parsed: DataFrame, option_field: str, n: int) -> DataFrame:
-    ranked = ranked_candidates(parsed, option_field, n)
+def export_from_parsed(parsed: DataFrame, option_field: str, n: int, null_as_missing: bool = False) -> DataFrame:
+    ranked = ranked_candidates(parsed, option_field, n, null_as_missing)
     return ranked.where(F.col("reason").isNull()).select("fetch_run", F.col("rank"), *iss.flat_columns()).select(
         *EXPORT_COLUMNS
     )
 
 
 def export_issues(spark: SparkSession, tables_dir: str, option_field: str = DEFAULT_OPTION_FIELD,
-                  n: int = DEFAULT_LIMIT) -> DataFrame:
+                  n: int = DEFAULT_LIMIT, null_as_missing: bool = False) -> DataFrame:
     """The ``n`` newest accepted issues of every fetch run and project, as the flat issue table
-    with their rank among the candidates."""
+    with their rank among the candidates. ``null_as_missing`` keeps issues whose status or
+    assignee is null (with the default text) instead of rejecting them."""
     parsed = resp.parse_responses(load_responses(spark, tables_dir))
-    return export_from_parsed(parsed, option_field, n)
+    return export_from_parsed(parsed, option_field, n, null_as_missing)
 
 
 def export_captured_issues(spark: SparkSession, tables_dir: str, option_field: str = DEFAULT_OPTION_FIELD,

@@ -146,3 +146,25 @@ def test_captured_pages(spark):
     assert got[2] == (False, None) and got[3] == (False, None)
     rows = export.export_captured_issues(spark, d).collect()
     assert [(r.project, r.key, r.summary) for r in rows] == [("A", "A-1", "a < b &lt;")]
+
+
+def test_null_as_missing_keeps_the_issue(spark):
+    body = '{"issues":[{"key":"K","fields":{"assignee":null,"status":null}}]}'
+    d = _tables([(1, "P", body)])
+    assert export.export_issues(spark, d).count() == 0
+    (row,) = export.export_issues(spark, d, null_as_missing=True).collect()
+    assert (row.status, row.assignee) == ("No Status", "Unassigned")
+
+
+def test_split_invalid_responses_and_filter_projects(spark):
+    from issueloom.operators import combine
+    from issueloom.operators import responses as resp
+
+    d = _tables([(1, "A", '{"issues":[]}'), (1, "B", "{bad"), (2, "C", "[1]")])
+    ok, rejected = resp.split_invalid_responses(spark.read.parquet(os.path.join(d, "responses.parquet")))
+    assert [r.project for r in ok.collect()] == ["A"]
+    assert sorted((r.project, r.reason) for r in rejected.collect()) == [("B", "invalid_json"), ("C", "root_not_object")]
+    df = spark.createDataFrame([("A",), ("a",), ("A ",), ("B",)], "project string")
+    assert sorted(r.project for r in combine.filter_projects(df, ["A", "B"]).collect()) == ["A", "B"]
+    names = spark.createDataFrame([("A",)], "project_key string")
+    assert [r.project for r in combine.filter_projects(df, names).collect()] == ["A"]
