@@ -86,22 +86,34 @@ def export_captured_issues(spark: SparkSession, tables_dir: str, option_field: s
 def export_run_report(spark: SparkSession, tables_dir: str, option_field: str = DEFAULT_OPTION_FIELD,
                       n: int = DEFAULT_LIMIT) -> DataFrame:
     """Per fetch run and project: responses, usable responses, the largest reported total,
-    candidates, how many were ranked, accepted and rejected."""
+    candidates, how many were ranked, accepted and rejected.
+
+    One pass over the parsed bodies: a single generator emits, per response, one fact row and one
+    row per issue element. Fact rows form one window group each, so the ``rank <= n`` filter never
+    drops them while elements keep their partial top-n before the shuffle; one aggregation then
+    reads both kinds of row."""
     parsed = resp.parse_responses(load_responses(spark, tables_dir))
-    per_batch = parsed.groupBy("fetch_run", "project").agg(
-        F.count("*").alias("responses"),
-        F.count_if(F.col("usable")).alias("usable"),
-        F.max("total").alias("reported_total"),
-        F.sum(F.when(F.col("usable"), F.col("issue_count")).otherwise(0)).cast("bigint").alias("candidates"),
-    )
-    ranked = ranked_candidates(parsed, option_field, n)
-    kept = ranked.groupBy("fetch_run", "project").agg(F.count_if(F.col("reason").isNull()).alias("accepted"))
-    out = per_batch.join(kept, ["fetch_run", "project"], "left").withColumn(
-        "ranked", F.least(F.col("candidates"), F.lit(n).cast("bigint"))
-    ).withColumn("accepted", F.coalesce(F.col("accepted"), F.lit(0)).cast("bigint"))
+    fact = F.struct(F.lit(-1).alias("pos"), F.lit(None).cast("variant").alias("issue"))
+    elements = F.transform(F.coalesce("issues_arr", F.array().cast("array<variant>")),
+                           lambda x, i: F.struct(i.alias("pos"), x.alias("issue")))
+    rows = parsed.select("response_id", "fetch_run", "project", "usable", "total", "issue_count",
+                         F.inline(F.concat(F.array(fact), elements)))
+    rows = rows.withColumn("_fact", F.col("pos") < 0).withColumn(
+        "_group", F.when(F.col("_fact"), F.col("response_id"))).select("*", *iss.ranking_columns())
+    order = [F.col("_created_at").desc_nulls_last(), F.col("_key_text").desc_nulls_last(),
+             F.col("response_id").asc(), F.col("pos").asc()]
+    limited = iss.with_issue_parts(top_n(rows, ["fetch_run", "project", "_group"], order, n), option_field)
+    fact_usable = F.col("_fact") & F.col("usable")
+    out = limited.groupBy("fetch_run", "project").agg(
+        F.count_if(F.col("_fact")).alias("responses"),
+        F.count_if(fact_usable).alias("usable"),
+        F.max(F.when(fact_usable, F.col("total"))).cast("bigint").alias("reported_total"),
+        F.coalesce(F.sum(F.when(fact_usable, F.col("issue_count"))), F.lit(0)).cast("bigint").alias("candidates"),
+        F.count_if(~F.col("_fact") & F.col("reason").isNull()).alias("accepted"),
+    ).withColumn("ranked", F.least(F.col("candidates"), F.lit(n).cast("bigint")))
     return out.select(
-        "fetch_run", "project", "responses", "usable", F.col("reported_total").cast("bigint"),
-        "candidates", "ranked", "accepted", (F.col("ranked") - F.col("accepted")).alias("rejected"),
+        "fetch_run", "project", "responses", "usable", "reported_total", "candidates", "ranked", "accepted",
+        (F.col("ranked") - F.col("accepted")).alias("rejected"),
     )
 
 
