@@ -177,32 +177,39 @@ def extract_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def assemble_paged_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per fetch run and project: how its pages fit together (page step, pages present, pages
-    missing below the last one, pages fetched twice) and how many distinct issues they hold."""
+    missing below the last one, pages fetched twice) and how many distinct issues they hold.
+
+    One pass: a generator emits one row per page (its startAt and maxResults) and one row per
+    string issue key of the page, and a single aggregation reads both kinds of row."""
     parsed = resp.parse_responses(load_responses(spark, tables_dir))
     pages = parsed.where(F.col("usable") & F.col("issues_arr").isNotNull()).select(
-        "response_id", "fetch_run", "project", "issues_arr",
+        "fetch_run", "project", "issues_arr",
         as_integer(member("doc", "startAt")).alias("start_at"),
         as_integer(member("doc", "maxResults")).alias("max_results"),
     ).where(F.col("start_at").isNotNull() & F.col("max_results").isNotNull())
-    per_set = pages.groupBy("fetch_run", "project").agg(
-        F.min("max_results").alias("step"), F.count("*").alias("_n"),
-        F.countDistinct("start_at").alias("pages"), F.max("start_at").alias("max_start_at"),
-        F.collect_set("start_at").alias("_starts"),
+    page_row = F.struct(F.lit(True).alias("_page"), F.lit(None).cast("string").alias("key"))
+    key_rows = F.transform("issues_arr", lambda x: F.struct(F.lit(False).alias("_page"),
+                                                            as_string(member(x, "key")).alias("key")))
+    rows = pages.select("fetch_run", "project", "start_at", "max_results",
+                        F.inline(F.concat(F.array(page_row), key_rows)))
+    page = F.col("_page")
+    per_set = rows.groupBy("fetch_run", "project").agg(
+        F.min(F.when(page, F.col("max_results"))).alias("step"),
+        F.count_if(page).alias("_n"),
+        F.countDistinct(F.when(page, F.col("start_at"))).alias("pages"),
+        F.max(F.when(page, F.col("start_at"))).alias("max_start_at"),
+        F.collect_set(F.when(page, F.col("start_at"))).alias("_starts"),
+        F.countDistinct(F.when(~page, F.col("key"))).alias("issues"),
     )
     step, last = F.col("step"), F.col("max_start_at")
-    on_grid = F.size(F.filter("_starts", lambda s: (s >= 0) & (s <= last) & (F.try_mod(s, step) == 0)))
+    on_grid = F.size(F.filter("_starts", lambda v: (v >= 0) & (v <= last) & (F.try_mod(v, step) == 0)))
     slots = F.when(step > 0, F.floor(last / step) + 1)
-    keys = pages.select("fetch_run", "project", F.explode("issues_arr").alias("issue")).select(
-        "fetch_run", "project", as_string(member("issue", "key")).alias("key")
-    ).where(F.col("key").isNotNull()).groupBy("fetch_run", "project").agg(F.countDistinct("key").alias("issues"))
-    out = per_set.join(keys, ["fetch_run", "project"], "left").withColumn(
-        "missing_pages", F.greatest(slots - on_grid, F.lit(0))
-    )
+    out = per_set.withColumn("missing_pages", F.greatest(slots - on_grid, F.lit(0)))
     return out.select(
         "fetch_run", "project", step.cast("int").alias("step"), F.col("pages").cast("int"),
         last.cast("int").alias("max_start_at"), F.col("missing_pages").cast("int"),
         (F.col("_n") - F.col("pages")).cast("int").alias("repeated_pages"),
-        F.coalesce("issues", F.lit(0)).cast("bigint").alias("issues"),
+        F.col("issues").cast("bigint").alias("issues"),
         F.coalesce(F.col("missing_pages") == 0, F.lit(False)).alias("complete"),
     )
 

@@ -91,7 +91,9 @@ def source_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_source = labels.join(counts, "source", "left").select(
         "source", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")
     )
-    total = merged.agg(F.count("*").alias("rows")).select(F.lit(TOTAL_SOURCE).alias("source"), "rows")
+    # The total is summed from the per-source counts, so the merged rows are read once.
+    total = counts.agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("rows")).select(
+        F.lit(TOTAL_SOURCE).alias("source"), "rows")
     return per_source.unionByName(total)
 
 
