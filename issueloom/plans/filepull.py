@@ -62,50 +62,44 @@ def pull_remote_files_retry(spark: SparkSession, tables_dir: str) -> DataFrame:
     return first_listing_files(load_entries(spark, tables_dir), require_files=True)
 
 
-def _previous_listings(entries: DataFrame) -> DataFrame:
-    """(remote_dir, listing_id, prev_listing_id) in listing order; one row per listing."""
-    listings = entries.select("remote_dir", "listing_id", "listed_at").distinct()
-    w = Window.partitionBy("remote_dir").orderBy(*_listing_order())
-    return listings.select("remote_dir", "listing_id", F.lag("listing_id").over(w).alias("prev_listing_id"))
-
-
 def incremental_file_pull(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What changed between consecutive listings of each directory: files added (all files of a
-    first listing), changed (new modified_at or content) and removed."""
+    first listing), changed (new modified_at or content) and removed.
+
+    Listings of a directory are numbered 1..m in listing order (a small table, one row per
+    listing). Each file name's occurrences are then ordered by that number in one window: an
+    occurrence whose predecessor is not in the previous listing was added; one whose
+    predecessor is, but differs, changed; one without a successor in the next listing was
+    removed there. The file bytes are read and hashed once."""
     entries = load_entries(spark, tables_dir, ["remote_dir", "listing_id", "listed_at", "file_name", "kind",
                                               "modified_at", "content"])
+    lw = Window.partitionBy("remote_dir").orderBy(*_listing_order())
+    listings = entries.select("remote_dir", "listing_id", "listed_at").distinct().select(
+        "remote_dir", "listing_id", F.row_number().over(lw).alias("idx"),
+        F.lead("listing_id").over(lw).alias("next_listing_id"),
+    )
     files = file_entries(entries).select(
         "remote_dir", "listing_id", "file_name", "modified_at", "length", F.sha2("content", 256).alias("digest")
+    ).join(listings, ["remote_dir", "listing_id"])
+    fw = Window.partitionBy("remote_dir", "file_name").orderBy("idx")
+    seq = files.select(
+        "*",
+        F.lag("idx").over(fw).alias("_pi"), F.lag("modified_at").over(fw).alias("_pm"),
+        F.lag("length").over(fw).alias("_pl"), F.lag("digest").over(fw).alias("_pd"),
+        F.lead("idx").over(fw).alias("_ni"),
     )
-    order = _previous_listings(entries)
-    cur = files.join(order, ["remote_dir", "listing_id"])
-    prev = files.select(
-        "remote_dir", F.col("listing_id").alias("prev_listing_id"), "file_name",
-        F.col("modified_at").alias("_pm"), F.col("length").alias("_pl"), F.col("digest").alias("_pd"),
-    )
-    compared = cur.join(prev, ["remote_dir", "prev_listing_id", "file_name"], "left")
-    same = (
-        F.col("_pm").eqNullSafe(F.col("modified_at")) & F.col("_pl").eqNullSafe(F.col("length"))
-        & F.col("_pd").eqNullSafe(F.col("digest"))
-    )
-    change = F.when(F.col("_pm").isNull() & F.col("_pl").isNull() & F.col("_pd").isNull(), F.lit("added")).when(
-        ~same, F.lit("changed")
-    )
-    added_changed = compared.select("listing_id", "remote_dir", "file_name", change.alias("change"), "length").where(
-        F.col("change").isNotNull()
-    )
-    # A file of the previous listing that the next listing lacks was removed in the next listing.
-    nxt = order.where(F.col("prev_listing_id").isNotNull()).select(
-        "remote_dir", F.col("prev_listing_id").alias("listing_id"), F.col("listing_id").alias("_next")
-    )
-    gone = files.join(nxt, ["remote_dir", "listing_id"]).join(
-        files.select("remote_dir", F.col("listing_id").alias("_next"), "file_name"),
-        ["remote_dir", "_next", "file_name"], "left_anti",
-    ).select(
-        F.col("_next").alias("listing_id"), "remote_dir", "file_name", F.lit("removed").alias("change"),
+    follows = F.coalesce(F.col("_pi") == F.col("idx") - 1, F.lit(False))
+    same = (F.col("_pm").eqNullSafe(F.col("modified_at")) & F.col("_pl").eqNullSafe(F.col("length"))
+            & F.col("_pd").eqNullSafe(F.col("digest")))
+    change = F.when(~follows, F.lit("added")).when(~same, F.lit("changed"))
+    added_changed = seq.select("listing_id", "remote_dir", "file_name", change.alias("change"), "length").where(
+        F.col("change").isNotNull())
+    gone_next = F.col("next_listing_id").isNotNull() & ~F.coalesce(F.col("_ni") == F.col("idx") + 1, F.lit(False))
+    removed = seq.where(gone_next).select(
+        F.col("next_listing_id").alias("listing_id"), "remote_dir", "file_name", F.lit("removed").alias("change"),
         F.lit(None).cast("bigint").alias("length"),
     )
-    return added_changed.unionByName(gone)
+    return added_changed.unionByName(removed)
 
 
 def duplicate_file_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
