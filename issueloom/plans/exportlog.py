@@ -145,19 +145,20 @@ def run_over_run_status_changes(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def new_keys_per_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per run: rows, distinct keys, keys first seen in it, projects and export time span."""
+    """Per run: rows, distinct keys, keys first seen in it, projects and export time span.
+
+    The log is reduced once to one row per (run, key, project); the per-run figures and each
+    key's first run are both computed from that reduced table."""
     log = load_log(spark, tables_dir, ["export_run", "exported_at", "project", "key"])
-    per_run = log.groupBy("export_run").agg(
-        F.count("*").alias("rows"), F.countDistinct("key").alias("keys"),
+    per_key = log.groupBy("export_run", "key", "project").agg(
+        F.count("*").alias("_rows"), F.min("exported_at").alias("_from"), F.max("exported_at").alias("_to"))
+    first_run = F.min("export_run").over(Window.partitionBy("key"))
+    marked = per_key.withColumn("_first", F.col("export_run") == first_run)
+    return marked.groupBy("export_run").agg(
+        F.sum("_rows").cast("bigint").alias("rows"), F.countDistinct("key").alias("keys"),
+        F.countDistinct(F.when(F.col("_first"), F.col("key"))).alias("new_keys"),
         F.countDistinct("project").alias("projects"),
-        F.min("exported_at").alias("exported_from"), F.max("exported_at").alias("exported_to"),
-    )
-    first = log.groupBy("key").agg(F.min("export_run").alias("export_run")).groupBy("export_run").agg(
-        F.count("*").alias("new_keys")
-    )
-    return per_run.join(first, "export_run", "left").select(
-        "export_run", "rows", "keys", F.coalesce("new_keys", F.lit(0)).cast("bigint").alias("new_keys"),
-        "projects", "exported_from", "exported_to",
+        F.min("_from").alias("exported_from"), F.max("_to").alias("exported_to"),
     )
 
 
