@@ -16,7 +16,7 @@ from ..functions.jsonwalk import with_matching_member_names
 from ..functions.timefmt import hours_between, time_text_instant
 from ..operators.sequence import with_neighbours
 from ..sources.tables import read_table, spread_if_narrow, use_json_rules
-from .exportlog import current_state, key_prefix, load_log
+from .exportlog import OPEN_STATUSES, current_state, key_prefix, load_log
 
 SNAPSHOT_COLUMNS = ["snapshot_id", "issue_key", "fetched_at", "ingested_at", "doc"]
 # Status recorded when a snapshot's status name is absent, null or not a string.
@@ -215,3 +215,15 @@ def resolution_hours_by_project(spark: SparkSession, tables_dir: str) -> DataFra
         F.count("*").alias("resolved_issues"), F.avg("resolution_hours").alias("mean_hours"), q.alias("_q")
     ).select("project", "resolved_issues", "mean_hours", F.col("_q")[0].alias("p50_hours"),
              F.col("_q")[1].alias("p90_hours"))
+
+
+def stale_open_issues(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
+    """Unfinished issues left untouched: per project and assignee, the current issues (newest
+    export row, updated from newer snapshots) whose status is unfinished and whose last known
+    state is more than ``days`` days older than the newest state in the whole table."""
+    current = upsert_issue_snapshots(spark, tables_dir)
+    end = current.select(F.max("as_of")).scalar()
+    stale = current.where(F.col("status").isin(*OPEN_STATUSES) & (F.col("as_of") < end - F.expr(f"INTERVAL {int(days)} DAYS")))
+    return stale.groupBy("project", "assignee").agg(
+        F.count("*").alias("stale_issues"), F.min("as_of").alias("oldest_as_of")
+    )

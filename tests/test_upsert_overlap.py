@@ -84,3 +84,19 @@ def test_summary_overlap_sources(spark, name):
     expected = {s: (issue[s], sheet_rows[s], len(sheet_files[s])) for s in issue if s in sheet_rows}
     got = {r.summary: (r.issue_rows, r.sheet_rows, r.sheets) for r in M.summary_overlap_sources(spark, data_dir(name)).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("name", ["odd", "sf0.01"])
+def test_stale_open_issues(spark, name):
+    import datetime as dt
+
+    current = S.upsert_issue_snapshots(spark, data_dir(name)).collect()
+    end = max(r.as_of for r in current)
+    unfinished = {"Open", "In Progress", "In Review", "Blocked", "Reopened"}
+    expected = defaultdict(list)
+    for r in current:
+        if r.status in unfinished and r.as_of < end - dt.timedelta(days=30):
+            expected[(r.project, r.assignee)].append(r.as_of)
+    got = {(r.project, r.assignee): (r.stale_issues, r.oldest_as_of)
+           for r in S.stale_open_issues(spark, data_dir(name)).collect()}
+    assert got == {k: (len(v), min(v)) for k, v in expected.items()}
