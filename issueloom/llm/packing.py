@@ -1,6 +1,6 @@
 """Pack documents into training sequences so that neighbours in a sequence are alike.
 
-Each document is a hashed vector of its byte triples, projected to three dimensions. Its place on a
+Each document is a hashed vector of its byte pairs, projected to three dimensions. Its place on a
 Hilbert curve through that space orders the table: a range sort puts similar documents next to each
 other, and each task packs its stretch of the curve into sequences.
 """
@@ -18,12 +18,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .textbatch import sums_between, text_slices
+from .textbatch import text_slices
 from .tokens import CachedTokenizer
 
 SEQUENCE_TOKENS = 1024
 SEPARATOR_ID = 0
-VECTOR_BINS = 1 << 12
 DIMENSIONS = 3
 #: Cells along each dimension: 2**CELL_BITS.
 CELL_BITS = 10
@@ -31,7 +30,7 @@ PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long
 #: Texts tokenized at a time.
 ENCODED_ROWS = 256
 
-_DIRECTIONS = np.random.RandomState(7).normal(size=(DIMENSIONS, VECTOR_BINS))
+_DIRECTIONS = np.random.RandomState(7).normal(size=(DIMENSIONS, 1 << 16)).astype(np.float32)
 
 
 def hilbert_keys(cells: np.ndarray, bits: int = CELL_BITS) -> np.ndarray:
@@ -64,14 +63,17 @@ def curve_place(text: Column) -> Column:
     def place(texts: pa.Array) -> pa.Array:
         keys = [np.empty(0, np.int64)]
         for _, data, offsets in text_slices(texts):
-            data = data.astype(np.uint32)
-            triples = (data[:-2] << np.uint32(16)) | (data[1:-1] << np.uint32(8)) | data[2:]
-            bins = (triples * np.uint32(2654435761)) >> np.uint32(20)
-            # triples across the end of a text are left out
-            bounds = np.minimum(np.stack([offsets[:-1], np.maximum(offsets[1:] - 2, offsets[:-1])], 1), len(bins)).ravel()
-            counts = np.maximum(np.diff(bounds)[::2], 1)
-            spread = [sums_between(row[bins], bounds)[::2] / counts for row in _DIRECTIONS]
-            cells = np.clip((np.stack(spread) * 2 + 0.5) * (1 << CELL_BITS), 0, (1 << CELL_BITS) - 1)
+            bins = data.astype(np.uint16)
+            bins[:-1] = bins[:-1] << np.uint16(8) | bins[1:]
+            # the last byte of a text forms no pair
+            counts = np.maximum(np.diff(offsets) - 1, 0)
+            filled = np.flatnonzero(counts)
+            bounds = np.stack([offsets[:-1][filled], offsets[1:][filled] - 1], 1).ravel()
+            spread = np.zeros((DIMENSIONS, len(counts)))
+            for total, row in zip(spread, _DIRECTIONS, strict=True):
+                if len(filled):
+                    total[filled] = np.add.reduceat(row[bins], bounds)[::2] / counts[filled]
+            cells = np.clip((spread * 2 + 0.5) * (1 << CELL_BITS), 0, (1 << CELL_BITS) - 1)
             keys.append(hilbert_keys(cells))
         return pa.array(np.concatenate(keys), pa.int64())
 
@@ -173,7 +175,7 @@ def _tokenizer(path: str) -> CachedTokenizer:
 
 
 def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """All landed documents in training sequences. ``tokenizer_dir`` holds byte_bpe_50k.json and
+    """All landed documents in training sequences. ``tokenizer_dir`` holds byte_bpe_50k.tiktoken and
     defaults to the environment's TOKENIZER_DIR."""
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return pack_documents(read_table(spark, tables_dir, "documents", ["doc_id", "text"]), path)

@@ -13,8 +13,9 @@ import numpy as np
 import pyarrow as pa
 
 SPACE_BYTES = [32, *range(9, 14)]
-# Bytes of text handled at a time; a longer text is handled alone. Bounds a task's memory.
-SLICE_BYTES = 2 << 20
+# Bytes of text handled at a time; a longer text is handled alone. Arrays
+# of this size stay in the processor's cache.
+SLICE_BYTES = 128 << 10
 
 _random = np.random.RandomState(20240229)
 _any_byte = _random.randint(1, 2**62, 256).astype(np.uint64) | np.uint64(1)

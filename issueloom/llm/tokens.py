@@ -2,36 +2,38 @@
 
 from __future__ import annotations
 
+import base64
 import re
 
 import numpy as np
-from tokenizers import Tokenizer
+import tiktoken
 
-#: A byte-level tokenizer never joins what stands before a single space and what follows it, if
-#: neither is white space. Texts are cut at these places.
+#: How the byte-level vocabulary splits a text before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: No split part reaches across a single space from its left, if neither neighbour is white space.
 CUT = re.compile(r"(?<=\S)(?= \S)")
-#: Words whose ids a task keeps; about 150 MB. Words beyond that are encoded again in every batch.
-KEPT_WORDS = 500_000
+#: Words whose ids a Python worker keeps; about 200 MB. Further words are encoded in every batch.
+KEPT_WORDS = 1_000_000
 
 
 class CachedTokenizer:
-    """The ids of a byte-level BPE tokenizer file, without special tokens.
+    """The ids of a byte-level BPE vocabulary, given as a file of ranks.
 
-    The names of special tokens in a text are read as ordinary text. Encoding has a cost for each
-    call and each word, and most words of a corpus are repeated; so ids are kept by word, and new
-    words are encoded together and told apart by the number of bytes of each token."""
+    The names of special tokens in a text are read as ordinary text. Most words of a corpus are
+    repeated, so ids are kept by word. New words are encoded together, and told apart by the number
+    of bytes of each token."""
 
     def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        names = self.tokenizer.get_vocab(with_added_tokens=False)
-        self.token_bytes = np.zeros(max(names.values()) + 1, np.int64)
-        for name, i in names.items():
-            self.token_bytes[i] = len(name)
+        with open(path, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
+        for token, rank in ranks.items():
+            self.token_bytes[rank] = len(token)
         self.known: dict[str, bytes] = {}
 
     def _encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+        return np.array(self.encoding.encode_ordinary(text), np.uint32)
 
     def _learn(self, words: list[str]) -> dict[str, bytes]:
         found = {x: self._encode(x).tobytes() for x in words if x[:1] != " "}
