@@ -40,7 +40,7 @@ def remove_boilerplate(documents: DataFrame, site: str = "source", min_sites: in
     near = spread.where(F.col("about").between(low, high)).select("line")
     counted = (lines.join(near, "line", "left_semi").select("line", "_site").distinct()
                .groupBy("line").agg(F.count("_site").alias("exact")))
-    common = (spread.where(F.col("about") >= low).join(counted, "line", "left")
+    common = saved(spread.where(F.col("about") >= low).join(counted, "line", "left")
               .where(F.coalesce("exact", "about") >= min_sites).select("line", "first_id"))
     removed = (lines.join(common, "line").where("doc_id != first_id")
                .groupBy("doc_id").agg(F.collect_set("line").alias("_removed")))
