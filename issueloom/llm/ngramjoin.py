@@ -26,8 +26,12 @@ from .components import connected_components
 from .saved import saved
 from .textbatch import Words, mixed, text_slices
 
-#: Segments beyond the necessary one that linked documents share; they tell chance matches apart.
+#: Linked sets share a segment for every so many that they may differ in, and ``SPARE_SEGMENTS`` more.
+#: That tells them from documents that only have some passages in common.
+DIFFER_PER_SPARE = 8
 SPARE_SEGMENTS = 3
+#: Rounds in which groups grow by one comparison for each set, before all remaining pairs are compared.
+JOINING_ROUNDS = 4
 #: Sets compared with one document in one task.
 SETS_PER_TASK = 256
 #: Candidate documents whose numbers are broadcast; more are joined by a shuffle.
@@ -63,13 +67,13 @@ def segment_names(grams: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
 
     Sets are classed by size. Two linked sets meet in the class of the larger one, so a set is also
     named for the next class if a linked set can be that large. Equal sets need no names."""
-    size, names, needed = len(grams), [], SPARE_SEGMENTS + 1
+    size, names, needed = len(grams), [], len(grams) + 1
     upper = 1
     while True:
         if size <= upper:
             # two sets of this class differ in at most so many n-grams, and so in as many segments
             differ = 2 * upper * (100 - percent) // (100 + percent)
-            segments = differ + 1 + SPARE_SEGMENTS
+            segments = differ + 1 + differ // DIFFER_PER_SPARE + SPARE_SEGMENTS
             if differ and size:
                 place = ((grams >> np.uint64(32)) * np.uint64(segments)) >> np.uint64(32)
                 filled, starts = np.unique(place, return_index=True)
@@ -183,10 +187,10 @@ def linked_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The rows of ``pairs`` (a, b) whose sets are linked. ``sets`` has number and grams, which are
     big-endian so that Spark sorts them as the prefix tree does."""
     tasks = saved(pairs.groupBy("a").agg(F.ceil(F.count("*") / SETS_PER_TASK).cast("int").alias("tasks")))
-    others = (pairs.join(tasks, "a").select("a", F.pmod(F.xxhash64("b"), "tasks").cast("int").alias("task"), F.col("b").alias("number"))
-              .join(sets, "number").select("a", "task", F.lit(1).alias("kind"), "number", "grams"))
-    walkers = (tasks.select("a", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("task"), F.col("a").alias("number"))
-               .join(sets, "number").select("a", "task", F.lit(0).alias("kind"), "number", "grams"))
+    others = pairs.join(tasks, "a").select("a", F.pmod(F.xxhash64("b"), "tasks").cast("int").alias("task"), F.lit(1).alias("kind"),
+                                           F.col("b").alias("number"))
+    walkers = tasks.select("a", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("task"), F.lit(0).alias("kind"),
+                           F.col("a").alias("number"))
     parts = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,7 +205,7 @@ def linked_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                     linked.append((a, number))
             yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in linked], pa.int64()) for i in (0, 1)], ["a", "b"])
 
-    return (walkers.unionByName(others).repartition(parts, "a", "task").sortWithinPartitions("a", "task", "kind", "grams")
+    return (walkers.unionByName(others).join(sets, "number").repartition(parts, "a", "task").sortWithinPartitions("a", "task", "kind", "grams")
             .mapInArrow(walk, "a long, b long"))
 
 
@@ -228,24 +232,32 @@ def join_similar(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFra
 
     shared = saved(shared_segments(name_segments(documents, n, percent)))
     enough = (shared.groupBy("number").agg(F.count("*").alias("shared")).join(chosen, "number")
-              .where("shared >= needed").select("number", "doc_id", "needed"))
-    candidates = saved(enough)
-    shared = saved(shared.join(candidates.select("number", "needed"), "number"))
+              .where("shared >= needed").select("number", "needed"))
+    shared = saved(shared.join(enough, "number"))
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [x.astype(">u8").tobytes() for x in ngram_sets(batch["text"], n)]
             yield pa.RecordBatch.from_arrays([batch["number"], pa.array(sets, pa.binary())], ["number", "grams"])
 
-    texts = documents.join(broadcast_if_small(candidates.select("doc_id", "number"), BROADCAST_CANDIDATES), "doc_id")
-    sets = saved(texts.select("number", "text").mapInArrow(grams, "number long, grams binary"))
+    def linked(pairs: DataFrame) -> DataFrame:
+        compared = pairs.select(F.explode(F.array("a", "b")).alias("number")).distinct()
+        compared = saved(chosen.join(compared, "number").select("doc_id", "number"))
+        texts = documents.join(broadcast_if_small(compared, BROADCAST_CANDIDATES), "doc_id")
+        return saved(linked_pairs(pairs, texts.select("number", "text").mapInArrow(grams, "number long, grams binary"), percent))
 
     # first each set with the hub that it shares most segments with
-    nearest = (shared.where("hub != number").groupBy("number", "hub").agg(F.count("*").alias("times"))
-               .groupBy("number").agg(F.max(F.struct("times", "hub"))["hub"].alias("a")).withColumnRenamed("number", "b"))
-    nearest = nearest.join(candidates.select(F.col("number").alias("a")), "a", "left_semi")
-    links = saved(linked_pairs(saved(nearest), sets, percent))
-    links = links.unionByName(linked_pairs(_still_apart(shared, links), sets, percent))
+    nearest = (shared.where("hub != number").groupBy("number", "hub").agg(F.count("*").alias("times"), F.min("needed").alias("needed"))
+               .where("times >= needed").groupBy("number").agg(F.max(F.struct("times", "hub"))["hub"].alias("a")))
+    links = linked(saved(nearest.withColumnRenamed("number", "b")))
+    # then with a member of the largest group that it meets, while that joins groups
+    for _ in range(JOINING_ROUNDS):
+        found = linked(_towards_largest(_undecided(shared, links)))
+        if found.isEmpty():
+            break
+        links = links.unionByName(found)
+    # and last with every set that it may be linked with and that is still in another group
+    links = links.unionByName(linked(_still_apart(_undecided(shared, links))))
     groups = connected_components(links)
 
     numbered = numbered.join(groups.withColumnRenamed("node", "number"), "number", "left").select(
@@ -255,21 +267,33 @@ def join_similar(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFra
             .select("doc_id", "n_shingles", F.coalesce("_least", "doc_id").alias("component_id")))
 
 
-def _still_apart(shared: DataFrame, links: DataFrame) -> DataFrame:
-    """Pairs (a, b) that share enough segments and that ``links`` leave in different groups.
-
-    In each segment the largest group is left out as a first partner: its sets are linked already, and
-    sets outside it are paired with all of it."""
+def _undecided(shared: DataFrame, links: DataFrame) -> DataFrame:
+    """The rows of ``shared`` in segments whose sets are in several groups so far, with the ``group``
+    of each and the ``largest`` group of the segment."""
     groups = connected_components(links).withColumnRenamed("node", "number")
     rows = saved(shared.join(groups, "number", "left").select("segment", "number", "needed", F.coalesce("component", "number").alias("group")))
-    mixed_up = rows.groupBy("segment").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("segment")
-    rows = saved(rows.join(mixed_up, "segment"))
-    largest = rows.groupBy("segment", "group").agg(F.count("*").alias("sets")).groupBy("segment").agg(
-        F.max(F.struct("sets", "group"))["group"].alias("largest"))
-    outside = (rows.join(largest, "segment").where("group != largest")
-               .select("segment", F.col("number").alias("x"), F.col("group").alias("x_group"), "needed", "largest"))
+    largest = (rows.groupBy("segment", "group").agg(F.count("*").alias("sets")).groupBy("segment")
+               .agg(F.max(F.struct("sets", "group"))["group"].alias("largest"), F.count("*").alias("groups")).where("groups > 1"))
+    return saved(rows.join(largest.drop("groups"), "segment"))
+
+
+def _towards_largest(undecided: DataFrame) -> DataFrame:
+    """One pair (a, b) for each set outside the largest group of its segments: the member of such a
+    group that it shares most segments with, of one member for each segment."""
+    members = undecided.where("group = largest").groupBy("segment").agg(F.min("number").alias("a"))
+    return saved(undecided.where("group != largest").join(members, "segment")
+                 .groupBy("number", "a").agg(F.count("*").alias("times"), F.min("needed").alias("needed")).where("times >= needed")
+                 .groupBy(F.col("number").alias("b")).agg(F.max(F.struct("times", "a"))["a"].alias("a")))
+
+
+def _still_apart(undecided: DataFrame) -> DataFrame:
+    """All pairs (a, b) of different groups that share enough segments.
+
+    A set of a segment's largest group is never the first partner: the sets outside it are paired with
+    all of it."""
+    outside = undecided.where("group != largest").select("segment", F.col("number").alias("x"), F.col("group").alias("x_group"), "needed")
     # two sets outside the largest group are paired once, from the smaller number
-    pairs = (outside.join(rows.select("segment", "number", "group"), "segment")
+    pairs = (outside.join(undecided.select("segment", "number", "group", "largest"), "segment")
              .where("x_group != group AND (group = largest OR x < number)"))
     return saved(pairs.groupBy(F.least("x", "number").alias("a"), F.greatest("x", "number").alias("b"))
                  .agg(F.count("*").alias("times"), F.min("needed").alias("needed")).where("times >= needed").select("a", "b"))

@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .saved import saved
 from .suffixarray import permuted_common_prefixes, suffix_array
 from .textbatch import EXACT, IN_LINE, STEP, mixed, text_slices
 
@@ -29,8 +28,8 @@ GRAM = 20
 #: The names that several documents have are sent to every task as a filter of this many bits (32 MB).
 #: Names that only seem to be among them cost time, never a result.
 FILTER_BITS = 28
-#: Bytes of text in one suffix array.
-SHARD_BYTES = 4 << 20
+#: Bytes of text in one suffix array, which then stays in the processor's cache.
+SHARD_BYTES = 512 << 10
 #: UTF-8 never has these bytes; they stand for 0 and for the end of a stretch.
 ZERO, STRETCH_END = 0xC0, 0xC1
 BYTE_VALUES = np.where(EXACT > 0, EXACT, IN_LINE)
@@ -174,7 +173,7 @@ def find_repeats(documents: DataFrame) -> DataFrame:
 
     sent = (documents.select("doc_id", "text").mapInArrow(send, "low long, high long, name long, stretch binary")
             .repartition(parts, "name").sortWithinPartitions("name"))
-    owned = saved(sent.mapInArrow(compare, "digest long, at int, strings int, owner long"))
+    owned = sent.mapInArrow(compare, "digest long, at int, strings int, owner long")
     placed = documents.mapInArrow(place, "doc_id long, version long, begin long, digest long")
     begin = (F.col("begin") + F.col("at")).cast("int")
     return (placed.join(owned, "digest").where("owner < doc_id")

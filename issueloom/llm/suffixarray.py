@@ -35,7 +35,7 @@ def _spread(found: list[np.ndarray], text: np.ndarray, waiting: list[list[np.nda
 def _drain(head: int, waiting: list[list[np.ndarray]], text: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
     """The suffixes that wait under ``head``, with those they induce there in turn; and the wanted
     suffixes they induce under other bytes."""
-    now = np.concatenate(waiting[head]) if waiting[head] else np.empty(0, np.int64)
+    now = np.concatenate(waiting[head]) if waiting[head] else np.empty(0, np.int32)
     own, others = [now], []
     while len(now):
         before = now[now > 0] - 1
@@ -63,7 +63,7 @@ def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndar
         before = seeded[head][seeded[head] > 0] - 1
         _spread([*others, before], text, waiting)
     waiting = [[] for _ in range(256)]
-    waiting[0].append(np.array([len(text) - 1]))
+    waiting[0].append(np.array([len(text) - 1], np.int32))
     parts = []
     for head in range(255, -1, -1):
         own, others = _drain(head, waiting, text, smaller)
@@ -90,7 +90,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     leftmost = smaller.copy()
     leftmost[1:] &= ~smaller[:-1]
     leftmost[0] = False
-    starts = np.flatnonzero(leftmost)
+    starts = np.flatnonzero(leftmost).astype(np.int32)
     if len(starts) <= 1:
         return _induce(text, smaller, starts)
     # inducing from unsorted seeds sorts the substrings between leftmost smaller suffixes
@@ -113,7 +113,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     names[order[1:]] = np.cumsum(~equal)
     names = names[starts]
     ranks = names if int(names.max()) == len(names) - 1 else _ranked_runs(names)
-    seeds = np.empty(len(starts), np.int64)
+    seeds = np.empty(len(starts), np.int32)
     seeds[ranks] = starts
     return _induce(text, smaller, seeds)
 
