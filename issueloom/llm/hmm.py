@@ -195,7 +195,7 @@ def score_documents(documents: DataFrame, held_out: str) -> DataFrame:
     seen = counts.groupBy(by_class.alias("class")).agg(F.sum(F.col("count") + 0.5).alias("mass")).toPandas()
     mass[seen["class"]] = seen["mass"]
     mass += 0.5  # for the words of each class that training hasn't seen
-    top = counts.orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).toPandas().sort_values("word")
+    top = counts.where(F.col("count") >= _least_frequent(counts)).toPandas().sort_values("word")
     frequent, frequent_log = top["word"].to_numpy(np.int64), np.log10(top["count"].to_numpy(np.float64) + 0.5)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -240,6 +240,14 @@ def score_documents(documents: DataFrame, held_out: str) -> DataFrame:
         (logs + F.col("forward")).alias("score"))
 
 
+def _least_frequent(counts: DataFrame) -> int:
+    """The smallest count that at most ``FREQUENT_WORDS`` words reach."""
+    sizes = counts.groupBy(F.least("count", F.lit(100_000)).alias("count")).agg(F.count("*").alias("words")).toPandas()
+    sizes = sizes.sort_values("count", ascending=False)
+    reached = sizes["count"][sizes["words"].cumsum() <= FREQUENT_WORDS]
+    return int(reached.min()) if len(reached) else 2**62
+
+
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores of all landed documents. A fifth of them, chosen by a checksum of the id, is held out
     of training, to show how well the model does on new text."""
