@@ -100,6 +100,9 @@ def is_falsy(v: Column | str) -> Column:
     )
 
 
+END_OF_TEXT = "end of the text 5f0c1a"
+
+
 def with_parsed_json(df: DataFrame, text_col: str, out_col: str, keep: list[str] | None = None,
                      extra: dict[str, Column] | None = None) -> DataFrame:
     """Parse ``text_col`` once into ``out_col`` (VARIANT, NULL when the text is not JSON).
@@ -111,6 +114,14 @@ def with_parsed_json(df: DataFrame, text_col: str, out_col: str, keep: list[str]
     same input row (for example facts of the raw text).
     """
     keep = [c for c in (keep if keep is not None else df.columns) if c != text_col]
-    fields = [F.try_parse_json(F.col(text_col)).alias(out_col)]
-    fields += [c.alias(name) for name, c in (extra or {}).items()]
-    return df.select(*keep, F.inline(F.array(F.struct(*fields))))
+    # The parser stops after the first value. In an array with a marker behind it, the text is one
+    # value only if the marker is the second and last element.
+    enclosed = F.concat(F.lit("["), F.col(text_col), F.lit(f',"{END_OF_TEXT}"]'))
+
+    def fields(whole: Column) -> Column:
+        is_one = (F.try_variant_get(whole, "$[1]", "string").eqNullSafe(F.lit(END_OF_TEXT))
+                  & F.try_variant_get(whole, "$[2]", "variant").isNull())
+        value = F.when(is_one, F.try_variant_get(whole, "$[0]", "variant"))
+        return F.struct(value.alias(out_col), *[c.alias(name) for name, c in (extra or {}).items()])
+
+    return df.select(*keep, F.inline(F.transform(F.array(F.try_parse_json(enclosed)), fields)))

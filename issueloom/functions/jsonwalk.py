@@ -1,208 +1,69 @@
-"""Walks over nested JSON documents, expressed with Spark's higher-order functions.
+"""Searches through nested JSON documents, at any depth.
 
-A walk is unrolled to ``depth`` levels inside one expression, so it runs in the JVM with no
-shuffle and no Python. Objects nested deeper than that are rare; a row that has one is marked and
-handed, alone, to an exact Python walker (the other rows pass NULL to it, which costs nothing but
-an empty Arrow slot). The result is exact at any depth.
-
-Inside a lambda a value computed once is bound by wrapping it in a one-element array and
-transforming that array (``transform(array(x), b -> ...)``), so parsed maps are not rebuilt for
-every member.
+Each document is parsed once, in Arrow batches. The parser hands over every object as it closes, so
+an object's findings are put together from those of the objects in it.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from itertools import chain
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# Levels walked inside one expression; issue documents are about four levels deep, and rows
-# nested deeper than this are completed exactly by the Python walker.
-DEFAULT_DEPTH = 6
-
-def _too_deep() -> Column:
-    """Marker element for "an object below the unrolled depth"; NULL is never a member name."""
-    return F.lit(None).cast("string")
-
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once and use it in ``body`` (result: ``body(value)``)."""
-    return F.element_at(F.transform(F.array(value), body), 1)
 
+def _found_in(documents: Column, gather) -> Column:
+    """ARRAY<STRING> per document: what ``gather`` made of its root, an object's (name, value) pairs.
 
-def _kind(v: Column) -> Column:
-    return F.regexp_extract(F.schema_of_variant(v), r"^([A-Z]+)", 1)
+    A closed object is a tuple of findings; no other JSON value is parsed to one. A root that is not
+    an object, and text that is not JSON, has no findings."""
 
+    def search(text: str | None) -> list[str] | None:
+        if text is None:
+            return None
+        try:
+            root = json.loads(text, object_pairs_hook=lambda pairs: tuple(gather(dict(pairs).items())))
+        except ValueError:
+            return []
+        return list(root) if isinstance(root, tuple) else []
 
-# ---------------------------------------------------------------------------------------------
-# Member search in document order.
+    def search_batch(texts: pa.Array) -> pa.Array:
+        return pa.array([search(x) for x in texts.to_pylist()], pa.list_(pa.string()))
 
+    return F.arrow_udf(search_batch, "array<string>")(documents)
 
-def _members_in_order(text: Column, matches: Callable[[Column, Column], Column], level: int, depth: int) -> Column:
-    """Names of matching members of the object ``text`` (JSON), depth-first in document order.
 
-    A repeated member keeps the place of its first occurrence and the value of its last one.
-    """
-    raw = F.from_json(text, "map<string,string>")
-    typed = F.from_json(text, "map<string,variant>")
-
-    def body(pair: Column) -> Column:
-        names = F.map_keys(pair.getField("raw"))
-        raws = F.map_values(pair.getField("raw"))
-        values = F.map_values(pair.getField("typed"))
-
-        def member(name: Column, i: Column) -> Column:
-            last = F.size(names) - F.array_position(F.reverse(names), name)  # 0-based
-            value = F.get(values, last.cast("int"))
-            value_text = F.get(raws, last.cast("int"))
-            if level < depth:
-                inner = _members_in_order(value_text, matches, level + 1, depth)
-            else:
-                inner = F.array(_too_deep())
-            return (
-                F.when(F.array_position(names, name) != i + 1, F.array().cast("array<string>"))
-                .when(_kind(value) == F.lit("OBJECT"), inner)
-                .when(F.coalesce(matches(value, value_text), F.lit(False)), F.array(name))
-                .otherwise(F.array().cast("array<string>"))
-            )
+def with_matching_member_names(df: DataFrame, doc_col: str, out_col: str, targets: list[str] | None = None,
+                               target: str | None = None) -> DataFrame:
+    """Add ``out_col``: ARRAY<STRING> of member names whose value matches, in document order.
 
-        return F.flatten(F.transform(names, member))
+    Objects are entered, arrays are leaves, and a member holding an object never matches. A repeated
+    member keeps its first place and its last value. Give ``targets`` (a list: equality with a string
+    element) or ``target`` (a string: the value occurs inside it)."""
+    if (targets is None) == (target is None):
+        raise ValueError("give exactly one of targets or target")
+    wanted = target if targets is None else frozenset(targets)
 
-    return F.coalesce(
-        _let(F.struct(raw.alias("raw"), typed.alias("typed")), body), F.array().cast("array<string>")
-    )
+    def names(members):
+        return chain.from_iterable(
+            value if isinstance(value, tuple) else [name] * (isinstance(value, str) and value in wanted) for name, value in members)
 
+    return df.withColumn(out_col, _found_in(F.col(doc_col), names))
 
-def equals_any_string(targets: list[str]) -> Callable[[Column, Column], Column]:
-    """Match string values equal to one of ``targets`` (case-sensitive)."""
-    def match(value: Column, text: Column) -> Column:
-        if not targets:
-            return F.lit(False)
-        return (_kind(value) == F.lit("STRING")) & text.isin(*targets)
-    return match
 
+def with_member_paths(df: DataFrame, value_col: str, out_col: str) -> DataFrame:
+    """Add ``out_col``: the distinct member paths (ARRAY<STRING>) of the JSON value in ``value_col``
+    (VARIANT). Names are joined by '.', and '[]' marks a step into an array."""
 
-def occurs_in(target: str) -> Callable[[Column, Column], Column]:
-    """Match string values that occur inside ``target`` as a substring (case-sensitive)."""
-    def match(value: Column, text: Column) -> Column:
-        return (_kind(value) == F.lit("STRING")) & (F.instr(F.lit(target), text) > 0)
-    return match
+    def below(value: object) -> list[str]:
+        """Paths that follow the name of a member with this value."""
+        if isinstance(value, tuple):
+            return [f".{path}" for path in value]
+        return [f"[]{path}" for item in value for path in below(item)] if isinstance(value, list) else []
 
+    def paths(members):
+        return dict.fromkeys(chain.from_iterable([name, *(name + rest for rest in below(value))] for name, value in members))
 
-def with_matching_member_names(df: DataFrame, doc_col: str, out_col: str, targets: list[str] | None = None,
-                               target: str | None = None, depth: int = DEFAULT_DEPTH) -> DataFrame:
-    """Add ``out_col``: ARRAY<STRING> of member names whose value matches, walking ``doc_col``
-    (JSON text) depth-first in document order. Objects are entered, arrays are leaves, and a
-    member holding an object never matches. Give ``targets`` (a list: equality with a string
-    element) or ``target`` (a string: the value occurs inside it)."""
-    if (targets is None) == (target is None):
-        raise ValueError("give exactly one of targets or target")
-    match = equals_any_string(list(targets)) if targets is not None else occurs_in(target)
-    doc = F.col(doc_col)
-    df = df.withColumn(out_col, _members_in_order(doc, match, 1, depth))
-    too_deep = F.exists(F.col(out_col), lambda x: x.isNull())
-    wanted = None if targets is None else frozenset(targets)
-
-    # The Python walker is a closure so that it travels to the workers by value.
-    def names_in(doc: str) -> list[str]:
-        out: list[str] = []
-
-        def matches(v: object) -> bool:
-            if not isinstance(v, str):
-                return False
-            return v in wanted if wanted is not None else v in target
-
-        def walk(obj: dict) -> None:
-            for name, value in obj.items():
-                if isinstance(value, dict):
-                    walk(value)
-                elif matches(value):
-                    out.append(name)
-
-        parsed = json.loads(doc)
-        if isinstance(parsed, dict):
-            walk(parsed)
-        return out
-
-    @F.pandas_udf(T.ArrayType(T.StringType()))
-    def deep_walk(docs: pd.Series) -> pd.Series:
-        return docs.map(lambda d: None if d is None else names_in(d))
-
-    # The shallow walk is its own column first, so Spark evaluates the UDF in a separate
-    # Arrow step that receives only the rows flagged as too deep.
-    return df.withColumn(out_col, F.coalesce(deep_walk(F.when(too_deep, doc)), F.col(out_col)))
-
-
-# ---------------------------------------------------------------------------------------------
-# Member paths.
-
-
-def _paths_of(value: Column, prefix: Column, level: int, depth: int) -> Column:
-    """Paths of all members below ``value`` (VARIANT): names joined by '.', '[]' for an array
-    step. Objects and arrays are both entered; ``prefix`` is the path so far (NULL at the root).
-
-    Members and array items are first turned into one list of children, so each level holds a
-    single copy of the next level's expression and the expression grows linearly with depth.
-    """
-    empty = F.array().cast("array<string>")
-    entries = F.try_variant_get(value, "$", "map<string,variant>")
-    items = F.try_variant_get(value, "$", "array<variant>")
-    if level > depth:
-        return F.when(entries.isNotNull() | items.isNotNull(), F.array(_too_deep())).otherwise(empty)
-
-    child = "struct<path:string,emit:boolean,v:variant>"
-    from_members = F.transform(
-        F.map_entries(entries),
-        lambda e: F.struct(F.concat_ws(".", prefix, e.getField("key")).alias("path"), F.lit(True).alias("emit"),
-                           e.getField("value").alias("v")),
-    )
-    from_items = F.transform(
-        items,
-        lambda x: F.struct(F.concat(F.coalesce(prefix, F.lit("")), F.lit("[]")).alias("path"),
-                           F.lit(False).alias("emit"), x.alias("v")),
-    )
-    children = F.coalesce(from_members, from_items, F.array().cast(f"array<{child}>"))
-
-    def expand(c: Column) -> Column:
-        own = F.when(c.getField("emit"), F.array(c.getField("path"))).otherwise(empty)
-        return F.concat(own, _paths_of(c.getField("v"), c.getField("path"), level + 1, depth))
-
-    return F.flatten(F.transform(children, expand))
-
-
-def with_member_paths(df: DataFrame, value_col: str, out_col: str, depth: int = DEFAULT_DEPTH) -> DataFrame:
-    """Add ``out_col``: the distinct member paths (ARRAY<STRING>) of the JSON value in
-    ``value_col`` (VARIANT), at any depth."""
-    value = F.col(value_col)
-    df = df.withColumn(out_col, _paths_of(value, F.lit(None).cast("string"), 1, depth))
-    too_deep = F.exists(F.col(out_col), lambda x: x.isNull())
-
-    # The Python walker is a closure so that it travels to the workers by value.
-    def paths_in(doc: str) -> list[str]:
-        out: list[str] = []
-
-        def walk(value: object, prefix: str | None) -> None:
-            if isinstance(value, dict):
-                for name, child in value.items():
-                    path = name if prefix is None else f"{prefix}.{name}"
-                    out.append(path)
-                    walk(child, path)
-            elif isinstance(value, list):
-                step = "[]" if prefix is None else f"{prefix}[]"
-                for child in value:
-                    walk(child, step)
-
-        walk(json.loads(doc), None)
-        return out
-
-    @F.pandas_udf(T.ArrayType(T.StringType()))
-    def deep_paths(docs: pd.Series) -> pd.Series:
-        return docs.map(lambda d: None if d is None else paths_in(d))
-
-    return df.withColumn(
-        out_col, F.array_distinct(F.coalesce(deep_paths(F.when(too_deep, F.to_json(value))), F.col(out_col)))
-    )
+    return df.withColumn(out_col, _found_in(F.to_json(F.col(value_col)), paths))

@@ -154,11 +154,10 @@ def predict_improvement_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Improvement category predicted from summary words and project, for held-out keys (keys
     ending in '0'); trained on all other current issues with a known category.
 
-    A multinomial naive Bayes model over hashed word counts: training is one distributed
-    aggregation of word counts per category, so it scales with the data in a single pass.
+    A multinomial logistic regression over hashed word counts.
     """
     from pyspark.ml import Pipeline
-    from pyspark.ml.classification import NaiveBayes
+    from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 
     state = current_state(load_log(spark, tables_dir)).where(F.col("improvement_type").isin(*LABELS))
@@ -168,7 +167,7 @@ def predict_improvement_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     train, test = data.where(~held_out), data.where(held_out)
     labels = StringIndexer(inputCol="improvement_type", outputCol="label")
     tf = HashingTF(inputCol="words", outputCol="features", numFeatures=1 << 18)
-    model = Pipeline(stages=[labels, tf, NaiveBayes(smoothing=1.0)]).fit(train)
+    model = Pipeline(stages=[labels, tf, LogisticRegression(maxIter=50, regParam=0.01)]).fit(train)
     names = IndexToString(inputCol="prediction", outputCol="predicted", labels=model.stages[0].labels)
     return names.transform(model.transform(test.drop("improvement_type"))).select("key", "predicted")
 
@@ -184,12 +183,12 @@ def summary_topic_clusters(spark: SparkSession, tables_dir: str, topics: int = 1
         "key", "project", F.coalesce(summary_tokens(F.col("summary")), F.array()).alias("tokens")
     )
     stop = StopWordsRemover(inputCol="tokens", outputCol="words")
-    tf = HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 14)
+    tf = HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 16)
     # Term counts are computed once and reused by every pass of the fit.
     counted = materialize(Pipeline(stages=[stop, tf]).fit(state).transform(state))
-    idf = IDF(inputCol="tf", outputCol="tfidf", minDocFreq=2)
+    idf = IDF(inputCol="tf", outputCol="tfidf")
     norm = Normalizer(inputCol="tfidf", outputCol="features")
-    km = KMeans(k=topics, seed=seed, maxIter=8, featuresCol="features", predictionCol="topic")
+    km = KMeans(k=topics, seed=seed, maxIter=30, featuresCol="features", predictionCol="topic")
     assigned = Pipeline(stages=[idf, norm, km]).fit(counted).transform(counted)
     sizes = assigned.groupBy("topic").agg(F.count("*").alias("issues"), F.countDistinct("project").alias("projects"))
     words = assigned.select("topic", F.explode("words").alias("word")).groupBy("topic", "word").count()

@@ -228,7 +228,7 @@ def issue_number_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     log = load_log(spark, tables_dir, ["project", "key"])
     prefix = F.concat(F.col("project"), F.lit("-"))
     rest = F.substring(F.col("key"), F.length(prefix) + 1, 1 << 30)
-    numbered = log.where(F.col("key").startswith(prefix) & rest.rlike("^[0-9]+$")).select(
+    numbered = log.where(F.col("key").startswith(prefix) & rest.rlike(r"^[0-9]+\z")).select(
         "project", rest.try_cast("decimal(38,0)").alias("number")
     )
     agg = numbered.groupBy("project").agg(

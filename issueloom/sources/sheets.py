@@ -42,7 +42,7 @@ def _sheet_parser():
 
     # A quoted field (with any text up to the delimiter after its closing quote), a quoted field
     # that never closes (it runs to the end of the data), or a bare field; then its delimiter.
-    field_rx = re.compile(r'(?:"([^"]*(?:""[^"]*)*)"([^,\r\n]*)|"([^"]*(?:""[^"]*)*)\Z|([^,\r\n]*))(,|\r\n|\n|\r|\Z)')
+    field_rx = re.compile(r'(?:"([^"]*(?:""[^"]*)*)"(?!")([^,\r\n]*)|"([^"]*(?:""[^"]*)*)\Z|([^,\r\n]*))(,|\r\n|\n|\r|\Z)')
 
     def parse(content: bytes) -> tuple[list[list[str]], set[str], bool]:
         """(records, record terminators seen outside quotes, starts with a byte-order mark)."""
