@@ -31,7 +31,7 @@ from .textbatch import Words, mixed, text_slices
 DIFFER_PER_SPARE = 8
 SPARE_SEGMENTS = 3
 #: Rounds in which groups grow by one comparison for each set, before all remaining pairs are compared.
-JOINING_ROUNDS = 4
+JOINING_ROUNDS = 2
 #: Sets compared with one document in one task.
 SETS_PER_TASK = 256
 #: Candidate documents whose numbers are broadcast; more are joined by a shuffle.
