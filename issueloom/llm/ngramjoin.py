@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ..operators.sizing import broadcast_if_small
 from ..sources.tables import read_table
 from .components import connected_components
-from .saved import saved
+from .saved import written
 from .textbatch import Words, mixed, text_slices
 
 #: Linked sets share a segment for every so many that they may differ in, and ``SPARE_SEGMENTS`` more.
@@ -186,7 +186,7 @@ class PrefixTreeWalk:
 def linked_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The rows of ``pairs`` (a, b) whose sets are linked. ``sets`` has number and grams, which are
     big-endian so that Spark sorts them as the prefix tree does."""
-    tasks = saved(pairs.groupBy("a").agg(F.ceil(F.count("*") / SETS_PER_TASK).cast("int").alias("tasks")))
+    tasks = written(pairs.groupBy("a").agg(F.ceil(F.count("*") / SETS_PER_TASK).cast("int").alias("tasks")))
     others = pairs.join(tasks, "a").select("a", F.pmod(F.xxhash64("b"), "tasks").cast("int").alias("task"), F.lit(1).alias("kind"),
                                            F.col("b").alias("number"))
     walkers = tasks.select("a", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("task"), F.lit(0).alias("kind"),
@@ -227,13 +227,13 @@ def join_similar(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFra
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], ["doc_id", "number", "size", "needed"])
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    numbered = saved(documents.mapInArrow(number, f"doc_id {id_type}, number long, size long, needed long"))
-    chosen = saved(numbered.where("size > 0").groupBy("number").agg(F.min("doc_id").alias("doc_id"), F.min("needed").alias("needed")))
+    numbered = written(documents.mapInArrow(number, f"doc_id {id_type}, number long, size long, needed long"))
+    chosen = written(numbered.where("size > 0").groupBy("number").agg(F.min("doc_id").alias("doc_id"), F.min("needed").alias("needed")))
 
-    shared = saved(shared_segments(name_segments(documents, n, percent)))
+    shared = written(shared_segments(name_segments(documents, n, percent)))
     enough = (shared.groupBy("number").agg(F.count("*").alias("shared")).join(chosen, "number")
               .where("shared >= needed").select("number", "needed"))
-    shared = saved(shared.join(enough, "number"))
+    shared = written(shared.join(enough, "number"))
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -242,14 +242,14 @@ def join_similar(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFra
 
     def linked(pairs: DataFrame) -> DataFrame:
         compared = pairs.select(F.explode(F.array("a", "b")).alias("number")).distinct()
-        compared = saved(chosen.join(compared, "number").select("doc_id", "number"))
+        compared = written(chosen.join(compared, "number").select("doc_id", "number"))
         texts = documents.join(broadcast_if_small(compared, BROADCAST_CANDIDATES), "doc_id")
-        return saved(linked_pairs(pairs, texts.select("number", "text").mapInArrow(grams, "number long, grams binary"), percent))
+        return written(linked_pairs(pairs, texts.select("number", "text").mapInArrow(grams, "number long, grams binary"), percent))
 
     # first each set with the hub that it shares most segments with
     nearest = (shared.where("hub != number").groupBy("number", "hub").agg(F.count("*").alias("times"), F.min("needed").alias("needed"))
                .where("times >= needed").groupBy("number").agg(F.max(F.struct("times", "hub"))["hub"].alias("a")))
-    links = linked(saved(nearest.withColumnRenamed("number", "b")))
+    links = linked(written(nearest.withColumnRenamed("number", "b")))
     # then with a member of the largest group that it meets, while that joins groups
     for _ in range(JOINING_ROUNDS):
         found = linked(_towards_largest(_undecided(shared, links)))
@@ -262,7 +262,7 @@ def join_similar(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFra
 
     numbered = numbered.join(groups.withColumnRenamed("node", "number"), "number", "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.when(F.col("size") > 0, F.coalesce("component", "number")).alias("_group"))
-    smallest = saved(numbered.where("_group IS NOT NULL").groupBy("_group").agg(F.min("doc_id").alias("_least")))
+    smallest = written(numbered.where("_group IS NOT NULL").groupBy("_group").agg(F.min("doc_id").alias("_least")))
     return (numbered.join(smallest, "_group", "left")
             .select("doc_id", "n_shingles", F.coalesce("_least", "doc_id").alias("component_id")))
 
@@ -271,17 +271,17 @@ def _undecided(shared: DataFrame, links: DataFrame) -> DataFrame:
     """The rows of ``shared`` in segments whose sets are in several groups so far, with the ``group``
     of each and the ``largest`` group of the segment."""
     groups = connected_components(links).withColumnRenamed("node", "number")
-    rows = saved(shared.join(groups, "number", "left").select("segment", "number", "needed", F.coalesce("component", "number").alias("group")))
+    rows = written(shared.join(groups, "number", "left").select("segment", "number", "needed", F.coalesce("component", "number").alias("group")))
     largest = (rows.groupBy("segment", "group").agg(F.count("*").alias("sets")).groupBy("segment")
                .agg(F.max(F.struct("sets", "group"))["group"].alias("largest"), F.count("*").alias("groups")).where("groups > 1"))
-    return saved(rows.join(largest.drop("groups"), "segment"))
+    return written(rows.join(largest.drop("groups"), "segment"))
 
 
 def _towards_largest(undecided: DataFrame) -> DataFrame:
     """One pair (a, b) for each set outside the largest group of its segments: the member of such a
     group that it shares most segments with, of one member for each segment."""
     members = undecided.where("group = largest").groupBy("segment").agg(F.min("number").alias("a"))
-    return saved(undecided.where("group != largest").join(members, "segment")
+    return written(undecided.where("group != largest").join(members, "segment")
                  .groupBy("number", "a").agg(F.count("*").alias("times"), F.min("needed").alias("needed")).where("times >= needed")
                  .groupBy(F.col("number").alias("b")).agg(F.max(F.struct("times", "a"))["a"].alias("a")))
 
@@ -295,7 +295,7 @@ def _still_apart(undecided: DataFrame) -> DataFrame:
     # two sets outside the largest group are paired once, from the smaller number
     pairs = (outside.join(undecided.select("segment", "number", "group", "largest"), "segment")
              .where("x_group != group AND (group = largest OR x < number)"))
-    return saved(pairs.groupBy(F.least("x", "number").alias("a"), F.greatest("x", "number").alias("b"))
+    return written(pairs.groupBy(F.least("x", "number").alias("a"), F.greatest("x", "number").alias("b"))
                  .agg(F.count("*").alias("times"), F.min("needed").alias("needed")).where("times >= needed").select("a", "b"))
 
 

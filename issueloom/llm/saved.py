@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,3 +22,13 @@ def saved(df: DataFrame) -> DataFrame:
     work nor depend on the executor that did it."""
     shared_folder(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def written(df: DataFrame) -> DataFrame:
+    """Like ``saved``, for loops: ``df`` as a Parquet table in the shared folder.
+
+    A checkpoint keeps the size that Spark estimated for it, and estimates multiply with every join of
+    a loop until planning runs out of memory. A table has its real size. It stays in the folder."""
+    path = f"{shared_folder(df.sparkSession)}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
