@@ -32,8 +32,9 @@ DIFFER_PER_SPARE = 8
 SPARE_SEGMENTS = 3
 #: Rounds in which groups grow by one comparison for each set, before all remaining pairs are compared.
 JOINING_ROUNDS = 2
-#: Sets compared with one document in one task.
-SETS_PER_TASK = 256
+#: Sets and n-grams in a block, on average. A task compares two blocks, which it holds in memory.
+SETS_PER_BLOCK = 256
+GRAMS_PER_BLOCK = 1 << 20
 #: Candidate documents whose numbers are broadcast; more are joined by a shuffle.
 BROADCAST_CANDIDATES = 500_000
 
@@ -183,32 +184,61 @@ class PrefixTreeWalk:
         return self.dead is None and 100 * overlap >= p * (size + len(other) - overlap)
 
 
-def linked_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The rows of ``pairs`` (a, b) whose sets are linked. ``sets`` has number and grams, which are
-    big-endian so that Spark sorts them as the prefix tree does."""
-    tasks = written(pairs.groupBy("a").agg(F.ceil(F.count("*") / SETS_PER_TASK).cast("int").alias("tasks")))
-    others = pairs.join(tasks, "a").select("a", F.pmod(F.xxhash64("b"), "tasks").cast("int").alias("task"), F.lit(1).alias("kind"),
-                                           F.col("b").alias("number"))
-    walkers = tasks.select("a", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("task"), F.lit(0).alias("kind"),
-                           F.col("a").alias("number"))
+def linked_pairs(pairs: DataFrame, sizes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``pairs`` (a, b) whose sets are linked. ``sizes`` has number and size, ``sets`` has
+    number and grams, which are big-endian so that Spark sorts them as the prefix tree does.
+
+    Candidates of one set are mostly candidates of each other. So sets are put in blocks by their
+    smallest candidate, a task compares two blocks, and a set is sent once for each such task instead
+    of once for each pair."""
+    both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    homes = written(both.groupBy(F.col("a").alias("number")).agg(F.least(F.min("a"), F.min("b")).alias("home")).join(sizes, "number"))
+    needed = F.greatest(F.count("*") / SETS_PER_BLOCK, F.sum("size") / GRAMS_PER_BLOCK)
+    split = homes.groupBy("home").agg(F.ceil(needed).alias("blocks"))
+    blocks = written(homes.join(split, "home").select(
+        "number", F.xxhash64("home", F.pmod(F.xxhash64("number"), "blocks")).alias("block")))
+    placed = (pairs.join(blocks.select(F.col("number").alias("a"), F.col("block").alias("a_block")), "a")
+              .join(blocks.select(F.col("number").alias("b"), F.col("block").alias("b_block")), "b"))
+    placed = written(placed.select(F.least("a_block", "b_block").alias("x"), F.greatest("a_block", "b_block").alias("y"), "a", "b"))
+    members = placed.select("x", "y", F.explode(F.array("a", "b")).alias("number")).distinct().join(sets, "number")
+    rows = members.select("x", "y", F.col("number").alias("a"), F.lit(None).cast("long").alias("b"), "grams").unionByName(
+        placed.withColumn("grams", F.lit(None).cast("binary")))
     parts = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree = None
+        task, sets, first, others = None, {}, None, []
+
+        def linked() -> list[tuple[int, int]]:
+            """The pairs of ``first``, compared in the order of the prefix tree."""
+            if not others:
+                return []
+            tree = PrefixTreeWalk(sets[first][1], percent)
+            return [(first, b) for _, b in sorted((sets[b][0], b) for b in others) if tree.is_linked(sets[b][1])]
+
         for batch in batches:
-            linked = []
-            for a, kind, number, grams in zip(*(batch[x].to_pylist() for x in ("a", "kind", "number", "grams")), strict=True):
-                grams = np.frombuffer(grams, ">u8").astype(np.uint64)
-                if kind == 0:
-                    tree = PrefixTreeWalk(grams, percent)
-                elif tree.is_linked(grams):
-                    linked.append((a, number))
-            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in linked], pa.int64()) for i in (0, 1)], ["a", "b"])
-
-    return (walkers.unionByName(others).join(sets, "number").repartition(parts, "a", "task").sortWithinPartitions("a", "task", "kind", "grams")
+            found = []
+            for x, y, a, b, grams in zip(*(batch[c].to_pylist() for c in ("x", "y", "a", "b", "grams")), strict=True):
+                if (x, y) != task or a != first:
+                    found += linked()
+                    first, others = a, []
+                if (x, y) != task:
+                    task, sets = (x, y), {}
+                if b is None:
+                    sets[a] = (len(sets), np.frombuffer(grams, ">u8").astype(np.uint64))
+                else:
+                    others.append(b)
+            yield pair_batch(found)
+        yield pair_batch(linked())
+
+    # a task's sets come first, in the order of the prefix tree, then its pairs
+    return (rows.repartition(parts, "x", "y").sortWithinPartitions("x", "y", F.col("b").isNotNull(), "grams", "a")
             .mapInArrow(walk, "a long, b long"))
 
 
+def pair_batch(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([x[i] for x in pairs], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+
 def join_similar(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """Group the rows of ``documents`` (doc_id, text) by links of at least ``percent`` percent.
 
@@ -228,7 +258,8 @@ def join_similar(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFra
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
     numbered = written(documents.mapInArrow(number, f"doc_id {id_type}, number long, size long, needed long"))
-    chosen = written(numbered.where("size > 0").groupBy("number").agg(F.min("doc_id").alias("doc_id"), F.min("needed").alias("needed")))
+    chosen = written(numbered.where("size > 0").groupBy("number").agg(
+        F.min("doc_id").alias("doc_id"), F.first("needed").alias("needed"), F.first("size").alias("size")))
 
     shared = written(shared_segments(name_segments(documents, n, percent)))
     enough = (shared.groupBy("number").agg(F.count("*").alias("shared")).join(chosen, "number")
@@ -242,9 +273,10 @@ def join_similar(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFra
 
     def linked(pairs: DataFrame) -> DataFrame:
         compared = pairs.select(F.explode(F.array("a", "b")).alias("number")).distinct()
-        compared = written(chosen.join(compared, "number").select("doc_id", "number"))
+        compared = written(chosen.join(compared, "number").select("doc_id", "number", "size"))
         texts = documents.join(broadcast_if_small(compared, BROADCAST_CANDIDATES), "doc_id")
-        return written(linked_pairs(pairs, texts.select("number", "text").mapInArrow(grams, "number long, grams binary"), percent))
+        sets = texts.select("number", "text").mapInArrow(grams, "number long, grams binary")
+        return written(linked_pairs(pairs, compared.select("number", "size"), sets, percent))
 
     # first each set with the hub that it shares most segments with
     nearest = (shared.where("hub != number").groupBy("number", "hub").agg(F.count("*").alias("times"), F.min("needed").alias("needed"))

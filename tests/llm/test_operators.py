@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 import zlib
 from collections import Counter
@@ -58,9 +59,10 @@ def test_suffix_array(alphabet):
             assert lengths[b] == len(os.path.commonprefix([data[a:], data[b:]]))
 
 
-def test_similar_documents(odd_documents, odd_texts):
+def check_similar(documents, texts):
+    """Compare the join with all pairs of four-word runs."""
     sets = {}
-    for n, text in odd_texts.items():
+    for n, text in texts.items():
         words = [x.translate({65 + i: 97 + i for i in range(26)}) for x in WORD.findall(text or "")]
         sets[n] = {tuple(words[i: i + 4]) for i in range(max(1, len(words) - 3))} if words else set()
     group = {n: n for n in sets}
@@ -69,8 +71,26 @@ def test_similar_documents(odd_documents, odd_texts):
             if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
                 group = {n: group[a] if g == group[b] else g for n, g in group.items()}
     smallest = {g: min(n for n in group if group[n] == g) for g in group.values()}
-    found = by_id(ngramjoin.join_similar(odd_documents, 4, 85))
+    found = by_id(ngramjoin.join_similar(documents, 4, 85))
     assert {n: (x.n_shingles, x.component_id) for n, x in found.items()} == {n: (len(sets[n]), smallest[group[n]]) for n in sets}
+    return len(set(smallest.values()))
+
+
+def test_similar_documents(odd_documents, odd_texts):
+    check_similar(odd_documents, odd_texts)
+
+
+def test_similar_documents_near_the_threshold(spark, monkeypatch):
+    """Variants of one text, about half of whose pairs are linked, compared in many small blocks."""
+    monkeypatch.setattr(ngramjoin, "SETS_PER_BLOCK", 3)
+    base, chance, texts = [f"w{i}" for i in range(200)], random.Random(6), {}
+    for n in range(90):
+        words = list(base)
+        for place in chance.sample(range(200), chance.choice([2, 4, 6])):
+            words[place] = f"new{n}"
+        texts[n] = " ".join(words)
+    documents = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
+    assert 1 < check_similar(documents, texts) < 90
 
 
 def test_quality_measures(odd_documents, odd_texts):
