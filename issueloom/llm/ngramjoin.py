@@ -35,6 +35,8 @@ JOINING_ROUNDS = 2
 #: Sets and n-grams in a block, on average. A task compares two blocks, which it holds in memory.
 SETS_PER_BLOCK = 256
 GRAMS_PER_BLOCK = 1 << 20
+#: Rows that a task hands back to Spark at a time.
+ROWS_PER_BATCH = 1 << 16
 #: Candidate documents whose numbers are broadcast; more are joined by a shuffle.
 BROADCAST_CANDIDATES = 500_000
 
@@ -107,12 +109,16 @@ def name_segments(documents: DataFrame, n: int, percent: int) -> DataFrame:
                     segments.append(segment_names(grams, percent)[0].view(np.int64))
                     numbers.append(np.full(len(segments[-1]), number))
             segment, number = np.concatenate(segments), np.concatenate(numbers)
+            del segments, numbers
             order = np.lexsort([number, segment])
             segment, number = segment[order], number[order]
+            del order
             first = np.diff(segment, prepend=segment[:1] - 1) != 0
             alone = first & np.append(first[1:], True)
             hub = number[np.flatnonzero(first)[np.cumsum(first) - 1]] if len(number) else number
-            yield pa.RecordBatch.from_arrays([pa.array(segment), pa.array(number), pa.array(hub, mask=alone)], SEGMENT_COLUMNS)
+            rows = pa.RecordBatch.from_arrays([pa.array(segment), pa.array(number), pa.array(hub, mask=alone)], SEGMENT_COLUMNS)
+            # Spark holds a whole batch in memory outside the heap
+            yield from (rows.slice(i, ROWS_PER_BATCH) for i in range(0, len(rows), ROWS_PER_BATCH))
 
     return documents.select("text").mapInArrow(name, "segment long, number long, hub long")
 
