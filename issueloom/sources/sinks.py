@@ -69,6 +69,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _hadoop_fs(spark, path)
+    return bool(fs.getFileStatus(hpath).isFile())
+
+
 def holds_data(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists and holds at least one data file (names starting with '_' or '.',
     such as commit markers, do not count)."""

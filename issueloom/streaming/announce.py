@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from ..sources.sinks import path_exists
+from ..sources.sinks import new_scratch_path, path_exists
+from ..sources.tables import table_path
 from .common import landing_stream, run
 
 FIRST_SEEN_SCHEMA = T.StructType([
@@ -112,3 +113,19 @@ def read_file_versions(spark: SparkSession, out_dir: str) -> DataFrame:
     if not path_exists(spark, out_dir):
         return spark.createDataFrame([], VERSION_SCHEMA)
     return spark.read.schema(VERSION_SCHEMA).parquet(out_dir)
+
+
+def stream_first_seen_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first sighting of every issue key in the landed export log."""
+    out = new_scratch_path(spark, "stream-first-seen")
+    start_first_seen_stream(spark, table_path(tables_dir, "exported_issues"), f"{out}/keys", f"{out}/checkpoint",
+                            until_done=True, files_per_batch=None)
+    return read_first_seen(spark, f"{out}/keys")
+
+
+def stream_file_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every remote file in the landed listings, without its bytes."""
+    out = new_scratch_path(spark, "stream-files")
+    start_file_arrivals_stream(spark, table_path(tables_dir, "remote_files"), f"{out}/versions", f"{out}/checkpoint",
+                               until_done=True, files_per_batch=None)
+    return read_file_versions(spark, f"{out}/versions").drop("content")

@@ -11,15 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ..sources.sinks import is_file
 
-def landing_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``landing_dir`` in arrival order. The schema is taken from the
-    files already landed, so the folder must not be empty when the job starts."""
-    schema = spark.read.parquet(landing_dir).schema
+
+def landing_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the Parquet files of the folder ``landing`` in arrival order, or the one file of that
+    name. The schema is taken from the files already landed, so there must be one when the job starts."""
+    schema = spark.read.parquet(landing).schema
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(landing_dir)
+    if is_file(spark, landing):  # a stream reads folders only
+        landing, name = landing.rsplit("/", 1)
+        reader = reader.option("pathGlobFilter", name)
+    return reader.parquet(landing)
 
 
 def run(query: StreamingQuery, until_done: bool) -> StreamingQuery:

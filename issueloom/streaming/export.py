@@ -1,33 +1,34 @@
 """The issue export and the uncapped flattening, run continuously as responses land.
 
-The export keeps the newest ``n`` candidates of every (fetch_run, project). A response that lands
-late belongs to a batch whose result may already be written, so each micro-batch re-derives the
-export of every fetch run it touches from all responses landed so far and replaces those runs'
-rows. The result therefore always equals the batch export over what has landed, whatever the
-arrival order.
+The export keeps the newest ``n`` candidates of every (fetch_run, project), accepted and rejected
+ones in one table. The ``n`` newest of a growing set only ever change by newer ones, so a batch
+merges its candidates with those kept so far and needs no earlier response again. Issues and
+rejections are read from that table, so they always equal the batch export over what has landed,
+whatever the arrival order, also when a late response leaves a run without any issue.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import issues as iss
 from ..operators import responses as resp
-from ..plans.export import (
-    DEFAULT_LIMIT, DEFAULT_OPTION_FIELD, EXPORT_COLUMNS, export_from_parsed, ranked_candidates,
-)
-from ..sources.sinks import path_exists, read_epochs, write_epoch
-from ..sources.tables import use_json_rules
+from ..operators.ranking import top_n
+from ..plans.export import DEFAULT_LIMIT, DEFAULT_OPTION_FIELD, EXPORT_COLUMNS, ranked_candidates
+from ..sources.sinks import new_scratch_path, read_epochs, write_epoch
+from ..sources.tables import table_path, use_json_rules
 from .common import landing_stream, run
 
-EXPORT_SCHEMA = T.StructType([
-    T.StructField("fetch_run", T.LongType()), T.StructField("project", T.StringType()),
-    T.StructField("rank", T.IntegerType()),
-    *[T.StructField(c, T.StringType()) for c in ("key", "status", "assignee", "created", "summary",
-                                                  "improvement_type")],
+# A ranked candidate with what orders it, and the batch that wrote it.
+CANDIDATE_SCHEMA = T.StructType([
+    T.StructField("batch", T.LongType()), T.StructField("fetch_run", T.LongType()),
+    T.StructField("response_id", T.LongType()), T.StructField("pos", T.IntegerType()),
+    T.StructField("created_at", T.TimestampType()), T.StructField("key_text", T.StringType()),
+    T.StructField("rank", T.IntegerType()), T.StructField("reason", T.StringType()),
+    *[T.StructField(c, T.StringType()) for c in iss.ISSUE_COLUMNS],
 ])
 FLAT_SCHEMA = T.StructType([
     T.StructField("response_id", T.LongType()), T.StructField("pos", T.IntegerType()),
@@ -37,7 +38,7 @@ FLAT_SCHEMA = T.StructType([
 
 def _paths(out_dir: str) -> dict[str, str]:
     base = out_dir.rstrip("/")
-    return {"landed": f"{base}/landed", "issues": f"{base}/issues", "rejected_responses": f"{base}/rejected_responses",
+    return {"candidates": f"{base}/candidates", "rejected_responses": f"{base}/rejected_responses",
             "rejected_issues": f"{base}/rejected_issues", "flat": f"{base}/flat"}
 
 
@@ -46,37 +47,31 @@ def start_export_stream(spark: SparkSession, landing_dir: str, out_dir: str, che
                         until_done: bool = False, files_per_batch: int | None = 1):
     """Run the issue export as responses land in ``landing_dir``.
 
-    Outputs under ``out_dir``: ``issues`` (partitioned by fetch_run; a run's partition is
-    replaced whenever one of its responses lands), ``rejected_responses`` and
-    ``rejected_issues`` (quarantines with reasons) and ``landed`` (the responses seen so far).
+    Outputs under ``out_dir``: ``candidates`` (each batch adds the newest ``n`` of every
+    (fetch_run, project) it touched) and ``rejected_responses``. A batch that runs again after a
+    restart starts from the batches before it and replaces its own rows.
     """
     use_json_rules(spark)
     paths = _paths(out_dir)
     stream = landing_stream(spark, landing_dir, files_per_batch)
-    landed_schema = T.StructType(list(stream.schema.fields) + [T.StructField("epoch", T.LongType())])
 
     def batch(df: DataFrame, epoch_id: int) -> None:
-        # Landed rows are kept by fetch run and batch id: a re-run batch replaces its own folders.
-        df.withColumn("epoch", F.lit(epoch_id)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic").partitionBy("fetch_run", "epoch").parquet(paths["landed"])
-        # The fetch runs this batch touches: a short list of ids (never rows), used to read only
-        # those runs' folders of the landed table.
-        runs = [r[0] for r in df.select("fetch_run").distinct().collect()]
-        if not runs:
-            return
-        landed = spark.read.schema(landed_schema).parquet(paths["landed"])
-        landed = landed.where(F.col("fetch_run").isin(runs) & (F.col("epoch") <= epoch_id)).drop("epoch")
-        parsed = resp.parse_responses(landed).persist(StorageLevel.MEMORY_AND_DISK)
+        parsed = resp.parse_responses(df).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            export_from_parsed(parsed, option_field, n).write.mode("overwrite").option(
-                "partitionOverwriteMode", "dynamic").partitionBy("fetch_run").parquet(paths["issues"])
-            rejected = ranked_candidates(parsed, option_field, n).where(F.col("reason").isNotNull()).select(
-                "fetch_run", "response_id", "pos", "project", "reason")
-            rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-                "fetch_run").parquet(paths["rejected_issues"])
-            this_batch = parsed.join(df.select("response_id"), "response_id", "left_semi")
-            write_epoch(this_batch.where(~F.col("usable")).select("response_id", "fetch_run", "project", "reason"),
+            write_epoch(parsed.where(~F.col("usable")).select("response_id", "fetch_run", "project", "reason"),
                         paths["rejected_responses"], epoch_id)
+            landed = ranked_candidates(parsed, option_field, n).select(
+                "fetch_run", "response_id", "pos", F.col("_created_at").alias("created_at"),
+                F.col("_key_text").alias("key_text"), "reason", *iss.flat_columns())
+            touched = landed.select(F.col("fetch_run").alias("_run"), F.col("project").alias("_project")).distinct()
+            kept = _newest_candidates(spark, out_dir, before=epoch_id).join(
+                touched, F.col("fetch_run").eqNullSafe(F.col("_run")) & F.col("project").eqNullSafe(F.col("_project")),
+                "left_semi").select(*landed.columns)
+            order = [F.col("created_at").desc_nulls_last(), F.col("key_text").desc_nulls_last(),
+                     F.col("response_id").asc(), F.col("pos").asc()]
+            merged = top_n(landed.unionByName(kept), ["fetch_run", "project"], order, n)
+            write_epoch(merged.withColumn("batch", F.lit(epoch_id).cast("bigint")).select(*CANDIDATE_SCHEMA.fieldNames()),
+                        paths["candidates"], epoch_id)
         finally:
             parsed.unpersist()
 
@@ -86,12 +81,30 @@ def start_export_stream(spark: SparkSession, landing_dir: str, out_dir: str, che
     return run(writer.start(), until_done)
 
 
+def _newest_candidates(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame:
+    """The candidates of every (fetch_run, project) as the last batch that touched it left them."""
+    rows = read_epochs(spark, _paths(out_dir)["candidates"], CANDIDATE_SCHEMA, before)
+    last = F.max("batch").over(Window.partitionBy("fetch_run", "project"))
+    return rows.withColumn("_last", last).where("batch = _last").drop("_last")
+
+
 def read_export_stream(spark: SparkSession, out_dir: str) -> DataFrame:
     """The issue table maintained by ``start_export_stream``."""
-    path = _paths(out_dir)["issues"]
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], EXPORT_SCHEMA)
-    return spark.read.schema(EXPORT_SCHEMA).parquet(path).select(*EXPORT_COLUMNS)
+    return _newest_candidates(spark, out_dir).where("reason IS NULL").select(*EXPORT_COLUMNS)
+
+
+def read_rejected_issues(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The ranked candidates that ``start_export_stream`` set aside, with the reason."""
+    return _newest_candidates(spark, out_dir).where("reason IS NOT NULL").select(
+        "fetch_run", "response_id", "pos", "project", "reason")
+
+
+def stream_export_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The issue table after the landed responses have passed through the export stream."""
+    out = new_scratch_path(spark, "stream-export")
+    start_export_stream(spark, table_path(tables_dir, "responses"), out, f"{out}/checkpoint", until_done=True,
+                        files_per_batch=None)
+    return read_export_stream(spark, out)
 
 
 def start_flatten_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
@@ -124,3 +137,11 @@ def start_flatten_stream(spark: SparkSession, landing_dir: str, out_dir: str, ch
 
 def read_flatten_stream(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_epochs(spark, _paths(out_dir)["flat"], FLAT_SCHEMA)
+
+
+def stream_flatten_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flat issues after the landed responses have passed through the flattening stream."""
+    out = new_scratch_path(spark, "stream-flatten")
+    start_flatten_stream(spark, table_path(tables_dir, "responses"), out, f"{out}/checkpoint", until_done=True,
+                         files_per_batch=None)
+    return read_flatten_stream(spark, out)

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..plans.snapshots import state_columns
-from ..sources.sinks import read_versioned, upsert_versioned
-from ..sources.tables import use_json_rules
+from ..sources.sinks import new_scratch_path, read_versioned, upsert_versioned
+from ..sources.tables import table_path, use_json_rules
 from .common import landing_stream, run
 
 STATE_SCHEMA = T.StructType([
@@ -79,3 +79,19 @@ def start_hourly_counts_stream(spark: SparkSession, landing_dir: str, counts_dir
 
 def read_hourly_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
     return read_versioned(spark, counts_dir, HOURLY_SCHEMA)
+
+
+def stream_latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest state of every issue after all landed snapshots have passed through the stream."""
+    out = new_scratch_path(spark, "stream-latest")
+    start_latest_snapshot_stream(spark, table_path(tables_dir, "issue_snapshots"), f"{out}/state", f"{out}/checkpoint",
+                                 until_done=True, files_per_batch=None)
+    return read_latest_snapshot_state(spark, f"{out}/state")
+
+
+def stream_snapshot_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Snapshots per hour after all landed snapshots have passed through the stream."""
+    out = new_scratch_path(spark, "stream-hourly")
+    start_hourly_counts_stream(spark, table_path(tables_dir, "issue_snapshots"), f"{out}/counts", f"{out}/checkpoint",
+                               until_done=True, files_per_batch=None)
+    return read_hourly_counts(spark, f"{out}/counts")
