@@ -26,7 +26,7 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 # Improvement categories the classifier learns.
 LABELS = ("PERF", "QUAL", "Others")
-# Tokens of a summary: maximal runs of Unicode letters and digits, after lower-casing.
+# Tokens of a summary: maximal runs of Unicode letters and digits, after case folding.
 TOKEN_REGEX = r"[\p{L}\p{N}]+"
 
 
@@ -98,9 +98,18 @@ def assignee_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.where(F.size("spellings") >= 2)
 
 
+def _case_fold_udf():
+    @F.pandas_udf(T.StringType())
+    def case_fold(texts: pd.Series) -> pd.Series:
+        return texts.str.casefold()
+
+    return case_fold
+
+
 def summary_tokens(summary: Column) -> Column:
-    """Distinct tokens of a summary (lower-cased runs of letters and digits)."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(summary), F.lit(TOKEN_REGEX), 0))
+    """Distinct tokens of a summary (runs of letters and digits, case-folded with Python's tables:
+    Spark only lower-cases, which keeps spellings such as 'ß' and 'SS' apart)."""
+    return F.array_distinct(F.regexp_extract_all(_case_fold_udf()(summary), F.lit(TOKEN_REGEX), 0))
 
 
 def summary_near_duplicates(spark: SparkSession, tables_dir: str, threshold: float = 0.8) -> DataFrame:
@@ -120,7 +129,7 @@ def summary_near_duplicates(spark: SparkSession, tables_dir: str, threshold: flo
                                                       "status", "assignee", "created", "improvement_type"]))
     keyed = state.select("project", "key", F.array_sort(summary_tokens(F.col("summary"))).alias("tokens")).where(
         F.size("tokens") > 0
-    ).withColumn("set_id", F.xxhash64("project", F.array_join("tokens", "\u0001")))
+    ).withColumn("set_id", F.sha2(F.to_json(F.struct("project", "tokens")), 256))
     sets = keyed.select("project", "set_id", "tokens").distinct().withColumn("n", F.size("tokens"))
     tok = sets.select("project", "set_id", "n", F.explode("tokens").alias("token"))
     freq = tok.groupBy("project", "token").agg(F.count("*").alias("df"))

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..operators.sizing import broadcast_if_small
 from ..sources.tables import read_table
 
 KIND_FILE = "file"
@@ -48,8 +49,9 @@ def first_listing_files(entries: DataFrame, require_files: bool) -> DataFrame:
     first = listings.groupBy("remote_dir").agg(
         F.min(F.struct("listed_at", "listing_id")).getField("listing_id").alias("listing_id")
     )
-    files = file_entries(entries)
-    return files.join(first, ["remote_dir", "listing_id"], "left_semi").select(*PULL_COLUMNS)
+    # One row per directory: broadcast, so that the files' bytes need no shuffle.
+    return file_entries(entries).join(broadcast_if_small(first), ["remote_dir", "listing_id"], "left_semi").select(
+        *PULL_COLUMNS)
 
 
 def pull_remote_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,10 +112,11 @@ def duplicate_file_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
     latest = entries.groupBy("remote_dir").agg(
         F.max(F.struct("listed_at", "listing_id")).getField("listing_id").alias("listing_id")
     )
-    files = file_entries(entries).where(F.col("length") > 0).join(latest, ["remote_dir", "listing_id"], "left_semi")
-    # Identical bytes are grouped by SHA-256 digest and length, so the shuffle carries 40 bytes
-    # per file rather than the file.
-    groups = files.groupBy("remote_dir", F.sha2("content", 256).alias("_digest"), "length").agg(
+    # Files are reduced to SHA-256 digest and length before anything else, so the shuffles carry 40
+    # bytes per file rather than the file.
+    digests = file_entries(entries).where(F.col("length") > 0).select(
+        "remote_dir", "listing_id", "file_name", "length", F.sha2("content", 256).alias("_digest"))
+    groups = digests.join(latest, ["remote_dir", "listing_id"], "left_semi").groupBy("remote_dir", "_digest", "length").agg(
         F.array_sort(F.collect_set("file_name")).alias("files")
     )
     return groups.where(F.size("files") >= 2).select("remote_dir", "files", "length")

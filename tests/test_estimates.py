@@ -112,7 +112,13 @@ def test_name_variants_exact(spark, name):
 
 
 def _tokens(s):
-    return set(re.findall(r"[^\W_]+", (s or "").lower()))
+    return set(re.findall(r"[^\W_]+", (s or "").casefold()))
+
+
+def test_summary_tokens_are_case_folded(spark):
+    rows = spark.createDataFrame([("Größe 12",), ("GRÖSSE-12",), (None,)], "summary string")
+    found = [r[0] for r in rows.select(Q.summary_tokens(rows["summary"])).collect()]
+    assert found == [["grösse", "12"], ["grösse", "12"], None]
 
 
 @pytest.mark.parametrize("name", ["odd", "sf0.01"])
