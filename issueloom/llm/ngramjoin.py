@@ -149,7 +149,7 @@ def shared_segments(named: DataFrame) -> DataFrame:
             hub = np.where(several, least, np.where(has_hub, hub, number))
             # the first row of the last group may still meet others in the next batch
             final = int(starts[-1])
-            last = (segment[final:][:1], number[final:][:1], hub[final:][:1], kept[final:][:1])
+            last = (segment[final:][:1], number[final:][:1], hub[final:][:1], kept[final:][:1].copy())
             kept[final] &= len(segment) - final > 1
             yield pa.RecordBatch.from_arrays([pa.array(x[kept]) for x in (segment, number, hub)], SEGMENT_COLUMNS)
         if last is not None and last[3][0]:

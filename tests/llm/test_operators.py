@@ -93,6 +93,22 @@ def test_similar_documents_near_the_threshold(spark, monkeypatch):
     assert 1 < check_similar(documents, texts) < 90
 
 
+def test_similar_short_documents_in_small_batches(spark):
+    """Ten invented words and the first nine of them share no segment more than they must."""
+    texts = {}
+    for n in range(150):
+        words = [f"w{n}x{i}" for i in range(10)]
+        texts |= {2 * n: " ".join(words), 2 * n + 1: " ".join(words[:9])}
+    documents = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "7")
+    try:
+        assert check_similar(documents, texts) == 150
+    finally:
+        spark.conf.set(size, before)
+
+
 def test_quality_measures(odd_documents, odd_texts):
     found = by_id(odd_documents.select("doc_id", quality.quality_of(odd_documents["text"], None).alias("q")).select("doc_id", "q.*"))
     for n, text in odd_texts.items():
