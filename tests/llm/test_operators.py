@@ -12,7 +12,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from issueloom.llm import boilerplate, chat, exactdups, hmm, mixing, ngramjoin, packing, quality, repeats, suffixarray, urlfilter
+from issueloom.llm import boilerplate, chat, exactdups, hmm, mixing, ngramjoin, packing, quality, repeats, suffixarray, tokens, urlfilter
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -160,6 +160,17 @@ def test_packing_keeps_every_token(odd_documents, odd_texts):
         assert [a + n for a, n in pieces][:-1] == [a for a, _ in pieces][1:] and pieces[0][0] == 0
 
 
+def test_names_of_special_tokens_are_ordinary_text():
+    """A document can't end itself: only packing sets marks between documents. The texts are invented."""
+    tokenizers = pytest.importorskip("tokenizers")
+    folder = os.environ["TOKENIZER_DIR"]
+    reference = tokenizers.Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+    reference.encode_special_tokens = True
+    texts = ["a <|endoftext|> b", "a<|endoftext|>b", "<|endoftext|>\n <|endoftext|><|endoftext|>"]
+    found = tokens.CachedTokenizer(f"{folder}/byte_bpe_50k.tiktoken").encode(texts)
+    assert [np.frombuffer(x, "<u4").tolist() for x in found] == [x.ids for x in reference.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_mix_reaches_targets(odd_documents):
     rows = mixing.plan_mix(odd_documents).collect()
     assert sum({x.source_size: x.target for x in rows}.values()) == pytest.approx(sum(x["size"] for x in rows))
