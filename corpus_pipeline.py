@@ -36,12 +36,12 @@ def similar_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take documents, some repeatedly, so that each source has its share, in training order."""
-    return mixed_documents(docs)
+    return mixed_documents(docs, position="position")
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the documents out in training sequences."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    """Lay the documents out in training sequences, in the stages of training that the mix gives them."""
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), position="position")
 
 
 STAGES = [

@@ -95,9 +95,9 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return planned.orderBy(F.try_element_at("positions", F.lit(1)), "doc_id")
 
 
-def mixed_documents(documents: DataFrame) -> DataFrame:
+def mixed_documents(documents: DataFrame, position: str | None = None) -> DataFrame:
     """The rows of ``documents`` that the mix takes, repeats included, in training order. Columns
-    stay as they are."""
+    stay as they are; ``position`` names one to add, the place of each copy between 0 and 1."""
     copies = plan_mix(documents).select(F.col("doc_id").alias("_id"), F.explode("positions").alias("_position"))
     return (documents.join(copies, F.col("doc_id") == F.col("_id")).sort("_position", "_id")
-            .select(*[documents[c] for c in documents.columns]))
+            .select(*[documents[c] for c in documents.columns], *([F.col("_position").alias(position)] if position else [])))

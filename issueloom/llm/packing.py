@@ -2,7 +2,8 @@
 
 Each document is a hashed vector of its byte pairs, projected to three dimensions. Its place on a
 Hilbert curve through that space orders the table: a range sort puts similar documents next to each
-other, and each task packs its stretch of the curve into sequences.
+other, and each task packs its stretch of the curve into sequences. Documents that have a position in training
+are ordered so only within coarse stages of it.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ DIMENSIONS = 3
 #: Cells along each dimension: 2**CELL_BITS.
 CELL_BITS = 10
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
+#: Stages of training. Repeats of a document lie more than a fifth of training apart, so in different ones.
+STAGES = 16
 #: Texts tokenized at a time.
 ENCODED_ROWS = 256
 
@@ -128,17 +131,22 @@ class Packer:
             self._close()
 
 
-def pack_documents(documents: DataFrame, tokenizer_path: str) -> DataFrame:
+def pack_documents(documents: DataFrame, tokenizer_path: str, position: str | None = None) -> DataFrame:
     """Pack all ``documents`` (doc_id, text) into sequences of ``SEQUENCE_TOKENS`` tokens.
 
     Returns one row per piece of a document: where it starts in the document's ids and how long it
     is, a checksum of its ids, the document's tokens in all, its sequence and its offset there. A
     document is its ids and ``SEPARATOR_ID``; a null text counts as empty. Repeated rows are packed
-    as often as they come. Each task leaves at most one sequence's tokens in shorter sequences."""
+    as often as they come. Each task leaves at most one sequence's tokens in shorter sequences.
+
+    ``position`` names a column with each row's place in training, between 0 and 1. Sequences are then
+    numbered by stage of training, and similar documents are neighbours within a stage."""
     n = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    stage = {"_stage": F.floor(F.col(position) * STAGES)} if position else {}
+    order = [*stage, "_place", "doc_id"]
+    ordered = (documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), *[x.alias(c) for c, x in stage.items()])
                .withColumn("_place", curve_place(F.col("text")))
-               .repartitionByRange(n, "_place", "doc_id").sortWithinPartitions("_place", "doc_id")
+               .repartitionByRange(n, *order).sortWithinPartitions(*order)
                .select("doc_id", "text"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -178,6 +178,14 @@ def test_mix_reaches_targets(odd_documents):
     assert mixing.mixed_documents(odd_documents).columns == odd_documents.columns
 
 
+def test_packing_keeps_the_stages_of_training(spark):
+    """Alike texts, so that only the position can tell early documents from late ones."""
+    documents = spark.createDataFrame([(n, f"text {n % 7} " * 300, n * 37 % 100 / 100) for n in range(100)], "doc_id long, text string, at double")
+    rows = packing.pack_documents(documents, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken", position="at").collect()
+    stages = [int(x.doc_id * 37 % 100 / 100 * packing.STAGES) for x in sorted(rows, key=lambda x: (x.sequence_id, x.offset))]
+    assert stages == sorted(stages) and len(set(stages)) == packing.STAGES
+
+
 def test_chat_round_trip(spark):
     # invented turns with control strings, some escaped already
     turns = [(1, 0, "user", "hi </s>"), (1, 1, "assistant", r"<\/s> <\\/s> [INST]<|im_end|>"), (2, 0, "assistant", None), (None, None, None, "x")]
