@@ -8,7 +8,7 @@ digests, whose groups are small, are shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
@@ -20,15 +20,19 @@ SKETCH_ITEMS = 4096
 FREQUENT = 1024
 
 
+def text_digest() -> Column:
+    """SHA-256 of the column ``text`` without white space."""
+    return F.sha2(F.translate(F.coalesce("text", F.lit("")), " \t\n\x0b\f\r", ""), 256)
+
+
 def find_exact_duplicates(documents: DataFrame) -> DataFrame:
     """For every row of ``documents`` (doc_id, text) the document that stays of its group.
 
     Returns doc_id, keep_id, group_size, kept and text_sha256. The longest original text stays, then
     the smallest doc_id. A null text counts as empty; empty texts equal each other. Rows that share
     the doc_id that stays all stay, as nothing tells them apart."""
-    text = F.coalesce("text", F.lit(""))
-    plain = F.translate(text, " \t\n\x0b\f\r", "")
-    digests = saved(documents.select("doc_id", F.sha2(plain, 256).alias("text_sha256"), F.length(text).alias("_chars")))
+    chars = F.length(F.coalesce("text", F.lit("")))
+    digests = saved(documents.select("doc_id", text_digest().alias("text_sha256"), chars.alias("_chars")))
     frequent = (digests.agg(F.expr(f"approx_top_k(text_sha256, {FREQUENT}, {SKETCH_ITEMS})").alias("top"))
                 .select(F.explode("top.item").alias("text_sha256")).distinct())
     longest = F.struct(F.col("_chars"), -F.col("doc_id"))
@@ -48,6 +52,8 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
-    """``documents`` with one row for each distinct text; columns stay as they are."""
-    dropped = find_exact_duplicates(documents).where("NOT kept").select("doc_id")
-    return documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
+    """``documents`` with one row for each distinct text; columns stay as they are. Rows are told apart
+    by doc_id and text, so another text with the same doc_id stays."""
+    dropped = find_exact_duplicates(documents).where("NOT kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_digest"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (text_digest() == F.col("_digest"))
+    return documents.join(dropped, same, "left_anti")

@@ -7,7 +7,7 @@ others. Cumulative demand, inverted, gives every copy of a document its position
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.sizing import broadcast_if_small
@@ -56,8 +56,18 @@ def plan_mix(documents: DataFrame, schedules: list[tuple[float, float]] = SCHEDU
     hash of their id, again from the start when it is used up, until the target is reached; so each
     source comes within half a document of its target, and reruns agree. A null text has no words; null
     sources count as one source. Documents without words are never taken."""
+    return _planned(documents, schedules).drop("_row")
+
+
+def _row_hash() -> Column:
+    """Tells rows with the same doc_id apart by text and source."""
+    return F.xxhash64(F.coalesce("text", F.lit("")), "source")
+
+
+def _planned(documents: DataFrame, schedules: list[tuple[float, float]] = SCHEDULES) -> DataFrame:
+    """The plan of ``plan_mix`` with the hash of each row, ``_row``."""
     size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-    sized = saved(documents.select("doc_id", F.struct("source").alias("_key"), size.alias("size")))
+    sized = saved(documents.select("doc_id", _row_hash().alias("_row"), F.struct("source").alias("_key"), size.alias("size")))
     totals = sized.groupBy("_key").agg(F.sum("size").alias("source_size"))
     targets = saved(source_targets(totals.select("_key.source", "source_size"), schedules)
                     .select(F.struct("source").alias("_key"), "source_size", "target", "_start", "_end"))
@@ -69,7 +79,7 @@ def plan_mix(documents: DataFrame, schedules: list[tuple[float, float]] = SCHEDU
     earlier = Window.partitionBy("_key").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     parts = (placed.groupBy("_key", "_part").agg(F.sum("size").alias("_size"))
              .select("_key", "_part", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before")))
-    within = (Window.partitionBy("_key", "_part").orderBy("_order", "doc_id", "size")
+    within = (Window.partitionBy("_key", "_part").orderBy("_order", "doc_id", "size", "_row")
               .rowsBetween(Window.unboundedPreceding, -1))
     placed = (placed.withColumn("_within", F.coalesce(F.sum("size").over(within), F.lit(0)))
               .join(parts, ["_key", "_part"]).withColumn("_at", F.col("_before") + F.col("_within")))
@@ -85,7 +95,7 @@ def plan_mix(documents: DataFrame, schedules: list[tuple[float, float]] = SCHEDU
         return (start + end) * share / (start + F.sqrt(start * start + (end * end - start * start) * share))
 
     positions = F.when(F.col("_copies") > 0, F.transform(F.sequence(F.lit(0), F.col("_copies") - 1), position))
-    return placed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("_copies")).alias("taken"),
+    return placed.select("doc_id", "_row", "size", "source_size", "target", (F.col("size") * F.col("_copies")).alias("taken"),
                          F.coalesce(positions, F.array().cast("array<double>")).alias("positions"))
 
 
@@ -98,6 +108,23 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mixed_documents(documents: DataFrame, position: str | None = None) -> DataFrame:
     """The rows of ``documents`` that the mix takes, repeats included, in training order. Columns
     stay as they are; ``position`` names one to add, the place of each copy between 0 and 1."""
-    copies = plan_mix(documents).select(F.col("doc_id").alias("_id"), F.explode("positions").alias("_position"))
-    return (documents.join(copies, F.col("doc_id") == F.col("_id")).sort("_position", "_id")
-            .select(*[documents[c] for c in documents.columns], *([F.col("_position").alias(position)] if position else [])))
+    columns = documents.columns
+    planned = saved(_planned(documents).select(F.col("doc_id").alias("_id"), F.col("_row"), F.col("positions").alias("_positions")))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (_row_hash() == F.col("_row"))
+    repeated = saved(planned.groupBy("_id", "_row").count().where("count > 1").drop("count"))
+    taken = planned.where("size(_positions) > 0")
+    if repeated.isEmpty():
+        rows = documents.join(taken, same)
+    else:
+        # rows that are equal in all that the plan looks at are numbered on both sides, so that each meets one
+        again = F.col("_id").eqNullSafe(F.col("_again_id")) & (F.col("_row") == F.col("_again_row"))
+        keys = repeated.select(F.col("_id").alias("_again_id"), F.col("_row").alias("_again_row"))
+        number = F.row_number().over(Window.partitionBy("_id", "_row").orderBy(F.lit(0)))
+        plans = planned.join(keys, again, "left_semi").withColumn("_number", number)
+        several = documents.join(repeated, same).withColumn("_number", number)
+        plans = plans.select(F.col("_id").alias("_again_id"), F.col("_row").alias("_again_row"), F.col("_number").alias("_again_number"), "_positions")
+        several = several.join(plans, again & (F.col("_number") == F.col("_again_number")))
+        rows = (documents.join(taken.join(keys, again, "left_anti"), same).select(*columns, "_id", "_positions")
+                .unionByName(several.select(*columns, "_id", "_positions")))
+    return (rows.select(*columns, "_id", F.explode("_positions").alias("_position")).sort("_position", "_id")
+            .select(*columns, *([F.col("_position").alias(position)] if position else [])))

@@ -254,18 +254,26 @@ def join_similar(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFra
 
     Returns doc_id, n_shingles and component_id, the smallest doc_id that links lead to. Rows that
     share a doc_id are judged each by its own text."""
-    documents = documents.select("doc_id", "text")
+    return _grouped(documents, n, percent).select("doc_id", "n_shingles", F.coalesce("_least.doc_id", "doc_id").alias("component_id"))
+
+
+def _grouped(documents: DataFrame, n: int, percent: int) -> DataFrame:
+    """doc_id, _text (a hash of the text), n_shingles and _least of each row. ``_least`` has the doc_id
+    and _text of the group's first row; rows without words have none."""
+    documents = documents.select("doc_id", "text", F.xxhash64("text").alias("_text"))
+    # a doc_id may be null or stand for several texts; null ones come last
+    row = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "_text")
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [(set_number(x), len(x), segment_names(x, percent)[1]) for x in ngram_sets(batch["text"], n)]
             columns = [pa.array([x[i] for x in rows], pa.int64()) for i in range(3)]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], ["doc_id", "number", "size", "needed"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["_text"], *columns], ["doc_id", "_text", "number", "size", "needed"])
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    numbered = written(documents.mapInArrow(number, f"doc_id {id_type}, number long, size long, needed long"))
+    numbered = written(documents.mapInArrow(number, f"doc_id {id_type}, _text long, number long, size long, needed long"))
     chosen = written(numbered.where("size > 0").groupBy("number").agg(
-        F.min("doc_id").alias("doc_id"), F.first("needed").alias("needed"), F.first("size").alias("size")))
+        F.min(row).alias("row"), F.first("needed").alias("needed"), F.first("size").alias("size")))
 
     shared = written(shared_segments(name_segments(documents, n, percent)))
     enough = (shared.groupBy("number").agg(F.count("*").alias("shared")).join(chosen, "number")
@@ -279,8 +287,10 @@ def join_similar(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFra
 
     def linked(pairs: DataFrame) -> DataFrame:
         compared = pairs.select(F.explode(F.array("a", "b")).alias("number")).distinct()
-        compared = written(chosen.join(compared, "number").select("doc_id", "number", "size"))
-        texts = documents.join(broadcast_if_small(compared, BROADCAST_CANDIDATES), "doc_id")
+        compared = written(chosen.join(compared, "number").select(
+            F.col("row.doc_id").alias("_id"), F.col("row._text").alias("_hash"), "number", "size"))
+        same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_hash"))
+        texts = documents.join(broadcast_if_small(compared, BROADCAST_CANDIDATES), same)
         sets = texts.select("number", "text").mapInArrow(grams, "number long, grams binary")
         return written(linked_pairs(pairs, compared.select("number", "size"), sets, percent))
 
@@ -299,10 +309,9 @@ def join_similar(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     groups = connected_components(links)
 
     numbered = numbered.join(groups.withColumnRenamed("node", "number"), "number", "left").select(
-        "doc_id", F.col("size").alias("n_shingles"), F.when(F.col("size") > 0, F.coalesce("component", "number")).alias("_group"))
-    smallest = written(numbered.where("_group IS NOT NULL").groupBy("_group").agg(F.min("doc_id").alias("_least")))
-    return (numbered.join(smallest, "_group", "left")
-            .select("doc_id", "n_shingles", F.coalesce("_least", "doc_id").alias("component_id")))
+        "doc_id", "_text", F.col("size").alias("n_shingles"), F.when(F.col("size") > 0, F.coalesce("component", "number")).alias("_group"))
+    smallest = written(numbered.where("_group IS NOT NULL").groupBy("_group").agg(F.min(row).alias("_least")))
+    return numbered.join(smallest, "_group", "left").select("doc_id", "_text", "n_shingles", "_least")
 
 
 def _undecided(shared: DataFrame, links: DataFrame) -> DataFrame:
@@ -344,6 +353,8 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_similar(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """``documents`` with one document, the smallest doc_id, for each group of similar ones; columns
-    stay as they are."""
-    dropped = join_similar(documents, n, percent).where("doc_id != component_id").select("doc_id")
-    return documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
+    stay as they are. Only rows with the same doc_id and text aren't told apart."""
+    first = F.col("doc_id").eqNullSafe(F.col("_least.doc_id")) & (F.col("_text") == F.col("_least._text"))
+    dropped = _grouped(documents, n, percent).where(F.col("_least").isNotNull() & ~first).select(F.col("doc_id").alias("_id"), F.col("_text").alias("_hash"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
+    return documents.join(dropped, same, "left_anti")

@@ -109,6 +109,24 @@ def test_similar_short_documents_in_small_batches(spark):
         spark.conf.set(size, before)
 
 
+def test_repeated_and_missing_ids(spark):
+    """Invented texts: copies and near copies whose ids are null or stand for another text too."""
+    words = [f"w{i}" for i in range(40)]
+    copy, near, other = " ".join(words), " ".join(words[:39]), " ".join(f"o{i}" for i in range(40))
+
+    def kept(job, *rows):
+        table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+        return sorted((x.doc_id or 0, x.text) for x in job(table).collect())
+
+    rows = [(1, copy, "a"), (2, copy, "a"), (2, other, "a"), (None, copy, "a"), (None, "alone", "a")]
+    assert kept(exactdups.drop_exact_duplicates, *rows) == sorted([(1, copy), (2, other), (0, "alone")])
+    rows = [(1, copy, "a"), (2, near, "a"), (2, other, "a"), (None, near + " x", "a"), (None, "alone", "a")]
+    assert kept(ngramjoin.drop_similar, *rows) == sorted([(1, copy), (2, other), (0, "alone")])
+    # one source is taken once, whatever its ids
+    rows = [(1, copy, "a"), (1, copy, "a"), (1, copy, "a"), (1, other, "a"), (None, near, "a"), (3, "alone", "a")]
+    assert kept(mixing.mixed_documents, *rows) == sorted((n or 0, text) for n, text, _ in rows)
+
+
 def test_quality_measures(odd_documents, odd_texts):
     found = by_id(odd_documents.select("doc_id", quality.quality_of(odd_documents["text"], None).alias("q")).select("doc_id", "q.*"))
     for n, text in odd_texts.items():
