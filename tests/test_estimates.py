@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 import duckdb
 import pytest
 
-from conftest import data_dir
+from landed import data_dir
 from issueloom.plans import estimates as Q
 from issueloom.plans.exportlog import LATEST_ISSUE_STATE_SQL
 

@@ -7,7 +7,7 @@ import pytest
 
 from brute_export import export as brute_export
 from brute_export import flat, reason, scan
-from conftest import data_dir
+from landed import data_dir
 from issueloom.plans import export
 
 

@@ -11,7 +11,7 @@ import pytest
 
 from brute_export import OPTION, export as brute_export, falsy, parse, scan, text
 from compare import assert_same_rows, norm
-from conftest import data_dir
+from landed import data_dir
 from issueloom.plans import export as E
 
 

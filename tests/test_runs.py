@@ -8,7 +8,7 @@ import tempfile
 
 import pytest
 
-from conftest import data_dir
+from landed import data_dir
 from issueloom.plans import export, filepull, merge, runs
 
 

@@ -10,7 +10,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import data_dir
+from landed import data_dir
 from issueloom.plans import merge as M
 
 

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from compare import assert_same_rows, norm
-from conftest import data_dir
+from landed import data_dir
 from issueloom.plans import snapshots as S
 
 TIME_RE = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}[+-][0-9]{4}$")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows, duck, rows_of_spark, rows_of_sql
-from conftest import data_dir
+from landed import data_dir
 from issueloom.plans import export as E
 from issueloom.plans import exportlog as X
 from issueloom.plans import filepull as P

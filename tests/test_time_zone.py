@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir
+from landed import data_dir
 from issueloom.plans import exportlog, snapshots
 
 

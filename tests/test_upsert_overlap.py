@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from compare import norm
-from conftest import data_dir
+from landed import data_dir
 from issueloom.plans import merge as M
 from issueloom.plans import snapshots as S
 from issueloom.plans.exportlog import LATEST_ISSUE_STATE_SQL
