@@ -4,9 +4,9 @@ Each word starts one window: the word and the up to three that follow it in the
 padded with nulls. Only these longest windows are counted. A phrase of fewer words is the beginning of
 some of them, so a ROLLUP over the window's columns sums the counts of all shorter phrases.
 
-Most windows are rare. A first pass counts pairs of neighbouring words by hashes, and windows end
-where a pair is too rare to be part of a phrase. The frequent pairs travel to the tasks as a bit
-filter of fixed size; a pair that it lets through by mistake costs time but changes no count.
+Most windows are rare. Two passes first count runs of two and of three words by hashes, and windows
+end where such a run is too rare to be part of a phrase. The frequent runs travel to the tasks as bit
+filters of fixed size; a run that they let through by mistake costs time but changes no count.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,8 +28,10 @@ MIN_COUNT = 30
 #: A phrase is dropped if a longer one accounts for this percentage of it.
 COVERED_PERCENT = 80
 PHRASES_PER_LANG = 2000
-#: Bits of the filter of frequent pairs, which is sent to all tasks (32 MB).
-FILTER_BITS = 1 << 28
+#: Lengths of the runs that are counted first.
+FILTERED = (2, 3)
+#: Bits of each filter of frequent runs, which is sent to all tasks (16 MB).
+FILTER_BITS = 1 << 27
 #: Bytes of text whose windows are counted together before they go to Spark.
 COUNTED_BYTES = 1 << 20
 
@@ -41,6 +44,11 @@ _AS_SPACE[65:91] += 32  # A-Z as a-z
 WINDOW_COLUMNS = [f"w{i + 1}" for i in range(LONGEST)]
 
 
+def _shifted(values: np.ndarray, by: int) -> np.ndarray:
+    """The value ``by`` places later, 0 at the end."""
+    return np.append(values[by:], np.zeros(by, values.dtype))[: len(values)]
+
+
 class PieceWords:
     """The words of a slice of texts, in lower case, and how many follow each in its piece."""
 
@@ -53,10 +61,27 @@ class PieceWords:
         last = np.searchsorted(piece, piece, side="right") - 1
         self.following = last - np.arange(len(piece))
 
-    def pairs(self, langs: np.ndarray) -> np.ndarray:
-        """A hash of every word, its follower and its language; of no use for the last word of a piece."""
-        following = np.append(self.hashes[1:], np.uint64(0))[: len(self.hashes)]
-        return mixed(self.hashes * GRAM_WEIGHTS[0] + following * GRAM_WEIGHTS[1] + langs[self.lang] * GRAM_WEIGHTS[2])
+    def runs(self, length: int, langs: np.ndarray) -> np.ndarray:
+        """A hash of the ``length`` words from every word on and of their language; of no use where fewer
+        follow in the piece."""
+        total = langs[self.lang] * GRAM_WEIGHTS[0]
+        for i in range(length):
+            total += _shifted(self.hashes, i) * GRAM_WEIGHTS[i + 1]
+        return mixed(total)
+
+    def longest_windows(self, langs: np.ndarray, filters: dict[int, np.ndarray]) -> np.ndarray:
+        """How many words the window from each word on has: up to ``LONGEST``, and no run that a filter,
+        by the length of its runs, knows to be rare."""
+        longest = np.minimum(self.following + 1, LONGEST)
+        for length, bits in filters.items():
+            place = self.runs(length, langs) % np.uint64(FILTER_BITS)
+            frequent = (bits[place >> np.uint64(5)] >> (place & np.uint64(31)).astype(np.uint32)) & 1 > 0
+            unbroken, runs = np.ones(len(place), bool), np.zeros(len(place), np.int64)
+            for i in range(LONGEST - length + 1):
+                unbroken &= _shifted(frequent, i)
+                runs += unbroken
+            longest = np.minimum(longest, length - 1 + runs)
+        return longest
 
     def text(self, words: np.ndarray, present: np.ndarray) -> pa.Array:
         """The given words as strings; null where not ``present``."""
@@ -83,55 +108,51 @@ def _lang_hashes(names: pa.Array) -> np.ndarray:
     return np.array([int.from_bytes(x.encode()[:8], "little") + len(x) for x in names.to_pylist()] or [0], np.uint64)
 
 
-def frequent_pairs(texts: DataFrame, min_count: int) -> np.ndarray:
-    """The bit filter of all pairs of neighbouring words that occur ``min_count`` times in a language."""
+def frequent_runs(texts: DataFrame, length: int, filters: Broadcast[dict[int, np.ndarray]], min_count: int) -> np.ndarray:
+    """The bit filter of all runs of ``length`` words that occur ``min_count`` times in a language.
+    ``filters`` are those of shorter runs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for names, words in _pieces(batches):
-            pairs, counts = np.unique(words.pairs(_lang_hashes(names))[words.following > 0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(counts)], ["pair", "n"])
+            langs = _lang_hashes(names)
+            runs, counts = np.unique(words.runs(length, langs)[words.longest_windows(langs, filters.value) >= length], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), pa.array(counts)], ["run", "n"])
 
-    bit = F.pmod("pair", F.lit(FILTER_BITS))
-    bits = (texts.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-            .groupBy(F.shiftright(bit, 5).alias("place")).agg(F.bit_or(F.expr(f"shiftleft(1L, CAST(pmod(pair, {FILTER_BITS}) & 31 AS INT))")).alias("bits")))
-    found = bits.toArrow()  # at most FILTER_BITS / 32 rows
-    packed = np.zeros(FILTER_BITS // 32, np.uint32)
-    packed[found["place"].to_numpy()] = found["bits"].to_numpy().astype(np.uint32)
-    return packed
+    bit = F.pmod("run", F.lit(FILTER_BITS))
+    frequent = texts.mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    words = (frequent.groupBy(F.shiftright(bit, 5).alias("place"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, CAST(run & 31 AS INT))")).alias("bits")).toArrow())  # at most FILTER_BITS / 32 rows
+    found = np.zeros(FILTER_BITS // 32, np.uint32)
+    found[words["place"].to_numpy()] = words["bits"].to_numpy().astype(np.uint32)
+    return found
 
 
 def count_phrases(texts: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     """(lang, words, phrase, f) for all phrases of up to ``LONGEST`` words that occur ``min_count`` times
     in ``texts`` (lang, text), and one row with 0 words for each language, which counts all its words."""
-    spark = texts.sparkSession
-    frequent = spark.sparkContext.broadcast(frequent_pairs(texts, min_count))
+    context = texts.sparkSession.sparkContext
+    filters = context.broadcast({})
+    for length in FILTERED:
+        filters = context.broadcast(filters.value | {length: frequent_runs(texts, length, filters, min_count)})
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packed = frequent.value
         for names, words in _pieces(batches):
-            number = words.lang
-            place = words.pairs(_lang_hashes(names)) % np.uint64(FILTER_BITS)
-            together = (words.following > 0) & ((packed[place >> np.uint64(5)] >> (place & np.uint64(31)).astype(np.uint32)) & 1).astype(bool)
-            n = len(together)
-            length, joined = np.ones(n, np.int64), np.ones(n, bool)
-            name = mixed(words.hashes + number.astype(np.uint64))
+            longest, n = words.longest_windows(_lang_hashes(names), filters.value), len(words.hashes)
+            name = mixed(words.hashes + words.lang.astype(np.uint64))
             for i in range(1, LONGEST):
-                joined &= np.append(together[i - 1:], np.zeros(i - 1, bool))[:n]
-                length += joined
-                later = np.append(words.hashes[i:], np.zeros(i, np.uint64))[:n]
-                name = np.where(joined, mixed(name * GRAM_WEIGHTS[3] + later), name)
+                name = np.where(longest > i, mixed(name * GRAM_WEIGHTS[0] + _shifted(words.hashes, i)), name)
             _, first, counts = np.unique(name, return_index=True, return_counts=True)
-            columns = [words.text(np.minimum(first + i, n - 1), length[first] > i) for i in range(LONGEST)]
-            yield pa.RecordBatch.from_arrays([names.take(pa.array(number[first])), *columns, pa.array(counts)], ["lang", *WINDOW_COLUMNS, "n"])
+            columns = [words.text(np.minimum(first + i, n - 1), longest[first] > i) for i in range(LONGEST)]
+            yield pa.RecordBatch.from_arrays([names.take(pa.array(words.lang[first])), *columns, pa.array(counts)], ["lang", *WINDOW_COLUMNS, "n"])
 
     words_kept = F.lit(LONGEST) - F.bit_count(F.grouping_id())
     counted = (texts.mapInArrow(windows, f"lang string, {', '.join(f'{x} string' for x in WINDOW_COLUMNS)}, n long")
+               .groupBy("lang", *WINDOW_COLUMNS).agg(F.sum("n").alias("n"))
                .rollup("lang", *WINDOW_COLUMNS).agg(F.sum("n").alias("f"), words_kept.alias("words")))
-    phrase = F.concat_ws(" ", *WINDOW_COLUMNS)
-    # a window shorter than the columns that a level keeps is counted by the levels above
+    # a window with fewer words than a level keeps is counted by the levels above
     whole = F.size(F.array_compact(F.array(*WINDOW_COLUMNS))) == F.col("words")
-    return (counted.where("words >= 0").where(whole & ((F.col("words") == 0) | (F.col("f") >= min_count)))
-            .select("lang", "words", phrase.alias("phrase"), "f"))
+    return (counted.where(whole & ((F.col("words") == 0) | (F.col("f") >= min_count)))
+            .select("lang", "words", F.concat_ws(" ", *WINDOW_COLUMNS).alias("phrase"), "f"))
 
 
 def find_collocations(documents: DataFrame, min_count: int = MIN_COUNT, covered_percent: int = COVERED_PERCENT) -> DataFrame:

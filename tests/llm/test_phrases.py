@@ -46,9 +46,9 @@ def test_collocations_equal_brute_force(spark):
     assert {(x.lang, x.phrase): (x.a, x.l, x.r, x.n, x.score) for x in found} == expected and len(found) == len(expected)
 
 
-def test_pairs_let_through_by_mistake_change_nothing(spark, monkeypatch):
+def test_runs_let_through_by_mistake_change_nothing(spark, monkeypatch):
     rows = texts(60)
-    monkeypatch.setattr(phrases, "frequent_pairs", lambda *_: phrases.np.full(phrases.FILTER_BITS // 32, 2**32 - 1, phrases.np.uint32))
+    monkeypatch.setattr(phrases, "frequent_runs", lambda *_: phrases.np.full(phrases.FILTER_BITS // 32, 2**32 - 1, phrases.np.uint32))
     found = phrases.find_collocations(spark.createDataFrame(rows, "lang string, text string"), min_count=5).collect()
     assert {(x.lang, x.phrase): (x.a, x.l, x.r, x.n, x.score) for x in found} == brute_collocations(rows, 5, 80)
 
