@@ -28,6 +28,7 @@ MIN_COUNT = 30
 #: A phrase is dropped if a longer one accounts for this percentage of it.
 COVERED_PERCENT = 80
 PHRASES_PER_LANG = 2000
+RANKED_PARTS = 64
 #: Lengths of the runs that are counted first.
 FILTERED = (2, 3)
 #: Bits of each filter of frequent runs, which is sent to all tasks (16 MB).
@@ -191,6 +192,9 @@ def find_collocations(documents: DataFrame, min_count: int = MIN_COUNT, covered_
 def strongest_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The strongest phrases of every language among all landed documents."""
     found = find_collocations(read_table(spark, tables_dir, "documents", ["lang", "text"]))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= PHRASES_PER_LANG)
+    order = F.desc("score"), F.desc("a"), F.col("phrase")
+    # a language's phrases are ranked in parts first, so that no task gets all of them
+    parts = Window.partitionBy("lang", F.pmod(F.hash("phrase"), F.lit(RANKED_PARTS))).orderBy(*order)
+    best = found.withColumn("rank", F.row_number().over(parts)).where(F.col("rank") <= PHRASES_PER_LANG)
+    return (best.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= PHRASES_PER_LANG)
             .select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score"))

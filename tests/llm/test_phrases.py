@@ -57,3 +57,14 @@ def test_no_documents(spark, odd_documents):
     table = odd_documents.selectExpr("CAST(NULL AS STRING) lang", "text")
     assert phrases.find_collocations(table.limit(0)).count() == 0
     assert {x.lang for x in phrases.find_collocations(table, min_count=5).collect()} == {"und"}
+
+
+def test_ranks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(phrases, "PHRASES_PER_LANG", 7)
+    rows = texts(60) * 8
+    spark.createDataFrame(rows, "lang string, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    expected = brute_collocations(rows, 30, 80)
+    found = phrases.strongest_collocations(spark, str(tmp_path)).collect()
+    for lang in ("en", "de", "und"):
+        best = sorted((-x[4], -x[0], phrase.encode()) for (of, phrase), x in expected.items() if of == lang)[:7]
+        assert [(-x.score, -x.a, x.phrase.encode()) for x in sorted(found, key=lambda x: x.rank) if x.lang == lang] == best and len(best) == 7
