@@ -20,8 +20,8 @@ TOTAL_SOURCE = "total"
 SUMMARY_HEADER = "summary"
 
 
-def load_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "sheet_files", ["file_id", "file_name", "content"])
+def load_sheets(spark: SparkSession, tables_dir: str, columns: tuple[str, ...] = ("file_id",)) -> DataFrame:
+    return read_table(spark, tables_dir, "sheet_files", [*columns, "content"])
 
 
 def summary_column_pos(header: Column, name: str = SUMMARY_HEADER) -> Column:
@@ -63,15 +63,13 @@ def merged_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce("summary", F.lit("")).alias("summary"), F.lit(EXPORT_SOURCE).alias("source"),
         F.lit(None).cast("bigint").alias("file_id"), F.lit(None).cast("bigint").alias("record_no"),
     )
-    sheets = load_sheets(spark, tables_dir)
-    labels = sheets.select("file_id", sheet_label(F.col("file_name")).alias("source"))
+    sheets = load_sheets(spark, tables_dir, ("file_id", "file_name"))
     records = sheet_records(sheets).where(F.col("record_no") >= 1)
     pos = summary_column_pos(F.col("header"))
     cell = F.when(pos.isNotNull() & (F.size("cells") >= pos), F.get(F.col("cells"), pos - 1))
-    # One label per sheet (a handful of bytes per file), joined to its records by file id.
-    rows = records.join(labels, "file_id").select(
-        F.coalesce(cell, F.lit("")).alias("summary"), "source", F.col("file_id").cast("bigint"),
-        F.col("record_no").cast("bigint"),
+    rows = records.select(
+        F.coalesce(cell, F.lit("")).alias("summary"), sheet_label(F.col("file_name")).alias("source"),
+        F.col("file_id").cast("bigint"), F.col("record_no").cast("bigint"),
     )
     return export.unionByName(rows)
 
@@ -85,7 +83,7 @@ def source_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merged rows per source label (0 for sources that gave nothing) and in total."""
     merged = merged_summaries(spark, tables_dir)
     counts = merged.groupBy("source").agg(F.count("*").alias("rows"))
-    labels = load_sheets(spark, tables_dir).select(sheet_label(F.col("file_name")).alias("source")).union(
+    labels = read_table(spark, tables_dir, "sheet_files", ["file_name"]).select(sheet_label(F.col("file_name")).alias("source")).union(
         spark.range(1).select(F.lit(EXPORT_SOURCE).alias("source"))
     ).distinct()
     per_source = labels.join(counts, "source", "left").select(
@@ -100,7 +98,7 @@ def source_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sheet_header_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per uploaded sheet: header, summary column, case clashes, records, short records,
     byte-order mark and line endings."""
-    sheets = load_sheets(spark, tables_dir)
+    sheets = load_sheets(spark, tables_dir, ("file_id", "file_name"))
     facts = sheet_facts(sheets)
     lowered = F.transform("header", lambda h: F.lower(h))
     return facts.join(sheets.select("file_id", "file_name"), "file_id").select(

@@ -17,7 +17,9 @@ from ..operators import responses as resp
 from ..sources import sinks
 from ..sources.tables import table_path
 from . import export, filepull, merge, snapshots
+from .archive import current_from_archive
 from .exportlog import current_state, load_log
+from .history import issue_status_history
 
 
 def run_issue_export(spark: SparkSession, tables_dir: str, out_dir: str, feed: str,
@@ -138,3 +140,16 @@ def run_current_state(spark: SparkSession, tables_dir: str, table: str, path: st
     state = current_state(load_log(spark, tables_dir))
     state.write.mode("overwrite").bucketBy(buckets, "key").sortBy("key").option("path", path).saveAsTable(table)
     return spark.table(table)
+
+
+def run_archive_migration(spark: SparkSession, archive: str, path: str) -> DataFrame:
+    """Write the current issue table, one row per key, from the CSV archive in the folder ``archive`` to
+    ``path``, replacing what an earlier run wrote there."""
+    current_from_archive(spark, archive).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def run_status_history(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
+    """Write the status history of all issues to ``path``, replacing what an earlier run wrote there."""
+    issue_status_history(spark, tables_dir).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -57,20 +57,18 @@ def state_columns(doc: Column) -> list[Column]:
     ]
 
 
-def newest_snapshots(snapshots: DataFrame) -> DataFrame:
-    """One row per ``issue_key``: latest ``fetched_at``, then greatest ``snapshot_id``, then
-    earliest arrival. Reduced map-side with ``max`` of an ordered struct."""
-    order = F.struct("fetched_at", "snapshot_id", (-F.unix_micros("ingested_at")).alias("_early"), "doc")
-    return snapshots.groupBy("issue_key").agg(F.max(order).alias("_s")).select(
-        "issue_key", F.col("_s.snapshot_id").alias("snapshot_id"), F.col("_s.fetched_at").alias("fetched_at"),
-        F.col("_s.doc").alias("doc"),
-    )
+def newest_snapshots(snapshots: DataFrame, values: list[Column]) -> DataFrame:
+    """One row per ``issue_key`` with its ``snapshot_id``, ``fetched_at`` and ``values``: latest
+    ``fetched_at``, then greatest ``snapshot_id``, then earliest arrival. Values are taken out of the
+    documents first and reduced map-side with ``max`` of an ordered struct, so no document is shuffled."""
+    order = F.struct("fetched_at", "snapshot_id", (-F.unix_micros("ingested_at")).alias("_early"), F.struct(*values).alias("_values"))
+    return snapshots.select("issue_key", order.alias("_s")).groupBy("issue_key").agg(F.max("_s").alias("_s")).select(
+        "issue_key", "_s.snapshot_id", "_s.fetched_at", "_s._values.*")
 
 
 def latest_snapshot_per_issue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest fetched state of every issue, whatever order its snapshots arrived in."""
-    latest = newest_snapshots(load_snapshots(spark, tables_dir))
-    return latest.select("issue_key", "snapshot_id", "fetched_at", *state_columns(F.col("doc")))
+    return newest_snapshots(load_snapshots(spark, tables_dir), state_columns(F.col("doc")))
 
 
 def upsert_issue_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,11 +77,10 @@ def upsert_issue_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     state = current_state(load_log(spark, tables_dir)).select(
         "key", "project", "status", "assignee", "summary", "last_exported_at"
     )
-    latest = newest_snapshots(load_snapshots(spark, tables_dir)).select(
-        F.col("issue_key").alias("key"), "fetched_at",
+    latest = newest_snapshots(load_snapshots(spark, tables_dir), [
         *state_columns(F.col("doc"))[:3],
         as_string(F.try_variant_get(F.try_parse_json("doc"), "$.fields.project.key", "variant")).alias("_doc_project"),
-    )
+    ]).withColumnRenamed("issue_key", "key")
     return upsert_state(state, latest)
 
 
@@ -132,19 +129,20 @@ def time_to_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _ordered_history(spark: SparkSession, tables_dir: str, value: Column, name: str) -> DataFrame:
-    """Deduplicated snapshots of every issue with one extracted value, in fetch order."""
-    snaps = first_arrivals(load_snapshots(spark, tables_dir, ["snapshot_id", "issue_key", "fetched_at",
-                                                              "ingested_at", "doc"]))
-    return snaps.select("issue_key", "fetched_at", "snapshot_id", value.alias(name))
+    """Deduplicated snapshots of every issue with one value, taken out of the document before the
+    deduplication, in fetch order."""
+    snaps = load_snapshots(spark, tables_dir).select("snapshot_id", "issue_key", "fetched_at", "ingested_at", value.alias(name))
+    return first_arrivals(snaps).select("issue_key", "fetched_at", "snapshot_id", name)
 
 
-def _status_of(doc_col: str = "doc") -> Column:
+def status_text(doc_col: str = "doc") -> Column:
+    """A snapshot document's status name, NULL when absent, null or not a string."""
     return as_string(F.try_variant_get(F.try_parse_json(doc_col), "$.fields.status.name", "variant"))
 
 
 def time_in_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per issue and status: observed hours in that status between consecutive snapshots."""
-    hist = _ordered_history(spark, tables_dir, F.coalesce(_status_of(), F.lit(NO_STATUS)), "status")
+    hist = _ordered_history(spark, tables_dir, F.coalesce(status_text(), F.lit(NO_STATUS)), "status")
     spans = with_neighbours(hist, "issue_key", ["fetched_at", "snapshot_id"], ["fetched_at"]).withColumn(
         "_hours", F.coalesce(hours_between("next_fetched_at", "fetched_at"), F.lit(0.0))
     )
@@ -155,7 +153,7 @@ def time_in_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How issues move between statuses: consecutive snapshots with different status names."""
-    hist = _ordered_history(spark, tables_dir, _status_of(), "status").where(F.col("status").isNotNull())
+    hist = _ordered_history(spark, tables_dir, status_text(), "status").where(F.col("status").isNotNull())
     pairs = with_neighbours(hist, "issue_key", ["fetched_at", "snapshot_id"], ["status"]).select(
         "issue_key", F.col("prev_status").alias("from_status"), F.col("status").alias("to_status")
     )

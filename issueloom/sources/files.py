@@ -31,12 +31,8 @@ def scan_csv(spark: SparkSession, path: str) -> DataFrame:
     commas and line breaks; a byte-order mark is dropped): one row per data record with the
     file's header, ``(file_name, record_no, header, cells)``. Every value is a string and every
     record is kept, short ones included."""
-    files = spark.read.format("binaryFile").load(path).select(
-        F.col("path").alias("file_name"), F.monotonically_increasing_id().alias("file_id"), "content"
-    )
-    names = files.select("file_id", "file_name")
-    records = sheet_records(files.select("file_id", "content")).where(F.col("record_no") >= 1)
-    return records.join(names, "file_id").select("file_name", "record_no", "header", "cells")
+    files = spark.read.format("binaryFile").load(path).select(F.col("path").alias("file_name"), "content")
+    return sheet_records(files).where(F.col("record_no") >= 1).select("file_name", "record_no", "header", "cells")
 
 
 def read_landed_responses(spark: SparkSession, path: str) -> DataFrame:

@@ -7,8 +7,9 @@ data (CRLF or CR inside becomes LF). Records end at CRLF, LF or CR outside quote
 needs none. Blank lines are skipped.
 
 Each sheet is one value, so it is parsed inside one task; sheets are spread over tasks by
-``mapInPandas`` and the records come out as rows, never collected anywhere. The tokenizer is a
-single regular expression applied field by field.
+``mapInArrow`` and the records come out as rows, a few thousand at a time. What else is known of a
+sheet, such as its name, goes through the parser with it. The tokenizer is a single regular
+expression applied field by field.
 """
 
 from __future__ import annotations
@@ -16,15 +17,17 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-RECORD_SCHEMA = T.StructType([
-    T.StructField("file_id", T.LongType()),
+RECORD_FIELDS = [
     T.StructField("record_no", T.IntegerType()),
     T.StructField("header", T.ArrayType(T.StringType())),
     T.StructField("cells", T.ArrayType(T.StringType())),
-])
+]
+# Records of a sheet that are handed back to Spark at a time.
+RECORDS_PER_BATCH = 4096
 
 FACTS_SCHEMA = T.StructType([
     T.StructField("file_id", T.LongType()),
@@ -84,25 +87,20 @@ def _sheet_parser():
     return parse
 
 
-def _records_fn():
+def _records_fn(known: list[str]):
     parse = _sheet_parser()
+    texts = pa.list_(pa.string())
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = {"file_id": [], "record_no": [], "header": [], "cells": []}
-            for file_id, content in zip(batch["file_id"], batch["content"]):
-                if content is None:
-                    continue
-                records, _, _ = parse(bytes(content))
-                if not records:
-                    continue
-                header = records[0]
-                for i, cells in enumerate(records):
-                    out["file_id"].append(int(file_id))
-                    out["record_no"].append(i)
-                    out["header"].append(header)
-                    out["cells"].append(cells)
-            yield pd.DataFrame(out)
+            for row, content in enumerate(batch["content"]):
+                records = parse(content.as_py())[0] if content.is_valid else []
+                for at in range(0, len(records), RECORDS_PER_BATCH):
+                    cells = records[at: at + RECORDS_PER_BATCH]
+                    same = pa.array([row] * len(cells))
+                    yield pa.RecordBatch.from_arrays(
+                        [*[batch[name].take(same) for name in known], pa.array(range(at, at + len(cells)), pa.int32()),
+                         pa.array([records[0]] * len(cells), texts), pa.array(cells, texts)], [*known, "record_no", "header", "cells"])
 
     return run
 
@@ -133,9 +131,11 @@ def _facts_fn():
 
 
 def sheet_records(sheets: DataFrame) -> DataFrame:
-    """``(file_id, record_no, header, cells)`` for every record of every sheet; record 0 is the
-    header itself, data records are numbered from 1. Zero-byte sheets give no rows."""
-    return sheets.select("file_id", "content").mapInPandas(_records_fn(), RECORD_SCHEMA)
+    """Every record of every sheet: the columns of ``sheets`` other than its ``content``, then
+    ``record_no``, ``header`` and ``cells``. Record 0 is the header itself, data records are numbered
+    from 1. Zero-byte sheets give no rows."""
+    known = [f for f in sheets.schema.fields if f.name != "content"]
+    return sheets.mapInArrow(_records_fn([f.name for f in known]), T.StructType([*known, *RECORD_FIELDS]))
 
 
 def sheet_facts(sheets: DataFrame) -> DataFrame:
