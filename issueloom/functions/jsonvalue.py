@@ -71,20 +71,31 @@ def as_integer(v: Column | str) -> Column:
     return F.when(kind(v).isin(*INTEGER_KINDS), F.try_variant_get(v, "$", "bigint"))
 
 
-def display_text(v: Column | str) -> Column:
+# A number outside of a text that VARIANT doesn't keep as written: one with a fraction or an exponent,
+# or an integer of more than 38 digits. Some texts look the same, which only costs time.
+INEXACT_NUMBER = r'(?:"\s*:|[\[,])\s*-?(?:[0-9]{39}|[0-9]+[.eE])'
+
+
+def display_text(v: Column | str, written: Column | None = None) -> Column:
     """A present JSON value as the text the export writes: ``''`` for null, strings unchanged,
     ``True``/``False`` for booleans, integers in decimal, anything else as compact JSON.
     SQL NULL (absent) stays NULL so that the caller can apply its default.
 
+    ``written`` is the value's own text where a number may need it (NULL elsewhere), since a variant keeps
+    ``1.0`` as 1 and very long integers as doubles.
+
     Casting a variant to STRING already yields the string itself, decimal digits for numbers and
     compact JSON for objects and arrays; only booleans need their capitalised form."""
     v = as_column(v)
     json_text = F.to_json(v)
+    shown = F.try_variant_get(v, "$", "string")
+    if written is not None:
+        shown = F.when(written.isNotNull() & json_text.rlike("^-?[0-9]"), written).otherwise(shown)
     return (
         F.when(v.isNull(), F.lit(None).cast("string"))
         .when(F.is_variant_null(v), F.lit(""))
         .when(json_text.isin("true", "false"), F.initcap(json_text))
-        .otherwise(F.try_variant_get(v, "$", "string"))
+        .otherwise(shown)
     )
 
 

@@ -7,24 +7,45 @@ an object's findings are put together from those of the objects in it.
 from __future__ import annotations
 
 import json
+import sys
 from itertools import chain
+from json.scanner import py_make_scanner
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def _decode_deep(text: str, **options) -> object:
+    """Decode a document that is too deep for the decoder in C. The one in Python has no limit of its own,
+    as its calls don't use the C stack."""
+    decoder = json.JSONDecoder(**options)
+    decoder.scan_once = py_make_scanner(decoder)
+    limit = sys.getrecursionlimit()
+    sys.setrecursionlimit(limit + 4 * (text.count("{") + text.count("[")))
+    try:
+        return decoder.decode(text)
+    finally:
+        sys.setrecursionlimit(limit)
+
+
 def _found_in(documents: Column, gather) -> Column:
     """ARRAY<STRING> per document: what ``gather`` made of its root, an object's (name, value) pairs.
 
     A closed object is a tuple of findings; no other JSON value is parsed to one. A root that is not
     an object, and text that is not JSON, has no findings."""
 
+    # only texts are ever looked at, so a number may be of any length
+    options = {"object_pairs_hook": lambda pairs: tuple(gather(dict(pairs).items())), "parse_int": float}
+
     def search(text: str | None) -> list[str] | None:
         if text is None:
             return None
         try:
-            root = json.loads(text, object_pairs_hook=lambda pairs: tuple(gather(dict(pairs).items())))
+            try:
+                root = json.loads(text, **options)
+            except RecursionError:
+                root = _decode_deep(text, **options)
         except ValueError:
             return []
         return list(root) if isinstance(root, tuple) else []

@@ -56,12 +56,12 @@ def option_valid(option: Column) -> Column:
     return is_falsy(option) | (F.coalesce(kind(option) == F.lit("ARRAY"), F.lit(False)) & is_object(first))
 
 
-def option_text(option: Column) -> Column:
+def option_text(option: Column, written: Column | None = None) -> Column:
     """Improvement type for a valid option value: the first element's ``value`` member, 'Others'
     for an empty option or a first element without ``value``, '' when ``value`` is null."""
     value = F.try_variant_get(option, "$[0].value", "variant")
     return F.when(is_falsy(option), F.lit(DEFAULT_OPTION)).otherwise(
-        F.coalesce(display_text(value), F.lit(DEFAULT_OPTION))
+        F.coalesce(display_text(value, written), F.lit(DEFAULT_OPTION))
     )
 
 
@@ -88,6 +88,13 @@ def with_issue_parts(elements: DataFrame, option_field: str, issue_col: str = "i
         .withColumn("_option", F.col("_f")[option_field])
         .drop("_top")
     )
+    # the values as written, for numbers that a variant would change
+    name = option_field.replace("`", "``")
+    written = F.col("issue_text") if "issue_text" in elements.columns else F.lit(None).cast("string")
+    df = df.withColumn("_written", F.from_json(written, (
+        "key string, fields struct<summary:string,created:string,status:struct<name:string>,assignee:struct<displayName:string>,"
+        f"`{name}`:array<struct<value:string>>>")))
+    df = df.withColumn("_written_option", F.get(F.col("_written.fields")[option_field], 0)["value"])
     reason = (
         F.when(~F.col("_is_obj"), F.lit("not_object"))
         .when(F.col("_key").isNull(), F.lit("key_absent"))
@@ -101,19 +108,19 @@ def with_issue_parts(elements: DataFrame, option_field: str, issue_col: str = "i
 
 def flat_columns(project_col: str = "project") -> list[Column]:
     """The seven text columns of an accepted element prepared by ``with_issue_parts``."""
-    def defaulted(value: Column, default: str) -> Column:
-        return F.coalesce(display_text(value), F.lit(default))
+    def shown(value: Column, written: str, default: str) -> Column:
+        return F.coalesce(display_text(value, F.col(f"_written.{written}")), F.lit(default))
 
     status_name = F.try_variant_get(F.col("_status"), "$.name", "variant")
     assignee_name = F.try_variant_get(F.col("_assignee"), "$.displayName", "variant")
     return [
         F.col(project_col).alias("project"),
-        F.coalesce(display_text(F.col("_key")), F.lit("")).alias("key"),
-        defaulted(status_name, DEFAULT_STATUS).alias("status"),
-        defaulted(assignee_name, DEFAULT_ASSIGNEE).alias("assignee"),
-        defaulted(F.col("_f.created"), DEFAULT_CREATED).alias("created"),
-        defaulted(F.col("_f.summary"), DEFAULT_SUMMARY).alias("summary"),
-        option_text(F.col("_option")).alias("improvement_type"),
+        shown(F.col("_key"), "key", "").alias("key"),
+        shown(status_name, "fields.status.name", DEFAULT_STATUS).alias("status"),
+        shown(assignee_name, "fields.assignee.displayName", DEFAULT_ASSIGNEE).alias("assignee"),
+        shown(F.col("_f.created"), "fields.created", DEFAULT_CREATED).alias("created"),
+        shown(F.col("_f.summary"), "fields.summary", DEFAULT_SUMMARY).alias("summary"),
+        option_text(F.col("_option"), F.col("_written_option")).alias("improvement_type"),
     ]
 
 
@@ -140,7 +147,7 @@ def first_option(elements: DataFrame, option_field: str) -> DataFrame:
     valid = option_valid(F.col("_option"))
     return parts.select(
         "response_id", "pos",
-        F.when(valid, option_text(F.col("_option"))).alias("improvement_type"),
+        F.when(valid, option_text(F.col("_option"), F.col("_written_option"))).alias("improvement_type"),
         valid.alias("option_valid"),
     )
 

@@ -12,7 +12,7 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.jsonvalue import as_integer, is_object, kind, member, with_parsed_json
+from ..functions.jsonvalue import INEXACT_NUMBER, as_integer, is_object, kind, member, with_parsed_json
 
 REASON_INVALID_JSON = "invalid_json"
 REASON_ROOT_NOT_OBJECT = "root_not_object"
@@ -30,11 +30,13 @@ def parse_responses(responses: DataFrame, body_col: str = "body", has_body: Colu
     """Parse each body once and add the response-level facts.
 
     Adds ``doc`` (VARIANT), ``issues_arr`` (ARRAY<VARIANT>, NULL unless ``issues`` is an array),
-    ``usable``, ``reason``, ``total`` and ``issue_count``, and drops the body text. ``has_body``
+    ``usable``, ``reason``, ``total`` and ``issue_count``, and drops the body text. ``issue_texts`` keeps the
+    elements' own texts where a number in them may need it, else NULL. ``has_body``
     marks rows that carry a body at all; rows without one get ``reason = 'no_payload'``.
     """
     body = F.col(body_col)
-    parsed = with_parsed_json(responses, body_col, "doc", extra={"_root_char": _first_text_char(body)})
+    written = F.when(body.rlike(INEXACT_NUMBER), F.from_json(body, "issues array<string>")["issues"])
+    parsed = with_parsed_json(responses, body_col, "doc", extra={"_root_char": _first_text_char(body), "issue_texts": written})
     issues = member("doc", "issues")
     issues_arr = F.try_variant_get(F.col("doc"), "$.issues", "array<variant>")
     bad_issues = issues.isNotNull() & issues_arr.isNull() & (
@@ -86,12 +88,14 @@ def rejected_responses(responses: DataFrame) -> DataFrame:
 
 def explode_elements(parsed: DataFrame, keep: list[str]) -> DataFrame:
     """One row per element of the ``issues`` array of each usable response, with its 0-based
-    ``pos``. Elements of every JSON type are kept; ``issue`` is the element as VARIANT."""
+    ``pos``. Elements of every JSON type are kept; ``issue`` is the element as VARIANT, and
+    ``issue_text`` its own text where a number in it may need that."""
     # ``issues_arr`` is NULL unless the response is usable and ``issues`` is an array. The outer
     # generator plus a filter on its output keeps Spark from inferring a size filter that would
     # re-evaluate the array below the generator.
-    exploded = parsed.select(*keep, F.posexplode_outer("issues_arr").alias("pos", "issue"))
-    return exploded.where(F.col("pos").isNotNull()).withColumn("pos", F.col("pos").cast("int"))
+    exploded = parsed.select(*keep, "issue_texts", F.posexplode_outer("issues_arr").alias("pos", "issue"))
+    return exploded.where(F.col("pos").isNotNull()).select(
+        *keep, F.col("pos").cast("int"), "issue", F.get("issue_texts", "pos").alias("issue_text"))
 
 
 def explode_issues(responses: DataFrame) -> DataFrame:

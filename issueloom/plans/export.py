@@ -12,7 +12,7 @@ Plan shape: scan -> parse each body once -> explode -> partial top-n per task ->
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.jsonvalue import as_integer, as_string, is_object, member
@@ -175,18 +175,23 @@ def extract_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resp.extract_payload(captures)
 
 
+def _result_pages(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """The responses that are pages of a search: usable, with an issues array, a start and a page size."""
+    parsed = resp.parse_responses(load_responses(spark, tables_dir))
+    return parsed.where(F.col("usable") & F.col("issues_arr").isNotNull()).select(
+        "fetch_run", "project", *columns,
+        as_integer(member("doc", "startAt")).alias("start_at"),
+        as_integer(member("doc", "maxResults")).alias("max_results"),
+    ).where(F.col("start_at").isNotNull() & F.col("max_results").isNotNull())
+
+
 def assemble_paged_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per fetch run and project: how its pages fit together (page step, pages present, pages
     missing below the last one, pages fetched twice) and how many distinct issues they hold.
 
     One pass: a generator emits one row per page (its startAt and maxResults) and one row per
     string issue key of the page, and a single aggregation reads both kinds of row."""
-    parsed = resp.parse_responses(load_responses(spark, tables_dir))
-    pages = parsed.where(F.col("usable") & F.col("issues_arr").isNotNull()).select(
-        "fetch_run", "project", "issues_arr",
-        as_integer(member("doc", "startAt")).alias("start_at"),
-        as_integer(member("doc", "maxResults")).alias("max_results"),
-    ).where(F.col("start_at").isNotNull() & F.col("max_results").isNotNull())
+    pages = _result_pages(spark, tables_dir, "issues_arr")
     page_row = F.struct(F.lit(True).alias("_page"), F.lit(None).cast("string").alias("key"))
     key_rows = F.transform("issues_arr", lambda x: F.struct(F.lit(False).alias("_page"),
                                                             as_string(member(x, "key")).alias("key")))
@@ -244,13 +249,33 @@ def search_urls(projects: DataFrame, base_url: str = DEFAULT_BASE_URL, option_fi
                 n: int = DEFAULT_LIMIT) -> DataFrame:
     """The search request URL of every listed project: newest first, the export's fields and the
     result cap. Nothing is fetched."""
+    url = search_url(F.col("project_key"), F.lit(n), base_url, option_field)
+    return projects.where(F.col("list_pos").isNotNull()).select("project_key", "list_pos", url.alias("url"))
+
+
+def search_url(project: Column, max_results: Column, base_url: str = DEFAULT_BASE_URL,
+               option_field: str = DEFAULT_OPTION_FIELD) -> Column:
+    """The URL of a search for the newest ``max_results`` issues of ``project``."""
     fields = ",".join(SEARCH_FIELDS + (option_field,))
-    jql = F.concat(F.lit("project="), F.col("project_key"), F.lit(" ORDER BY created DESC"))
-    url = F.concat(
+    jql = F.concat(F.lit("project="), project, F.lit(" ORDER BY created DESC"))
+    return F.concat(
         F.lit(base_url + SEARCH_ENDPOINT + "?jql="), form_encode(jql),
-        F.lit("&fields="), form_encode(F.lit(fields)), F.lit("&maxResults="), form_encode(F.lit(str(n))),
+        F.lit("&fields="), form_encode(F.lit(fields)), F.lit("&maxResults="), max_results.cast("string"),
     )
-    return projects.where(F.col("list_pos").isNotNull()).select("project_key", "list_pos", url.alias("url"))
+
+
+def missing_page_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The requests that would complete the latest fetch of each project: one for every page that should
+    begin below the total that the tracker reported, and that hasn't been fetched."""
+    pages = _result_pages(spark, tables_dir, "fetched_at", "total")
+    fetched = pages.groupBy("project", "fetch_run").agg(
+        F.max("fetched_at").alias("fetched_at"), F.min("max_results").alias("step"), F.max("total").alias("total"),
+        F.collect_set("start_at").alias("starts"))
+    latest = fetched.groupBy("project").agg(F.max(F.struct("fetched_at", "fetch_run", "step", "total", "starts")).alias("f"))
+    expected = F.when((F.col("f.step") > 0) & (F.col("f.total") > 0), F.sequence(F.lit(0).cast("bigint"), F.col("f.total") - 1, F.col("f.step")))
+    missing = latest.select("f.fetch_run", "project", "f.step", F.explode(F.array_except(expected, "f.starts")).alias("start_at"))
+    url = F.concat(search_url(F.col("project"), F.col("step")), F.lit("&startAt="), F.col("start_at").cast("string"))
+    return missing.select("fetch_run", "project", "start_at", url.alias("url"))
 
 
 def build_search_requests(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -210,3 +210,37 @@ SQL_STATEMENTS = [
     ("duplicate_file_contents", duplicate_file_contents, DUPLICATE_FILE_CONTENTS_SQL),
     ("file_inventory_by_kind", file_inventory_by_kind, FILE_INVENTORY_BY_KIND_SQL),
 ]
+
+
+def config_settings(files: DataFrame) -> DataFrame:
+    """One row per setting line in the files' ``content``, beside their other columns: ``line`` (its
+    number), ``setting`` and ``value``, the texts before and after its first '='. Lines without '=' and
+    those that start with '#' are no settings. Invalid UTF-8 reads as U+FFFD."""
+    lines = F.split(F.make_valid_utf8(F.col("content").cast("string")), "\r\n|\n|\r")
+    rows = files.select(*[c for c in files.columns if c != "content"], F.posexplode(lines).alias("line", "text"))
+    name = F.substring_index("text", "=", 1)
+    return rows.where(F.contains("text", F.lit("=")) & ~F.startswith("text", F.lit("#"))).select(
+        "*", name.alias("setting"), F.substring("text", F.length(name) + 2, F.length("text")).alias("value")).drop("text")
+
+
+def config_setting_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every setting that differs between a config file and its version in the listing before that has it.
+
+    Each version's settings count as the new values of that version and as the old values of the next, and
+    one aggregation lays both side by side. Only settings are shuffled, never whole files."""
+    entries = load_entries(spark, tables_dir, ["entry_id", "listing_id", "listed_at", "remote_dir", "file_name", "kind", "content"])
+    configs = entries.where((F.col("kind") == KIND_FILE) & F.lower("file_name").endswith(".cfg") & F.col("content").isNotNull())
+    versions = Window.partitionBy("remote_dir", "file_name").orderBy(*_listing_order(), "entry_id")
+    this = F.struct("entry_id", "listing_id", "remote_dir", "file_name")
+    order = configs.select("entry_id", this.alias("this"), F.lead(this).over(versions).alias("next"),
+                           F.lag("entry_id").over(versions).isNotNull().alias("compared"))
+    settings = config_settings(configs.select("entry_id", "content")).join(order, "entry_id")
+    value, nothing = F.struct("line", "value"), F.lit(None).cast("struct<line:int,value:string>")
+    sides = F.array(F.when(F.col("compared"), F.struct(F.col("this").alias("entry"), nothing.alias("old"), value.alias("new"))),
+                    F.when(F.col("next").isNotNull(), F.struct(F.col("next").alias("entry"), value.alias("old"), nothing.alias("new"))))
+    # of a name that a file repeats, the last line counts
+    both = (settings.select("setting", F.explode(F.array_compact(sides)).alias("side")).groupBy("side.entry", "setting")
+            .agg(F.max("side.old")["value"].alias("old_value"), F.max("side.new")["value"].alias("new_value")))
+    change = F.when(F.col("old_value").isNull(), "added").when(F.col("new_value").isNull(), "removed").otherwise("changed")
+    return both.where(~F.col("old_value").eqNullSafe(F.col("new_value"))).select(
+        "entry.*", "setting", change.alias("change"), "old_value", "new_value")
