@@ -83,33 +83,37 @@ def export_captured_issues(spark: SparkSession, tables_dir: str, option_field: s
     return export_from_parsed(parsed, option_field, n)
 
 
-def export_run_report(spark: SparkSession, tables_dir: str, option_field: str = DEFAULT_OPTION_FIELD,
-                      n: int = DEFAULT_LIMIT) -> DataFrame:
-    """Per fetch run and project: responses, usable responses, the largest reported total,
-    candidates, how many were ranked, accepted and rejected.
+def export_rows(parsed: DataFrame, option_field: str, n: int) -> DataFrame:
+    """All that an export needs to know, from one pass over the parsed bodies: for each response a row of
+    facts (``is_fact``, ``usable``, ``response_reason``, ``total``, ``issue_count``), and the ranks 1..n of the
+    candidates of every ``(fetch_run, project)``, prepared by ``with_issue_parts``.
 
-    One pass over the parsed bodies: a single generator emits, per response, one fact row and one
-    row per issue element. Fact rows form one window group each, so the ``rank <= n`` filter never
-    drops them while elements keep their partial top-n before the shuffle; one aggregation then
-    reads both kinds of row."""
-    parsed = resp.parse_responses(load_responses(spark, tables_dir))
-    fact = F.struct(F.lit(-1).alias("pos"), F.lit(None).cast("variant").alias("issue"))
+    A single generator emits both kinds of row. Fact rows form one window group each, so the ``rank <= n``
+    filter never drops them while elements keep their partial top-n before the shuffle."""
+    def entry(pos: Column, issue: Column, text: Column) -> Column:
+        return F.struct(pos.cast("int").alias("pos"), issue.alias("issue"), text.alias("issue_text"))
+
+    fact = entry(F.lit(-1), F.lit(None).cast("variant"), F.lit(None).cast("string"))
     elements = F.transform(F.coalesce("issues_arr", F.array().cast("array<variant>")),
-                           lambda x, i: F.struct(i.alias("pos"), x.alias("issue")))
-    rows = parsed.select("response_id", "fetch_run", "project", "usable", "total", "issue_count",
-                         F.inline(F.concat(F.array(fact), elements)))
-    rows = rows.withColumn("_fact", F.col("pos") < 0).withColumn(
-        "_group", F.when(F.col("_fact"), F.col("response_id"))).select("*", *iss.ranking_columns())
+                           lambda x, i: entry(i, x, F.get("issue_texts", i)))
+    rows = parsed.select("response_id", "fetch_run", "project", "fetched_at", "usable", F.col("reason").alias("response_reason"),
+                         "total", "issue_count", F.inline(F.concat(F.array(fact), elements)))
+    rows = rows.withColumn("is_fact", F.col("pos") < 0).withColumn(
+        "_group", F.when(F.col("is_fact"), F.col("response_id"))).select("*", *iss.ranking_columns())
     order = [F.col("_created_at").desc_nulls_last(), F.col("_key_text").desc_nulls_last(),
              F.col("response_id").asc(), F.col("pos").asc()]
-    limited = iss.with_issue_parts(top_n(rows, ["fetch_run", "project", "_group"], order, n), option_field)
-    fact_usable = F.col("_fact") & F.col("usable")
-    out = limited.groupBy("fetch_run", "project").agg(
-        F.count_if(F.col("_fact")).alias("responses"),
+    return iss.with_issue_parts(top_n(rows, ["fetch_run", "project", "_group"], order, n), option_field)
+
+
+def report_of(rows: DataFrame, n: int) -> DataFrame:
+    """The run report of the rows that ``export_rows`` gives."""
+    fact_usable = F.col("is_fact") & F.col("usable")
+    out = rows.groupBy("fetch_run", "project").agg(
+        F.count_if(F.col("is_fact")).alias("responses"),
         F.count_if(fact_usable).alias("usable"),
         F.max(F.when(fact_usable, F.col("total"))).cast("bigint").alias("reported_total"),
         F.coalesce(F.sum(F.when(fact_usable, F.col("issue_count"))), F.lit(0)).cast("bigint").alias("candidates"),
-        F.count_if(~F.col("_fact") & F.col("reason").isNull()).alias("accepted"),
+        F.count_if(~F.col("is_fact") & F.col("reason").isNull()).alias("accepted"),
     ).withColumn("ranked", F.least(F.col("candidates"), F.lit(n).cast("bigint")))
     return out.select(
         "fetch_run", "project", "responses", "usable", "reported_total", "candidates", "ranked", "accepted",
@@ -117,6 +121,14 @@ def export_run_report(spark: SparkSession, tables_dir: str, option_field: str =
     )
 
 
+def export_run_report(spark: SparkSession, tables_dir: str, option_field: str = DEFAULT_OPTION_FIELD,
+                      n: int = DEFAULT_LIMIT) -> DataFrame:
+    """Per fetch run and project: responses, usable responses, the largest reported total,
+    candidates, how many were ranked, accepted and rejected."""
+    parsed = resp.parse_responses(load_responses(spark, tables_dir))
+    return report_of(export_rows(parsed, option_field, n), n)
+
+
 def rejected_issue_reasons(spark: SparkSession, tables_dir: str, option_field: str = DEFAULT_OPTION_FIELD,
                            n: int = DEFAULT_LIMIT) -> DataFrame:
     """Why ranked candidates were lost, per project and reason (candidates beyond rank n are never

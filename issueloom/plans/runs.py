@@ -15,39 +15,65 @@ from pyspark.sql import functions as F
 from ..operators import issues as iss
 from ..operators import responses as resp
 from ..sources import sinks
-from ..sources.tables import table_path
+from ..sources.files import read_exact_csv, read_landed_responses
+from ..sources.tables import materialize, table_path, use_json_rules
 from . import export, filepull, merge, snapshots
 from .archive import current_from_archive
 from .exportlog import current_state, load_log
 from .history import issue_status_history
 
+# Records of completed loads.
+PULLED = "remote_dir string, files long"
+COPIED = "listing_id long"
 
-def run_issue_export(spark: SparkSession, tables_dir: str, out_dir: str, feed: str,
-                     option_field: str = export.DEFAULT_OPTION_FIELD, n: int = export.DEFAULT_LIMIT) -> DataFrame:
-    """Export the landed responses of one feed.
 
-    Writes under ``out_dir``: ``issues/feed=<feed>`` (CSV in the export dialect, header
-    ``Project,Key,...``), ``rejected_responses/feed=<feed>`` and ``rejected_issues/feed=<feed>``
-    (Parquet quarantines with reasons). Feeding the same responses under a new feed appends them
-    again; re-running a stopped feed replaces that feed's folders, so no (fetch_run, project)
-    batch is lost or repeated. Returns the per-run report of what was kept and lost."""
+def _write_export(parsed: DataFrame, out_dir: str, feed: str, option_field: str, n: int, crlf: bool = False) -> DataFrame:
+    """Export parsed responses as feed ``feed`` under ``out_dir``.
+
+    Writes ``issues/feed=<feed>`` (CSV in the export dialect, header ``Project,Key,...``),
+    ``rejected_responses/feed=<feed>`` and ``rejected_issues/feed=<feed>`` (Parquet quarantines with
+    reasons). Another feed is added next to the earlier ones; a feed that runs again replaces its own
+    folders, so no (fetch_run, project) batch is lost or repeated. Each body is parsed once: what the three
+    outputs and the returned report need is saved first."""
     if not re.fullmatch(r"[A-Za-z0-9_.-]+", feed):
         raise ValueError("feed must be a simple name")
     base = out_dir.rstrip("/")
-    parsed = resp.parse_responses(export.load_responses(spark, tables_dir))
-    ranked = export.ranked_candidates(parsed, option_field, n)
-    issues_out = ranked.where(F.col("reason").isNull()).select(*iss.flat_columns())
-    sinks.write_csv(issues_out, f"{base}/issues/feed={feed}", list(iss.ISSUE_CSV_HEADER), mode="overwrite")
-    parsed.where(~F.col("usable")).select("response_id", "fetch_run", "project", "fetched_at", "reason").write.mode(
+    facts = ["response_id", "fetch_run", "fetched_at", "is_fact", "usable", "response_reason", "total", "issue_count", "pos", "reason"]
+    rows = materialize(export.export_rows(parsed, option_field, n).select(*facts, *iss.flat_columns()))
+    issues = rows.where(~F.col("is_fact"))
+    write = sinks.write_crlf_csv if crlf else sinks.write_csv
+    write(issues.where("reason IS NULL").select(*iss.ISSUE_COLUMNS), f"{base}/issues/feed={feed}", list(iss.ISSUE_CSV_HEADER), mode="overwrite")
+    rows.where(F.col("is_fact") & ~F.col("usable")).select(
+        "response_id", "fetch_run", "project", "fetched_at", F.col("response_reason").alias("reason")).write.mode(
         "overwrite").parquet(f"{base}/rejected_responses/feed={feed}")
-    ranked.where(F.col("reason").isNotNull()).select("fetch_run", "response_id", "pos", "project", "reason").write.mode(
+    issues.where("reason IS NOT NULL").select("fetch_run", "response_id", "pos", "project", "reason").write.mode(
         "overwrite").parquet(f"{base}/rejected_issues/feed={feed}")
-    return export.export_run_report(spark, tables_dir, option_field, n)
+    return export.report_of(rows, n)
+
+
+def run_issue_export(spark: SparkSession, tables_dir: str, out_dir: str, feed: str,
+                     option_field: str = export.DEFAULT_OPTION_FIELD, n: int = export.DEFAULT_LIMIT) -> DataFrame:
+    """Export the landed responses as one feed and return the report of what was kept and lost."""
+    return _write_export(resp.parse_responses(export.load_responses(spark, tables_dir)), out_dir, feed, option_field, n)
+
+
+def run_captured_export(spark: SparkSession, tables_dir: str, out_dir: str, feed: str,
+                        option_field: str = export.DEFAULT_OPTION_FIELD, n: int = export.DEFAULT_LIMIT) -> DataFrame:
+    """The same export from browser-captured result pages. Pages without a payload are set aside too."""
+    pages = export.load_captures_as_responses(spark, tables_dir)
+    return _write_export(resp.parse_responses(pages, has_body=F.col("has_body")), out_dir, feed, option_field, n)
+
+
+def run_landed_export(spark: SparkSession, folder: str, out_dir: str, feed: str,
+                      option_field: str = export.DEFAULT_OPTION_FIELD, n: int = export.DEFAULT_LIMIT) -> DataFrame:
+    """The same export from a folder with one file per response, for spreadsheets: records end in CRLF."""
+    use_json_rules(spark)
+    return _write_export(resp.parse_responses(read_landed_responses(spark, folder)), out_dir, feed, option_field, n, crlf=True)
 
 
 def read_issue_export(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The accumulated issue table written by ``run_issue_export`` (all feeds)."""
-    return sinks.read_csv(spark, f"{out_dir.rstrip('/')}/issues", list(iss.ISSUE_COLUMNS), list(iss.ISSUE_CSV_HEADER))
+    """The accumulated issue table that the exports of all feeds wrote."""
+    return read_exact_csv(spark, f"{out_dir.rstrip('/')}/issues", list(iss.ISSUE_COLUMNS))
 
 
 def run_summary_merge(spark: SparkSession, tables_dir: str, output: str) -> DataFrame:
@@ -64,66 +90,51 @@ def run_summary_merge(spark: SparkSession, tables_dir: str, output: str) -> Data
     return merge.source_counts(spark, tables_dir)
 
 
+def _completed(spark: SparkSession, dest_root: str, schema: str) -> DataFrame:
+    """What earlier runs have finished loading into ``dest_root``, as they recorded it beside it."""
+    path = f"{dest_root.rstrip('/')}-completed"
+    return spark.read.schema(schema).parquet(path) if sinks.path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
+def _load(files: DataFrame, folder_of: str, completed: DataFrame, dest_root: str) -> None:
+    """Write ``files`` with one folder for each value of ``folder_of``, then record what is ``completed``.
+
+    A run that stops in between leaves no record, so the next one loads the same folders again and
+    replaces what is in them. Spark escapes folder names, so different values never share a folder."""
+    files.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(folder_of).parquet(dest_root)
+    completed.write.mode("append").parquet(f"{dest_root.rstrip('/')}-completed")
+
+
 def run_file_pull(spark: SparkSession, tables_dir: str, dest_root: str, skip_if: str = "exists") -> DataFrame:
-    """Load each remote directory into its own destination under ``dest_root`` once.
-
-    ``skip_if="exists"`` skips a destination that exists; ``"non_empty"`` skips only one that
-    holds data, so a pull that loaded nothing is retried. The destinations already taken are read
-    from one listing of ``dest_root``; the remaining directories are written in one job, one
-    folder per directory. Returns the rows loaded by this run."""
-    rule = "non_empty" if skip_if == "non_empty" else "exists"
-    files = filepull.first_listing_files(filepull.load_entries(spark, tables_dir), require_files=(rule == "non_empty"))
-    named = files.withColumn("dest", F.regexp_replace(F.regexp_replace(F.col("remote_dir"), r"^/+|/+$", ""),
-                                                      r"[^A-Za-z0-9._-]", "_"))
-    taken = _taken_destinations(spark, dest_root, rule)
-    if taken:
-        named = named.where(~F.col("dest").isin(taken))
-    named.write.mode("append").partitionBy("dest").parquet(dest_root)
-    return named.drop("dest")
-
-
-def _taken_destinations(spark: SparkSession, dest_root: str, rule: str) -> list[str]:
-    """Names of the destination folders under ``dest_root`` that are taken under ``rule``."""
-    if not sinks.path_exists(spark, dest_root):
-        return []
-    fs, root = sinks._hadoop_fs(spark, dest_root)
-    names = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("dest="):
-            folder = f"{dest_root.rstrip('/')}/{name}"
-            if rule == "exists" or sinks.holds_data(spark, folder):
-                names.append(name[len("dest="):])
-    return names
+    """Load each remote directory into a folder of its own under ``dest_root`` once.
+
+    ``skip_if="exists"`` skips a directory that an earlier run has loaded; ``"non_empty"`` skips it only if
+    that run found files in it, so a pull that loaded nothing is retried. Returns the rows loaded by this run."""
+    if skip_if not in ("exists", "non_empty"):
+        raise ValueError("skip_if must be 'exists' or 'non_empty'")
+    done = _completed(spark, dest_root, PULLED).where(F.lit(skip_if == "exists") | (F.col("files") > 0))
+    entries = filepull.load_entries(spark, tables_dir).join(materialize(done), "remote_dir", "left_anti")
+    files = filepull.first_listing_files(entries, require_files=skip_if == "non_empty")
+    loaded = files.groupBy("remote_dir").agg(F.count("*").alias("files"))
+    completed = materialize(entries.select("remote_dir").distinct().join(loaded, "remote_dir", "left").select("remote_dir", F.coalesce("files", F.lit(0)).alias("files")))
+    _load(files.withColumn("dest", F.col("remote_dir")), "dest", completed, dest_root)
+    return files
 
 
 def run_incremental_pull(spark: SparkSession, tables_dir: str, dest_root: str) -> DataFrame:
-    """Copy only added and changed files of every listing into ``dest_root`` (one folder per
-    listing, with the file bytes), and record removals. Listings already copied by an earlier
-    run are skipped, so a restart resumes after the last completed listing."""
-    changes = filepull.incremental_file_pull(spark, tables_dir)
-    done = _copied_listings(spark, dest_root)
-    if done:
-        changes = changes.where(~F.col("listing_id").isin(done))
+    """Copy only added and changed files of every listing into ``dest_root`` (one folder per listing, with
+    the file bytes), and record removals. Listings that an earlier run has completed are skipped. Returns the
+    changes that this run copied."""
+    done = materialize(_completed(spark, dest_root, COPIED))
+    changes = filepull.incremental_file_pull(spark, tables_dir).join(done, "listing_id", "left_anti")
     entries = filepull.load_entries(spark, tables_dir, ["listing_id", "remote_dir", "file_name", "kind", "content"])
     with_bytes = changes.join(entries.where(F.col("kind") == "file").drop("kind"),
                               ["listing_id", "remote_dir", "file_name"], "left")
-    with_bytes.write.mode("append").partitionBy("listing_id").parquet(dest_root)
+    listings = materialize(entries.select("listing_id").distinct().join(done, "listing_id", "left_anti"))
+    _load(with_bytes, "listing_id", listings, dest_root)
     return changes
 
 
-def _copied_listings(spark: SparkSession, dest_root: str) -> list[int]:
-    if not sinks.path_exists(spark, dest_root):
-        return []
-    fs, root = sinks._hadoop_fs(spark, dest_root)
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("listing_id="):
-            out.append(int(name[len("listing_id="):]))
-    return out
-
-
 def run_state_upsert(spark: SparkSession, tables_dir: str, state_root: str, version: int) -> DataFrame:
     """Write version ``version`` of the current issue table: the export's newest rows updated
     from newer snapshots and extended by issues only snapshots know. Running the same version

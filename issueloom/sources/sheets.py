@@ -39,8 +39,9 @@ FACTS_SCHEMA = T.StructType([
 ])
 
 
-def _sheet_parser():
-    """Build the parser as a closure so that it travels to the workers by value."""
+def _sheet_parser(unify_breaks: bool = True):
+    """Build the parser as a closure so that it travels to the workers by value. ``unify_breaks`` makes
+    every line break inside a quoted cell an LF."""
     import re
 
     # A quoted field (with any text up to the delimiter after its closing quote), a quoted field
@@ -63,7 +64,10 @@ def _sheet_parser():
             quoted, tail, open_quoted, bare, delim = m.groups()
             if quoted is not None or open_quoted is not None:
                 inner = quoted if quoted is not None else open_quoted
-                value = inner.replace('""', '"').replace("\r\n", "\n").replace("\r", "\n") + (tail or "")
+                value = inner.replace('""', '"')
+                if unify_breaks:
+                    value = value.replace("\r\n", "\n").replace("\r", "\n")
+                value += tail or ""
                 blank = False
             else:
                 value = bare
@@ -87,8 +91,8 @@ def _sheet_parser():
     return parse
 
 
-def _records_fn(known: list[str]):
-    parse = _sheet_parser()
+def _records_fn(known: list[str], unify_breaks: bool):
+    parse = _sheet_parser(unify_breaks)
     texts = pa.list_(pa.string())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,12 +134,12 @@ def _facts_fn():
     return run
 
 
-def sheet_records(sheets: DataFrame) -> DataFrame:
+def sheet_records(sheets: DataFrame, unify_breaks: bool = True) -> DataFrame:
     """Every record of every sheet: the columns of ``sheets`` other than its ``content``, then
     ``record_no``, ``header`` and ``cells``. Record 0 is the header itself, data records are numbered
-    from 1. Zero-byte sheets give no rows."""
+    from 1. Zero-byte sheets give no rows. ``unify_breaks`` makes every line break in a cell an LF."""
     known = [f for f in sheets.schema.fields if f.name != "content"]
-    return sheets.mapInArrow(_records_fn([f.name for f in known]), T.StructType([*known, *RECORD_FIELDS]))
+    return sheets.mapInArrow(_records_fn([f.name for f in known], unify_breaks), T.StructType([*known, *RECORD_FIELDS]))
 
 
 def sheet_facts(sheets: DataFrame) -> DataFrame:

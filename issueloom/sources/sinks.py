@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,6 +39,26 @@ def write_csv(df: DataFrame, path: str, headers: list[str] | None = None, mode:
     out.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
+def write_crlf_csv(df: DataFrame, path: str, headers: list[str], mode: str = "append") -> None:
+    """``write_csv`` for spreadsheets: every record, and each file's header, ends in CRLF, while line breaks
+    inside a field stay as they are. Spark's CSV writer would turn those into record ends, so the records
+    are put together here and written as text."""
+    def field(name: str):
+        text = F.coalesce(F.col(name), F.lit(""))
+        return F.when(text.rlike('[,"\r\n]'), F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(text)
+
+    header = ",".join(headers)
+
+    def with_header(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.RecordBatch.from_arrays([pa.array([header])], ["value"])
+        yield from (pa.RecordBatch.from_arrays([batch["value"]], ["value"]) for batch in batches)
+
+    records = df.select(F.concat_ws(",", *map(field, df.columns)).alias("value"))
+    if records.rdd.getNumPartitions() == 0:
+        records = records.repartition(1)
+    records.mapInArrow(with_header, "value string").write.mode(mode).option("lineSep", "\r\n").text(path)
+
+
 def read_csv(spark: SparkSession, path: str, columns: list[str], headers: list[str] | None = None) -> DataFrame:
     """Read a CSV table written by ``write_csv``; all values as text, an empty field as ''."""
     names = headers or columns
@@ -69,6 +91,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Addresses (with ``scheme://``) of the folders directly in ``path``."""
+    fs, hpath = _hadoop_fs(spark, path)
+    return [re.sub(r"^(\w+):/(?!/)", r"\1:///", x.getPath().toString()) for x in fs.listStatus(hpath) if x.isDirectory()]
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     fs, hpath = _hadoop_fs(spark, path)
     return bool(fs.getFileStatus(hpath).isFile())

@@ -32,17 +32,17 @@ def test_scan_csv_dialect(spark):
     assert rows == [(1, ["1", "a, b"]), (2, ["2", 'say "hi"']), (3, ["3", "x\ny"]), (4, ["4"])]
 
 
-def test_read_landed_responses(spark):
-    d = tempfile.mkdtemp(prefix="run-")
-    # Made-up landed responses: one usable, one truncated.
-    for project, body in (("ALPHA", '{"total":1,"issues":[{"key":"ALPHA-1","fields":{}}]}'), ("BETA", '{"tot')):
-        os.makedirs(os.path.join(d, f"project={project}"))
-        with open(os.path.join(d, f"project={project}", "r1.json"), "w", encoding="utf-8") as fh:
-            fh.write(body)
-    landed = files.read_landed_responses(spark, d)
-    parsed = resp.parse_responses(landed.withColumn("response_id", F.monotonically_increasing_id()))
-    got = {r.project: (r.usable, r.reason, r.total) for r in parsed.collect()}
-    assert got == {"ALPHA": (True, None, 1), "BETA": (False, "invalid_json", None)}
+def test_read_landed_responses(spark, tmp_path):
+    # Made-up landed responses: one usable, one truncated, one empty, one in a project with an odd name.
+    bodies = {(1, 7, "ALPHA"): '{"total":1,"issues":[{"key":"ALPHA-1","fields":{}}]}', (2, 7, "BETA"): '{"tot', (3, 8, "BETA"): "", (4, 8, "a/b =%"): " {}"}
+    for place, body in bodies.items():
+        path = tmp_path / files.landed_file(*place)
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(body)
+    parsed = resp.parse_responses(files.read_landed_responses(spark, str(tmp_path)))
+    got = {(r.response_id, r.fetch_run, r.project): (r.usable, r.reason, r.total) for r in parsed.collect()}
+    assert list(got) and got == {(1, 7, "ALPHA"): (True, None, 1), (2, 7, "BETA"): (False, "invalid_json", None),
+                                 (3, 8, "BETA"): (False, "invalid_json", None), (4, 8, "a/b =%"): (True, None, None)}
 
 
 def test_union_sources_and_counts(spark):

@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from issueloom.operators.issues import ISSUE_COLUMNS, ISSUE_CSV_HEADER
-from issueloom.sources import sinks
+from issueloom.sources import files, sinks
 
 
 def _issues(spark):
@@ -75,3 +75,17 @@ def test_versioned_upsert(spark):
     sinks.upsert_versioned(b, root, ["key"], 1)
     got = sorted(tuple(r) for r in sinks.read_versioned(spark, root, a.schema).collect())
     assert got == [("k1", 1), ("k2", 2), ("k3", 2)]
+
+
+def test_crlf_ends_records_only(spark, tmp_path):
+    """Invented texts with every kind of line break inside fields."""
+    rows = [("a\nb", 'say "x"'), ("c\r\nd", "plain"), ("e\rf", None), (" g ", ""), ("", "\u2028,")]
+    table = spark.createDataFrame(rows, "x string, y string").coalesce(1)
+    path = f"{tmp_path}/csv"
+    sinks.write_crlf_csv(table, path, ["X", "Y"])
+    written = b"".join(x.read_bytes() for x in (tmp_path / "csv").glob("part-*"))
+    assert written == 'X,Y\r\n"a\nb","say ""x"""\r\n"c\r\nd",plain\r\n"e\rf",\r\n g ,\r\n,"\u2028,"\r\n'.encode()
+    sinks.write_crlf_csv(table, path, ["X", "Y"])
+    sinks.write_crlf_csv(table.limit(0), path, ["X", "Y"])
+    found = sorted(tuple(x) for x in files.read_exact_csv(spark, path, ["x", "y"]).collect())
+    assert found == sorted([(x, y or "") for x, y in rows] * 2)
