@@ -136,12 +136,13 @@ def run_incremental_pull(spark: SparkSession, tables_dir: str, dest_root: str) -
 
 
 def run_state_upsert(spark: SparkSession, tables_dir: str, state_root: str, version: int) -> DataFrame:
-    """Write version ``version`` of the current issue table: the export's newest rows updated
-    from newer snapshots and extended by issues only snapshots know. Running the same version
-    again on the same input writes the same table."""
+    """Bring the current issue table in ``state_root`` up to date: the export's newest rows updated from
+    newer snapshots and extended by issues only snapshots know. Only rows that differ from the versions
+    before ``version`` are added. Running the same version again on the same input writes the same rows."""
     table = snapshots.upsert_issue_snapshots(spark, tables_dir)
-    sinks.upsert_versioned(table, state_root, ["key"], version)
-    return sinks.read_versioned(spark, state_root, table.schema)
+    known = sinks.read_newest(spark, state_root, table.schema, ["key"], before=version)
+    sinks.write_epoch(table.subtract(known), state_root, version)
+    return sinks.read_newest(spark, state_root, table.schema, ["key"])
 
 
 def run_current_state(spark: SparkSession, tables_dir: str, table: str, path: str, buckets: int = 64) -> DataFrame:

@@ -1,5 +1,5 @@
-"""Table sinks: the export's CSV dialect, write-once destinations, restart-safe batch writes and
-key upserts into a versioned table.
+"""Table sinks: the export's CSV dialect, write-once destinations and restart-safe batch writes, also
+of changes to keyed tables.
 
 All writers go through Spark's committed file output, so a failed task or a lost executor never
 leaves a partial result behind; the re-run of a job that stopped part-way rewrites the same
@@ -147,57 +147,19 @@ def read_epochs(spark: SparkSession, root: str, schema: T.StructType, before: in
     ``before`` (the epoch number is read from the folder names)."""
     if not path_exists(spark, root):
         return spark.createDataFrame([], schema)
-    with_epoch = T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType())])
-    df = spark.read.schema(with_epoch).parquet(root)
+    fields = [f for f in schema.fields if f.name != "epoch"]
+    df = spark.read.schema(T.StructType([*fields, T.StructField("epoch", T.LongType())])).parquet(root)
     if before is not None:
         df = df.where(F.col("epoch") < F.lit(before))
     return df.select(*schema.fieldNames())
 
 
-_VERSION = re.compile(r"^v=(\d+)$")
+def read_newest(spark: SparkSession, root: str, schema: T.StructType, keys: list[str], before: int | None = None) -> DataFrame:
+    """A keyed table whose changes were written by ``write_epoch``: the row of each key's last epoch.
 
-
-def latest_version(spark: SparkSession, root: str) -> int | None:
-    """Highest committed version number of a versioned table (a ``v=<n>`` folder with a commit
-    marker), or None."""
-    fs, hpath = _hadoop_fs(spark, root)
-    if not fs.exists(hpath):
-        return None
-    best = None
-    for status in fs.listStatus(hpath):
-        m = _VERSION.match(status.getPath().getName())
-        if m and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            best = max(best or 0, int(m.group(1)))
-    return best
-
-
-def read_versioned(spark: SparkSession, root: str, schema) -> DataFrame:
-    v = latest_version(spark, root)
-    if v is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/v={v}")
-
-
-def upsert_versioned(updates: DataFrame, root: str, keys: list[str], version: int) -> None:
-    """Write version ``version`` of a keyed table: the previous version's rows whose key is not in
-    ``updates``, plus ``updates``. Writing the same version again after a restart gives the same
-    table, and readers only ever see committed versions."""
-    spark = updates.sparkSession
-    prev_v = latest_version(spark, root)
-    if prev_v is not None and prev_v >= version:
-        prev_v = max([v for v in _committed_versions(spark, root) if v < version], default=None)
-    out = updates
-    if prev_v is not None:
-        prev = spark.read.schema(updates.schema).parquet(f"{root.rstrip('/')}/v={prev_v}")
-        out = prev.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
-    out.write.mode("overwrite").parquet(f"{root.rstrip('/')}/v={version}")
-
-
-def _committed_versions(spark: SparkSession, root: str) -> list[int]:
-    fs, hpath = _hadoop_fs(spark, root)
-    out = []
-    for status in fs.listStatus(hpath):
-        m = _VERSION.match(status.getPath().getName())
-        if m and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(m.group(1)))
-    return out
+    A writer adds only the rows that changed, so its work doesn't grow with the table."""
+    with_epoch = T.StructType([*schema.fields, T.StructField("epoch", T.LongType())])
+    rows = read_epochs(spark, root, with_epoch, before)
+    others = [c for c in schema.fieldNames() if c not in keys]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), "epoch").alias("_row"))
+    return newest.select(*[F.col(c) if c in keys else F.col("_row")[c].alias(c) for c in schema.fieldNames()])

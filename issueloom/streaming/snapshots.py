@@ -2,11 +2,12 @@
 
 The newest state is a streaming aggregation (``max`` of an ordered struct per issue) held in the
 checkpointed state store, so a late or redelivered snapshot can never roll an issue back. Each
-batch's changed issues are upserted into a versioned state table.
+batch adds its changed issues to the state table, whose readers take the newest row of each issue.
 
 Hourly counts use a two-hour watermark on fetch time: duplicates of a snapshot are dropped while
 they can still meet their original (``dropDuplicatesWithinWatermark``), and rows older than the
-watermark are left out of their window as late.
+watermark are left out of their window as late. A window is written once, when the watermark closes it;
+until then its count is in the state store, where readers find it.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..plans.snapshots import state_columns
-from ..sources.sinks import new_scratch_path, read_versioned, upsert_versioned
+from ..sources.sinks import new_scratch_path, read_epochs, read_newest, write_epoch
 from ..sources.tables import table_path, use_json_rules
 from .common import landing_stream, run
 
@@ -53,32 +54,40 @@ def start_latest_snapshot_stream(spark: SparkSession, landing_dir: str, state_di
     def batch(df: DataFrame, epoch_id: int) -> None:
         changed = df.select("issue_key", *[F.col(f"_s.{c}").alias(c) for c in
                                            ("snapshot_id", "fetched_at", "status", "assignee", "summary", "resolved")])
-        upsert_versioned(changed, state_dir, ["issue_key"], epoch_id)
+        write_epoch(changed, state_dir, epoch_id)
 
     return run(_writer(newest, batch, checkpoint_dir, until_done, "update").start(), until_done)
 
 
 def read_latest_snapshot_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    return read_versioned(spark, state_dir, STATE_SCHEMA)
+    return read_newest(spark, state_dir, STATE_SCHEMA, ["issue_key"])
 
 
 def start_hourly_counts_stream(spark: SparkSession, landing_dir: str, counts_dir: str, checkpoint_dir: str,
                                until_done: bool = False, files_per_batch: int | None = 1):
-    """Count distinct snapshots per UTC hour of fetch time into ``counts_dir`` (one row per
-    window, updated as rows arrive; a window is final once the watermark passes its end)."""
+    """Count distinct snapshots per UTC hour of fetch time. Each hour is added to ``counts_dir`` once, when
+    it closes."""
     stream = landing_stream(spark, landing_dir, files_per_batch)
     deduped = stream.withWatermark("fetched_at", LATE_ALLOWANCE).dropDuplicatesWithinWatermark(["snapshot_id"])
     counts = deduped.groupBy(F.window("fetched_at", "1 hour")).agg(F.count("*").alias("snapshots"))
 
     def batch(df: DataFrame, epoch_id: int) -> None:
-        rows = df.select(F.col("window.start").alias("window_start"), F.col("snapshots").cast("bigint"))
-        upsert_versioned(rows, counts_dir, ["window_start"], epoch_id)
+        write_epoch(df.select(F.col("window.start").alias("window_start"), F.col("snapshots").cast("bigint")), counts_dir, epoch_id)
 
-    return run(_writer(counts, batch, checkpoint_dir, until_done, "update").start(), until_done)
+    return run(_writer(counts, batch, checkpoint_dir, until_done, "append").start(), until_done)
 
 
-def read_hourly_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
-    return read_versioned(spark, counts_dir, HOURLY_SCHEMA)
+def read_closed_hours(spark: SparkSession, counts_dir: str) -> DataFrame:
+    """The hours that ``start_hourly_counts_stream`` has closed; their counts are final."""
+    return read_epochs(spark, counts_dir, HOURLY_SCHEMA)
+
+
+def read_open_hours(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
+    """The counts so far of the hours that are still open, from the stream's checkpointed state."""
+    operators = spark.read.format("state-metadata").load(checkpoint_dir)
+    counting = operators.where("operatorName = 'stateStoreSave'").first()["operatorId"]
+    state = spark.read.format("statestore").option("operatorId", counting).load(checkpoint_dir)
+    return state.select(F.col("key.window.start").alias("window_start"), F.col("value.count").cast("bigint").alias("snapshots"))
 
 
 def stream_latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,4 +103,4 @@ def stream_snapshot_counts_hourly(spark: SparkSession, tables_dir: str) -> DataF
     out = new_scratch_path(spark, "stream-hourly")
     start_hourly_counts_stream(spark, table_path(tables_dir, "issue_snapshots"), f"{out}/counts", f"{out}/checkpoint",
                                until_done=True, files_per_batch=None)
-    return read_hourly_counts(spark, f"{out}/counts")
+    return read_closed_hours(spark, f"{out}/counts").unionByName(read_open_hours(spark, f"{out}/checkpoint"))

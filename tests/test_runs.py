@@ -110,6 +110,8 @@ def test_state_upsert_is_repeatable(spark):
     a = sorted(tuple(r) for r in runs.run_state_upsert(spark, data_dir("odd"), root, 1).collect())
     b = sorted(tuple(r) for r in runs.run_state_upsert(spark, data_dir("odd"), root, 1).collect())
     assert a == b and len({r[0] for r in a}) == len(a)
+    assert sorted(tuple(r) for r in runs.run_state_upsert(spark, data_dir("odd"), root, 2).collect()) == a
+    assert spark.read.parquet(root).count() == len(a)  # the second version adds nothing
 
 
 def test_current_state_table_is_bucketed_by_key(spark):

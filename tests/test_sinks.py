@@ -66,15 +66,17 @@ def test_epoch_writes_replace_a_rerun(spark):
     assert sinks.read_epochs(spark, root, schema, before=1).count() == 2
 
 
-def test_versioned_upsert(spark):
+def test_newest_row_of_each_key(spark):
     root = os.path.join(tempfile.mkdtemp(prefix="run-"), "state")
     a = spark.createDataFrame([("k1", 1), ("k2", 1)], "key string, v int")
-    sinks.upsert_versioned(a, root, ["key"], 0)
-    b = spark.createDataFrame([("k2", 2), ("k3", 2)], "key string, v int")
-    sinks.upsert_versioned(b, root, ["key"], 1)
-    sinks.upsert_versioned(b, root, ["key"], 1)
-    got = sorted(tuple(r) for r in sinks.read_versioned(spark, root, a.schema).collect())
-    assert got == [("k1", 1), ("k2", 2), ("k3", 2)]
+    assert sinks.read_newest(spark, root, a.schema, ["key"]).count() == 0
+    sinks.write_epoch(a, root, 0)
+    b = spark.createDataFrame([("k2", None), ("k3", 2)], "key string, v int")
+    sinks.write_epoch(b, root, 1)
+    sinks.write_epoch(b, root, 1)
+    got = sorted(tuple(r) for r in sinks.read_newest(spark, root, a.schema, ["key"]).collect())
+    assert got == [("k1", 1), ("k2", None), ("k3", 2)]
+    assert sorted(tuple(r) for r in sinks.read_newest(spark, root, a.schema, ["key"], before=1).collect()) == [("k1", 1), ("k2", 1)]
 
 
 def test_crlf_ends_records_only(spark, tmp_path):
