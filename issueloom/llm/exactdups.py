@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .saved import saved
+from .saved import saved, without
 
 #: Digests the sketch counts at a time. One that holds more than about 1/1000 of all rows is found.
 SKETCH_ITEMS = 4096
@@ -54,6 +54,5 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
     """``documents`` with one row for each distinct text; columns stay as they are. Rows are told apart
     by doc_id and text, so another text with the same doc_id stays."""
-    dropped = find_exact_duplicates(documents).where("NOT kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_digest"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (text_digest() == F.col("_digest"))
-    return documents.join(dropped, same, "left_anti")
+    dropped = find_exact_duplicates(documents).where("NOT kept").select("doc_id", F.col("text_sha256").alias("digest"))
+    return without(documents, dropped, text_digest())

@@ -107,24 +107,26 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mixed_documents(documents: DataFrame, position: str | None = None) -> DataFrame:
     """The rows of ``documents`` that the mix takes, repeats included, in training order. Columns
-    stay as they are; ``position`` names one to add, the place of each copy between 0 and 1."""
-    columns = documents.columns
+    stay as they are; ``position`` names one to add or replace, the place of each copy between 0 and 1."""
+    names = [c for c in documents.columns if c != position]
     planned = saved(_planned(documents).select(F.col("doc_id").alias("_id"), F.col("_row"), F.col("positions").alias("_positions")))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (_row_hash() == F.col("_row"))
+    # a row travels in one column, so that none of its own can clash
+    packed, columns = documents.select(F.struct("*").alias("_all"), F.col("doc_id").alias("_doc_id"), _row_hash().alias("_hash")), ["_all"]
+    same = F.col("_doc_id").eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("_row"))
     repeated = saved(planned.groupBy("_id", "_row").count().where("count > 1").drop("count"))
     taken = planned.where("size(_positions) > 0")
     if repeated.isEmpty():
-        rows = documents.join(taken, same)
+        rows = packed.join(taken, same)
     else:
         # rows that are equal in all that the plan looks at are numbered on both sides, so that each meets one
         again = F.col("_id").eqNullSafe(F.col("_again_id")) & (F.col("_row") == F.col("_again_row"))
         keys = repeated.select(F.col("_id").alias("_again_id"), F.col("_row").alias("_again_row"))
         number = F.row_number().over(Window.partitionBy("_id", "_row").orderBy(F.lit(0)))
         plans = planned.join(keys, again, "left_semi").withColumn("_number", number)
-        several = documents.join(repeated, same).withColumn("_number", number)
+        several = packed.join(repeated, same).withColumn("_number", number)
         plans = plans.select(F.col("_id").alias("_again_id"), F.col("_row").alias("_again_row"), F.col("_number").alias("_again_number"), "_positions")
         several = several.join(plans, again & (F.col("_number") == F.col("_again_number")))
-        rows = (documents.join(taken.join(keys, again, "left_anti"), same).select(*columns, "_id", "_positions")
+        rows = (packed.join(taken.join(keys, again, "left_anti"), same).select(*columns, "_id", "_positions")
                 .unionByName(several.select(*columns, "_id", "_positions")))
     return (rows.select(*columns, "_id", F.explode("_positions").alias("_position")).sort("_position", "_id")
-            .select(*columns, *([F.col("_position").alias(position)] if position else [])))
+            .select(*[F.col("_all")[c].alias(c) for c in names], *([F.col("_position").alias(position)] if position else [])))

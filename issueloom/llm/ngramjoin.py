@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ..operators.sizing import broadcast_if_small
 from ..sources.tables import read_table
 from .components import connected_components
-from .saved import written
+from .saved import without, written
 from .textbatch import Words, mixed, text_slices
 
 #: Linked sets share a segment for every so many that they may differ in, and ``SPARE_SEGMENTS`` more.
@@ -355,6 +355,5 @@ def drop_similar(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     """``documents`` with one document, the smallest doc_id, for each group of similar ones; columns
     stay as they are. Only rows with the same doc_id and text aren't told apart."""
     first = F.col("doc_id").eqNullSafe(F.col("_least.doc_id")) & (F.col("_text") == F.col("_least._text"))
-    dropped = _grouped(documents, n, percent).where(F.col("_least").isNotNull() & ~first).select(F.col("doc_id").alias("_id"), F.col("_text").alias("_hash"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
-    return documents.join(dropped, same, "left_anti")
+    dropped = _grouped(documents, n, percent).where(F.col("_least").isNotNull() & ~first)
+    return without(documents, dropped.select("doc_id", F.col("_text").alias("digest")), F.xxhash64("text"))

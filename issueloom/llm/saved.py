@@ -5,14 +5,17 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder of ``spark.checkpoint.dir``, which all executors can read. Only a session without
-    that setting, such as one on a single machine, gets a temporary folder."""
+    """The folder of ``spark.checkpoint.dir``, which all executors can read. Without that setting a session
+    on a single machine gets a temporary folder, and one on a cluster an error."""
     context = spark.sparkContext
     if not context.getCheckpointDir():
+        if not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
     return context.getCheckpointDir()
 
@@ -32,3 +35,11 @@ def written(df: DataFrame) -> DataFrame:
     path = f"{shared_folder(df.sparkSession)}/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def without(documents: DataFrame, dropped: DataFrame, digest: Column) -> DataFrame:
+    """``documents`` without the rows that ``dropped`` names by ``doc_id`` and ``digest``. Each row is packed
+    into one column for the join, so no column of the documents can clash."""
+    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), digest.alias("digest"))
+    named = dropped.select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"))
+    return rows.join(named, F.col("id").eqNullSafe(F.col("_id")) & (F.col("digest") == F.col("_digest")), "left_anti").select("row.*")

@@ -46,8 +46,8 @@ def judge(trie: dict, host: str, path: str) -> tuple[str | None, str]:
     """(rule, verdict) of the longest rule that fits: most host labels first, then the longest path."""
     found: tuple[str | None, str] = (None, OTHERWISE)
     node = trie
-    for label in ["", *reversed(host.split("."))]:
-        node = node.get(("host", label)) if label or node is not trie else node
+    for label in [None, *reversed(host.split("."))]:
+        node = node if label is None else node.get(("host", label))
         if node is None:
             break
         below, left = node, path

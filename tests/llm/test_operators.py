@@ -127,6 +127,17 @@ def test_repeated_and_missing_ids(spark):
     assert kept(mixing.mixed_documents, *rows) == sorted((n or 0, text) for n, text, _ in rows)
 
 
+def test_columns_with_names_that_the_jobs_use(spark):
+    names = ["_id", "_row", "_hash", "_all", "_digest", "row", "id", "digest", "_text", "_position", "position"]
+    documents = spark.createDataFrame([(n, f"text {n % 2} of a few words", "a", *range(len(names))) for n in range(4)],
+                                      ["doc_id", "text", "source", *names])
+    for job in (exactdups.drop_exact_duplicates, ngramjoin.drop_similar):
+        kept = job(documents)
+        assert kept.columns == documents.columns and sorted(x.doc_id for x in kept.collect()) == [0, 1]
+    mixed = mixing.mixed_documents(documents, position="position")
+    assert mixed.columns == documents.columns and all(0 <= x.position <= 1 and x._id == 0 for x in mixed.collect())
+
+
 def test_quality_measures(odd_documents, odd_texts):
     found = by_id(odd_documents.select("doc_id", quality.quality_of(odd_documents["text"], None).alias("q")).select("doc_id", "q.*"))
     for n, text in odd_texts.items():
@@ -216,9 +227,9 @@ def test_chat_round_trip(spark):
 
 
 def test_url_rules(spark):
-    urls = ["http://a.NET/x", "https://b.example.net/en/1?q", "http://example.net/enx", "http://net", "x.net/", None, "ftp://c.org/fr/#/de/"]
+    urls = ["http://a.NET/x", "https://b.example.net/en/1?q", "http://example.net/enx", "http://net", "x.net/", None, "ftp://c.org/fr/#/de/", "http://a.net./x"]
     found = urlfilter.filter_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).collect()
-    assert [x.rule for x in sorted(found)] == ["net/", "example.net/en/", "net/", None, None, None, "org/fr/"]
+    assert [x.rule for x in sorted(found)] == ["net/", "example.net/en/", "net/", None, None, None, "org/fr/", None]
 
 
 def test_boilerplate_keeps_first(spark):
