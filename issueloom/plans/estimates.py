@@ -120,28 +120,31 @@ def summary_near_duplicates(spark: SparkSession, tables_dir: str, threshold: flo
     represented once by that set. If J(A, B) >= t then A and B share at least ceil(t * |A|)
     tokens, so under one global token order (rarest first, per project) they must share a token
     among the first |A| - ceil(t * |A|) + 1 tokens of each set. Candidates are the set pairs that
-    share such a prefix token and pass the length filter (t * |A| <= |B| <= |A| / t); the
-    similarity of every candidate is computed exactly. No qualifying pair can be missed, and
-    ordering by rarity keeps the groups that meet on a prefix token small.
+    share such a prefix token, pass the length filter (t * |A| <= |B| <= |A| / t) and have enough
+    tokens left after it: a pair's first shared token is at most followed by the rest of the shorter
+    remainder. The similarity of every candidate is computed exactly. No qualifying pair can be missed,
+    and ordering by rarity keeps the groups that meet on a prefix token small.
     """
     eps = 1e-9
     state = current_state(load_log(spark, tables_dir, ["key", "project", "summary", "exported_at", "export_run",
                                                       "status", "assignee", "created", "improvement_type"]))
-    keyed = state.select("project", "key", F.array_sort(summary_tokens(F.col("summary"))).alias("tokens")).where(
+    # tokens are needed in six places and take a Python step, so they are computed once
+    keyed = materialize(state.select("project", "key", F.array_sort(summary_tokens(F.col("summary"))).alias("tokens")).where(
         F.size("tokens") > 0
-    ).withColumn("set_id", F.sha2(F.to_json(F.struct("project", "tokens")), 256))
+    ).withColumn("set_id", F.sha2(F.to_json(F.struct("project", "tokens")), 256)))
     sets = keyed.select("project", "set_id", "tokens").distinct().withColumn("n", F.size("tokens"))
     tok = sets.select("project", "set_id", "n", F.explode("tokens").alias("token"))
     freq = tok.groupBy("project", "token").agg(F.count("*").alias("df"))
     prefix_len = F.col("n") - F.ceil(F.col("n") * F.lit(threshold) - F.lit(eps)) + 1
     w = Window.partitionBy("set_id").orderBy("df", "token")
     prefix = tok.join(freq, ["project", "token"]).withColumn("_r", F.row_number().over(w)).where(
-        F.col("_r") <= prefix_len).select("project", "token", "set_id", "n")
+        F.col("_r") <= prefix_len).select("project", "token", "set_id", "n", (F.col("n") - F.col("_r") + 1).alias("left"))
     a, b = prefix.alias("a"), prefix.alias("b")
     cand = a.join(b, (F.col("a.project") == F.col("b.project")) & (F.col("a.token") == F.col("b.token"))
                   & (F.col("a.set_id") < F.col("b.set_id"))
                   & (F.col("b.n") >= F.col("a.n") * threshold - eps)
-                  & (F.col("a.n") >= F.col("b.n") * threshold - eps)).select(
+                  & (F.col("a.n") >= F.col("b.n") * threshold - eps)
+                  & (F.least("a.left", "b.left") >= (F.col("a.n") + F.col("b.n")) * threshold / (1 + threshold) - eps)).select(
         F.col("a.project").alias("project"), F.col("a.set_id").alias("set_a"), F.col("b.set_id").alias("set_b")
     ).distinct()
     toks = sets.select("set_id", "tokens")
@@ -163,20 +166,22 @@ def predict_improvement_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Improvement category predicted from summary words and project, for held-out keys (keys
     ending in '0'); trained on all other current issues with a known category.
 
-    A multinomial logistic regression over hashed word counts.
+    A multinomial logistic regression over counts of the words that occur in training. Its cost grows with
+    the number of features, so words have no hashed places that nothing fills.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+    from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 
     state = current_state(load_log(spark, tables_dir)).where(F.col("improvement_type").isin(*LABELS))
     words = F.concat(summary_tokens(F.col("summary")), F.array(F.concat(F.lit("project="), F.col("project"))))
     data = materialize(state.select("key", "improvement_type", F.coalesce(words, F.array()).alias("words")))
     held_out = F.col("key").endswith("0")
-    train, test = data.where(~held_out), data.where(held_out)
+    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=1 << 18).fit(data.where(~held_out))
+    counted = materialize(counter.transform(data).drop("words"))
+    train, test = counted.where(~held_out), counted.where(held_out)
     labels = StringIndexer(inputCol="improvement_type", outputCol="label")
-    tf = HashingTF(inputCol="words", outputCol="features", numFeatures=1 << 18)
-    model = Pipeline(stages=[labels, tf, LogisticRegression(maxIter=50, regParam=0.01)]).fit(train)
+    model = Pipeline(stages=[labels, LogisticRegression(maxIter=50, regParam=0.01)]).fit(train)
     names = IndexToString(inputCol="prediction", outputCol="predicted", labels=model.stages[0].labels)
     return names.transform(model.transform(test.drop("improvement_type"))).select("key", "predicted")
 
