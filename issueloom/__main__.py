@@ -7,6 +7,7 @@ Jobs:
   merge    TABLES OUTPUT          summary merge to CSV, counts printed
   pull     TABLES DEST [exists|non_empty]   load remote directories once
   state    TABLES STATE VERSION   bring the current issue table up to date
+  register TABLES ROOT VERSION    bring the register of all known issues up to date
   archive  FOLDER OUTPUT          current issue table from an accumulated export CSV
   history  TABLES OUTPUT          status history of every issue
 """
@@ -35,6 +36,8 @@ def main(argv: list[str]) -> int:
         runs.run_file_pull(spark, args[0], args[1], args[2] if len(args) > 2 else "exists")
     elif job == "state":
         runs.run_state_upsert(spark, args[0], args[1], int(args[2]))
+    elif job == "register":
+        runs.run_issue_register(spark, args[0], args[1], int(args[2]))
     elif job == "archive":
         runs.run_archive_migration(spark, args[0], args[1])
     elif job == "history":

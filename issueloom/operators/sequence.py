@@ -24,17 +24,19 @@ def _in_pieces(df: DataFrame, key: str, order: list[str], partitions: int | None
 
 
 def with_neighbours(df: DataFrame, key: str, order: list[str], values: list[str],
-                    partitions: int | None = None, position: str | None = None) -> DataFrame:
+                    partitions: int | None = None, position: str | None = None, totals: tuple[str, ...] = ()) -> DataFrame:
     """Add ``prev_<v>`` and ``next_<v>`` for every column ``v`` in ``values``: the values of the
     previous and next row of the same ``key`` in ``order`` (NULL at the ends), and ``seq_first``
     / ``seq_last`` flags. ``order`` must make rows of a key distinct. ``position`` names a column for
-    each row's place in its key's sequence, from 1."""
+    each row's place in its key's sequence, from 1. For every column ``v`` in ``totals``, ``total_<v>`` is
+    the sum of ``v`` over the row and those of its key before it."""
     ranged = _in_pieces(df, key, order, partitions)
     w = Window.partitionBy("_piece", key).orderBy(*order)
     local = ranged.select(
         "*",
         *[F.lag(v).over(w).alias(f"_lp_{v}") for v in values],
         *[F.lead(v).over(w).alias(f"_ln_{v}") for v in values],
+        *[F.sum(v).over(w).alias(f"_t_{v}") for v in totals],
         F.row_number().over(w).alias("_i"),
         F.count("*").over(Window.partitionBy("_piece", key)).alias("_n"),
     )
@@ -43,11 +45,14 @@ def with_neighbours(df: DataFrame, key: str, order: list[str], values: list[str]
     local = materialize(local)
     edge = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)],
                     *[F.col(v).alias(f"v_{v}") for v in values])
-    pieces = local.groupBy("_piece", key).agg(F.min(edge).alias("_first"), F.max(edge).alias("_last"), F.max("_n").alias("_rows"))
+    pieces = local.groupBy("_piece", key).agg(F.min(edge).alias("_first"), F.max(edge).alias("_last"), F.max("_n").alias("_rows"),
+                                              *[F.sum(v).alias(f"_sum_{v}") for v in totals])
     pw = Window.partitionBy(key).orderBy("_piece")
+    earlier = pw.rowsBetween(Window.unboundedPreceding, -1)
     pieces = pieces.select(
         "_piece", key, F.lag("_last").over(pw).alias("_before"), F.lead("_first").over(pw).alias("_after"),
-        F.coalesce(F.sum("_rows").over(pw.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_earlier"),
+        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_earlier"),
+        *[F.coalesce(F.sum(f"_sum_{v}").over(earlier), F.lit(0)).alias(f"_earlier_{v}") for v in totals],
     )
     joined = local.join(pieces, ["_piece", key])
     first_in_piece = F.col("_i") == 1
@@ -60,6 +65,7 @@ def with_neighbours(df: DataFrame, key: str, order: list[str], values: list[str]
                    .alias(f"next_{v}"))
     out.append((first_in_piece & F.col("_before").isNull()).alias("seq_first"))
     out.append((last_in_piece & F.col("_after").isNull()).alias("seq_last"))
+    out += [(F.col(f"_earlier_{v}") + F.col(f"_t_{v}")).alias(f"total_{v}") for v in totals]
     if position:
         out.append((F.col("_earlier") + F.col("_i")).alias(position))
     return joined.select(*out)

@@ -72,7 +72,9 @@ def sample_issues_per_project(spark: SparkSession, tables_dir: str, fraction: fl
     )
 
 
-def _normalize_names_udf():
+def normalized_name(name: Column | str) -> Column:
+    """A person's name without differences of case, Unicode form or white space. NULL stays
+    NULL. Spark has no NFKC function, so this is Python's, once for each spelling in a batch."""
     import unicodedata
 
     def norm(s: str) -> str:
@@ -80,9 +82,9 @@ def _normalize_names_udf():
 
     @F.pandas_udf(T.StringType())
     def normalize(names: pd.Series) -> pd.Series:
-        return names.map(norm)
+        return names.map({x: norm(x) for x in names.dropna().unique()})
 
-    return normalize
+    return normalize(name)
 
 
 def assignee_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,7 +93,7 @@ def assignee_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     normalisation (Python's ``unicodedata``; Spark has no NFKC function) runs once per spelling."""
     log = load_log(spark, tables_dir, ["assignee"]).where(F.col("assignee").isNotNull())
     spellings = log.groupBy("assignee").agg(F.count("*").alias("rows"))
-    normed = spellings.withColumn("norm", _normalize_names_udf()(F.col("assignee")))
+    normed = spellings.withColumn("norm", normalized_name("assignee"))
     agg = normed.groupBy("norm").agg(
         F.array_sort(F.collect_list("assignee")).alias("spellings"), F.sum("rows").alias("rows")
     )

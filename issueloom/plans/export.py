@@ -20,7 +20,7 @@ from ..functions.jsonwalk import with_member_paths
 from ..operators import issues as iss
 from ..operators import responses as resp
 from ..operators.ranking import top_n
-from ..sources.tables import read_table, spread_if_narrow, use_json_rules
+from ..sources.tables import materialize, read_table, spread_if_narrow, use_json_rules
 
 # The option (custom) field of the landed data whose first value is the improvement type.
 DEFAULT_OPTION_FIELD = "customfield_20100"
@@ -129,6 +129,39 @@ def export_run_report(spark: SparkSession, tables_dir: str, option_field: str =
     return report_of(export_rows(parsed, option_field, n), n)
 
 
+def export_coverage_per_run(spark: SparkSession, tables_dir: str, option_field: str = DEFAULT_OPTION_FIELD,
+                            n: int = DEFAULT_LIMIT) -> DataFrame:
+    """Per fetch run and project: how many issues the tracker reported, how many different ones were fetched
+    and exported, and how many the export leaves out.
+
+    Each body is parsed once, into one short row per issue; the rows that the export keeps are counted
+    among them by key."""
+    fact = F.struct(F.lit(-1).alias("pos"), F.lit(None).cast("variant").alias("issue"), F.lit(None).cast("string").alias("issue_text"))
+    elements = F.transform(F.coalesce("issues_arr", F.array().cast("array<variant>")), lambda x, i: F.struct(
+        i.cast("int").alias("pos"), x.alias("issue"), F.get("issue_texts", i).alias("issue_text")))
+    parsed = resp.parse_responses(load_responses(spark, tables_dir))
+    rows = parsed.select("response_id", "fetch_run", "project", F.when(F.col("usable"), F.col("total")).alias("total"),
+                         F.inline(F.concat(F.array(fact), elements)))
+    issues = iss.with_issue_parts(rows.select("*", *iss.ranking_columns()), option_field)
+    key = {c: x for c, x in zip(iss.ISSUE_COLUMNS, iss.flat_columns(), strict=True)}["key"]
+    issues = materialize(issues.select(
+        "response_id", "fetch_run", "project", "total", "pos", "_created_at", "_key_text", F.col("reason").isNull().alias("accepted"),
+        F.when(F.col("_is_obj"), key).alias("key")))
+    order = [F.col("_created_at").desc_nulls_last(), F.col("_key_text").desc_nulls_last(), F.col("response_id").asc(), F.col("pos").asc()]
+    exported = top_n(issues.where("pos >= 0"), ["fetch_run", "project"], order, n).where("accepted")
+    columns = ["fetch_run", "project", "key", "total"]
+    by_key = issues.select(*columns, F.lit(False).alias("exported")).unionByName(
+        exported.select(*columns, F.lit(True).alias("exported"))).groupBy("fetch_run", "project", "key").agg(
+        F.max("total").alias("total"), F.max("exported").alias("exported"))
+    named = F.col("key") != ""
+    counts = by_key.groupBy("fetch_run", "project").agg(
+        F.max("total").cast("bigint").alias("reported_total"), F.count_if(named).alias("fetched_issues"),
+        F.count_if(named & F.col("exported")).alias("exported_issues"))
+    total = F.col("reported_total")
+    return counts.select("*", (total - F.col("exported_issues")).alias("left_out"),
+                         F.when(total > 0, F.col("exported_issues") / total).alias("coverage"))
+
+
 def rejected_issue_reasons(spark: SparkSession, tables_dir: str, option_field: str = DEFAULT_OPTION_FIELD,
                            n: int = DEFAULT_LIMIT) -> DataFrame:
     """Why ranked candidates were lost, per project and reason (candidates beyond rank n are never

@@ -21,6 +21,7 @@ from . import export, filepull, merge, snapshots
 from .archive import current_from_archive
 from .exportlog import current_state, load_log
 from .history import issue_status_history
+from .register import issue_register
 
 # Records of completed loads.
 PULLED = "remote_dir string, files long"
@@ -135,14 +136,23 @@ def run_incremental_pull(spark: SparkSession, tables_dir: str, dest_root: str) -
     return changes
 
 
+def _update_keyed(table: DataFrame, root: str, version: int) -> DataFrame:
+    """Add the rows of ``table`` that differ from the versions before ``version`` to the table in ``root``, which
+    has one row for each ``key``. Running the same version again on the same input writes the same rows."""
+    known = sinks.read_newest(table.sparkSession, root, table.schema, ["key"], before=version)
+    sinks.write_epoch(table.subtract(known), root, version)
+    return sinks.read_newest(table.sparkSession, root, table.schema, ["key"])
+
+
 def run_state_upsert(spark: SparkSession, tables_dir: str, state_root: str, version: int) -> DataFrame:
     """Bring the current issue table in ``state_root`` up to date: the export's newest rows updated from
-    newer snapshots and extended by issues only snapshots know. Only rows that differ from the versions
-    before ``version`` are added. Running the same version again on the same input writes the same rows."""
-    table = snapshots.upsert_issue_snapshots(spark, tables_dir)
-    known = sinks.read_newest(spark, state_root, table.schema, ["key"], before=version)
-    sinks.write_epoch(table.subtract(known), state_root, version)
-    return sinks.read_newest(spark, state_root, table.schema, ["key"])
+    newer snapshots and extended by issues only snapshots know."""
+    return _update_keyed(snapshots.upsert_issue_snapshots(spark, tables_dir), state_root, version)
+
+
+def run_issue_register(spark: SparkSession, tables_dir: str, root: str, version: int) -> DataFrame:
+    """Bring the register of all known issues in ``root`` up to date."""
+    return _update_keyed(issue_register(spark, tables_dir), root, version)
 
 
 def run_current_state(spark: SparkSession, tables_dir: str, table: str, path: str, buckets: int = 64) -> DataFrame:

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from brute_export import export as brute_export
-from brute_export import flat, reason, scan
+from brute_export import flat, reason, scan, text
 from landed import data_dir
 from issueloom.plans import export
 
@@ -52,3 +52,21 @@ def test_flatten_and_reject_partition_elements(spark, name):
     got_rej = {tuple(r) for r in export.split_invalid_issues(spark, data_dir(name)).collect()}
     assert got_flat == expected_flat
     assert got_rej == expected_rej
+
+
+@pytest.mark.parametrize("name", ["odd", "sf0.01"])
+def test_export_coverage_per_run(spark, name):
+    responses = _responses(name)
+    totals, fetched, exported = {}, {}, {}
+    for _, run, project, body in responses:
+        usable, _, total, issues = scan(body)
+        totals.setdefault((run, project), []).extend([total] if usable and total is not None else [])
+        keys = [text(x["key"]) for x in issues or [] if isinstance(x, dict) and "key" in x]
+        fetched.setdefault((run, project), set()).update(x for x in keys if x)
+    for row in brute_export(responses)[0]:
+        exported.setdefault(row[:2], set()).update([row[3]] if row[3] else [])
+    expected = []
+    for pair, found in totals.items():
+        total, kept = max(found, default=None), len(exported.get(pair, ()))
+        expected.append((*pair, total, len(fetched[pair]), kept, None if total is None else total - kept, kept / total if total and total > 0 else None))
+    assert sorted(tuple(x) for x in export.export_coverage_per_run(spark, data_dir(name)).collect()) == sorted(expected)
