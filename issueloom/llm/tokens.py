@@ -12,8 +12,9 @@ import tiktoken
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: No split part reaches across a single space from its left, if neither neighbour is white space.
 CUT = re.compile(r"(?<=\S)(?= \S)")
-#: Words whose ids a Python worker keeps; about 200 MB. Further words are encoded in every batch.
-KEPT_WORDS = 1_000_000
+#: Words whose ids a Python worker keeps, about 40 MB. Frequent words are among the first to come; further
+#: ones are encoded in every batch.
+KEPT_WORDS = 200_000
 
 
 class CachedTokenizer:
