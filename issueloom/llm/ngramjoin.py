@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.sizing import broadcast_if_small
@@ -127,7 +127,7 @@ SEGMENT_COLUMNS = ["segment", "number", "hub"]
 
 
 def shared_segments(named: DataFrame) -> DataFrame:
-    """The rows of ``named`` whose segment several sets have, each with a hub of its segment."""
+    """(segment, number) for the segments that several sets have."""
     # what already has another hub needn't meet anything, and is spread evenly
     meeting = F.when(F.col("hub").isNull() | (F.col("hub") == F.col("number")), F.col("segment")).otherwise(F.col("number"))
     parts = int(named.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -156,7 +156,7 @@ def shared_segments(named: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in last[:3]], SEGMENT_COLUMNS)
 
     return (named.repartition(parts, meeting).sortWithinPartitions("segment", "number")
-            .mapInArrow(meet, "segment long, number long, hub long").distinct())
+            .mapInArrow(meet, "segment long, number long, hub long").select("segment", "number").distinct())
 
 
 class PrefixTreeWalk:
@@ -276,8 +276,10 @@ def _grouped(documents: DataFrame, n: int, percent: int) -> DataFrame:
         F.min(row).alias("row"), F.first("needed").alias("needed"), F.first("size").alias("size")))
 
     shared = written(shared_segments(name_segments(documents, n, percent)))
-    enough = (shared.groupBy("number").agg(F.count("*").alias("shared")).join(chosen, "number")
-              .where("shared >= needed").select("number", "needed"))
+    # the text that others were copied from has the segments that most of them have
+    common = shared.groupBy("segment").agg(F.count("*").alias("sets"))
+    enough = (shared.join(common, "segment").groupBy("number").agg(F.count("*").alias("shared"), F.sum("sets").alias("central"))
+              .join(chosen, "number").where("shared >= needed").select("number", "needed", "central"))
     shared = written(shared.join(enough, "number"))
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -294,8 +296,9 @@ def _grouped(documents: DataFrame, n: int, percent: int) -> DataFrame:
         sets = texts.select("number", "text").mapInArrow(grams, "number long, grams binary")
         return written(linked_pairs(pairs, compared.select("number", "size"), sets, percent))
 
-    # first each set with the hub that it shares most segments with
-    nearest = (shared.where("hub != number").groupBy("number", "hub").agg(F.count("*").alias("times"), F.min("needed").alias("needed"))
+    # first each set with the most central set of a segment, of those the one that it shares most segments with
+    hubs = shared.groupBy("segment").agg(F.max(F.struct("central", "number"))["number"].alias("hub"))
+    nearest = (shared.join(hubs, "segment").where("hub != number").groupBy("number", "hub").agg(F.count("*").alias("times"), F.min("needed").alias("needed"))
                .where("times >= needed").groupBy("number").agg(F.max(F.struct("times", "hub"))["hub"].alias("a")))
     links = linked(written(nearest.withColumnRenamed("number", "b")))
     # then with a member of the largest group that it meets, while that joins groups
@@ -316,18 +319,18 @@ def _grouped(documents: DataFrame, n: int, percent: int) -> DataFrame:
 
 def _undecided(shared: DataFrame, links: DataFrame) -> DataFrame:
     """The rows of ``shared`` in segments whose sets are in several groups so far, with the ``group``
-    of each and the ``largest`` group of the segment."""
+    of each, the ``largest`` group of the segment and the number of its ``members``."""
     groups = connected_components(links).withColumnRenamed("node", "number")
-    rows = written(shared.join(groups, "number", "left").select("segment", "number", "needed", F.coalesce("component", "number").alias("group")))
+    rows = written(shared.join(groups, "number", "left").select("segment", "number", "needed", "central", F.coalesce("component", "number").alias("group")))
     largest = (rows.groupBy("segment", "group").agg(F.count("*").alias("sets")).groupBy("segment")
-               .agg(F.max(F.struct("sets", "group"))["group"].alias("largest"), F.count("*").alias("groups")).where("groups > 1"))
+               .agg(F.max(F.struct("sets", "group"))["group"].alias("largest"), F.sum("sets").alias("members"), F.count("*").alias("groups")).where("groups > 1"))
     return written(rows.join(largest.drop("groups"), "segment"))
 
 
 def _towards_largest(undecided: DataFrame) -> DataFrame:
     """One pair (a, b) for each set outside the largest group of its segments: the member of such a
-    group that it shares most segments with, of one member for each segment."""
-    members = undecided.where("group = largest").groupBy("segment").agg(F.min("number").alias("a"))
+    group that it shares most segments with, of the most central one for each segment."""
+    members = undecided.where("group = largest").groupBy("segment").agg(F.max(F.struct("central", "number"))["number"].alias("a"))
     return written(undecided.where("group != largest").join(members, "segment")
                  .groupBy("number", "a").agg(F.count("*").alias("times"), F.min("needed").alias("needed")).where("times >= needed")
                  .groupBy(F.col("number").alias("b")).agg(F.max(F.struct("times", "a"))["a"].alias("a")))
@@ -336,14 +339,25 @@ def _towards_largest(undecided: DataFrame) -> DataFrame:
 def _still_apart(undecided: DataFrame) -> DataFrame:
     """All pairs (a, b) of different groups that share enough segments.
 
+    Two sets that share ``needed`` segments share one that comes before the last ``needed`` - 1 of either, in an
+    order of all segments. With rare segments first, sets seldom meet in one that many have: only those
+    first ones are joined, and the pairs found are compared by all their segments.
+
     A set of a segment's largest group is never the first partner: the sets outside it are paired with
     all of it."""
-    outside = undecided.where("group != largest").select("segment", F.col("number").alias("x"), F.col("group").alias("x_group"), "needed")
+    rarest = Window.partitionBy("number").orderBy("members", "segment")
+    leading = undecided.select("*", F.row_number().over(rarest).alias("place"), F.count("*").over(Window.partitionBy("number")).alias("all"))
+    leading = written(leading.where("place <= all - needed + 1"))
+    outside = leading.where("group != largest").select("segment", F.col("number").alias("x"), F.col("group").alias("x_group"))
     # two sets outside the largest group are paired once, from the smaller number
-    pairs = (outside.join(undecided.select("segment", "number", "group", "largest"), "segment")
-             .where("x_group != group AND (group = largest OR x < number)"))
-    return written(pairs.groupBy(F.least("x", "number").alias("a"), F.greatest("x", "number").alias("b"))
-                 .agg(F.count("*").alias("times"), F.min("needed").alias("needed")).where("times >= needed").select("a", "b"))
+    pairs = (outside.join(leading.select("segment", "number", "group", "largest"), "segment")
+             .where("x_group != group AND (group = largest OR x < number)")
+             .select(F.least("x", "number").alias("a"), F.greatest("x", "number").alias("b")).distinct())
+    sets = written(undecided.groupBy("number").agg(F.collect_list("segment").alias("segments"), F.min("needed").alias("needed")))
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("number").alias(side), F.col("segments").alias(f"{side}_segments"), F.col("needed").alias(f"{side}_needed")), side)
+    shared = F.size(F.array_intersect("a_segments", "b_segments"))
+    return written(pairs.where(shared >= F.greatest("a_needed", "b_needed")).select("a", "b"))
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
