@@ -93,6 +93,22 @@ def test_similar_documents_near_the_threshold(spark, monkeypatch):
     assert 1 < check_similar(documents, texts) < 90
 
 
+def test_copies_that_only_their_original_links(spark):
+    """Copies with an edit each are linked with the original and not with each other; some copies of
+    copies are linked with those alone, others with nothing. The texts are made up for this test."""
+    base, texts = [f"w{i}" for i in range(60)], {}
+    for n in range(60):
+        words = list(base)
+        for edit in range(min(n, 1) + (n % 10 == 3) + 2 * (n % 10 == 7)):
+            words[(7 * n + 20 * edit) % 60] = f"new{n}"
+        texts[n] = " ".join(words)
+        if n % 10 == 5:
+            words[(7 * n + 30) % 60] = "again"
+            texts[100 + n] = " ".join(words)
+    documents = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(7)
+    assert 1 < check_similar(documents, texts) < 60
+
+
 def test_similar_short_documents_in_small_batches(spark):
     """Ten invented words and the first nine of them share no segment more than they must."""
     texts = {}
