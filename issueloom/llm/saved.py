@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,19 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Within this context Spark removes the shuffle files of a query when it ends. Otherwise they stay
+    until the driver's garbage collector finds them unused, and those of all steps of a job add up."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def saved(df: DataFrame) -> DataFrame:
     """``df`` computed once and written to the shared folder, so that later steps neither repeat the
     work nor depend on the executor that did it."""
@@ -33,7 +48,8 @@ def written(df: DataFrame) -> DataFrame:
     A checkpoint keeps the size that Spark estimated for it, and estimates multiply with every join of
     a loop until planning runs out of memory. A table has its real size. It stays in the folder."""
     path = f"{shared_folder(df.sparkSession)}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    with shuffles_removed(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -6,13 +6,15 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from issueloom.llm import boilerplate, chat, exactdups, hmm, mixing, ngramjoin, packing, quality, repeats, suffixarray, tokens, urlfilter
+from issueloom.llm import boilerplate, chat, exactdups, hmm, mixing, ngramjoin, packing, quality, repeats, saved, suffixarray, tokens, urlfilter
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -59,6 +61,21 @@ def test_suffix_array(alphabet):
             assert lengths[b] == len(os.path.commonprefix([data[a:], data[b:]]))
 
 
+def test_written_tables_leave_no_shuffle_files(spark):
+    def files():
+        folder = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return {x.name() for x in (folder.getAllBlocks().apply(i) for i in range(folder.getAllBlocks().size())) if x.name().endswith(".data")}
+
+    before = files()
+    rows = saved.written(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count())
+    for _ in range(50):
+        if files() <= before:
+            break
+        time.sleep(0.1)
+    assert files() <= before
+    assert rows.count() == 7
+
+
 def check_similar(documents, texts):
     """Compare the join with all pairs of four-word runs."""
     sets = {}
