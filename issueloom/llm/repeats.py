@@ -5,7 +5,7 @@ table is too large for one suffix array, so it is cut into shards that need noth
 Every 50-byte string is named by the smallest hash of its 20-byte grams. Equal strings have equal
 names, and neighbouring strings mostly share one, so a shard gets short stretches of text that hold
 all strings of its names. Only names that several documents have are sent at all. Each shard sorts
-its suffixes by induced sorting, and common prefixes show which strings are equal.
+its suffixes by prefix doubling, and common prefixes show which strings are equal.
 """
 
 from __future__ import annotations
@@ -20,14 +20,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
+from .saved import shuffles_removed, written
 from .suffixarray import permuted_common_prefixes, suffix_array
 from .textbatch import EXACT, IN_LINE, STEP, mixed, text_slices
 
 WINDOW = 50
 GRAM = 20
-#: The names that several documents have are sent to every task as a filter of this many bits (32 MB).
-#: Names that only seem to be among them cost time, never a result.
+#: The names that several documents have are sent to every task as a filter of at most this many bits
+#: (32 MB), or so many that one in ``BITS_PER_NAME`` is set. Names that only seem to be among them cost
+#: time, never a result.
 FILTER_BITS = 28
+BITS_PER_NAME = 32
 #: Bytes of text in one suffix array, which then stays in the processor's cache.
 SHARD_BYTES = 512 << 10
 #: UTF-8 never has these bytes; they stand for 0 and for the end of a stretch.
@@ -87,22 +90,25 @@ def shared_names(documents: DataFrame) -> np.ndarray:
             several = np.minimum.reduceat(text, first) != np.maximum.reduceat(text, first) if len(first) else first > 0
             yield pa.RecordBatch.from_arrays([pa.array(names[first].view(np.int64)), pa.array(several)], ["name", "several"])
 
-    bits = F.shiftrightunsigned("name", 64 - FILTER_BITS)
+    # Spark puts value v at bit (v - 1) % 32768 of bucket 1 + (v - 1) / 32768
+    bits = F.shiftrightunsigned("name", 64 - FILTER_BITS) + 1
     found = (documents.select("text").mapInArrow(name, "name long, several boolean")
              .groupBy("name").agg(F.count("*").alias("batches"), F.max("several").alias("several")).where("several OR batches > 1")
-             .groupBy(F.bitmap_bucket_number(bits).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bits)).alias("bits"))
-             .toPandas())
-    whole = np.zeros(((1 << FILTER_BITS) // 32768 + 2, 4096), np.uint8)
+             .groupBy(F.bitmap_bucket_number(bits).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bits)).alias("bits")))
+    with shuffles_removed(documents.sparkSession):
+        found = found.toPandas()
+    whole = np.zeros(((1 << FILTER_BITS) // 32768, 4096), np.uint8)
     for bucket, part in zip(found["bucket"], found["bits"], strict=True):
-        whole[bucket] = np.frombuffer(part, np.uint8)
+        whole[bucket - 1] = np.frombuffer(part, np.uint8)
+    whole = whole.reshape(-1)
+    while len(whole) > 1 and int(np.bitwise_count(whole).sum(dtype=np.int64)) * BITS_PER_NAME < 8 * len(whole):
+        whole = whole[: len(whole) // 2] | whole[len(whole) // 2:]
     return whole
 
 
 def _is_shared(names: np.ndarray, shared: np.ndarray) -> np.ndarray:
-    # Spark puts value v in bucket 1 + (v - 1) / 32768 at bit (v - 1) % 32768, and 0 in bucket 0
-    bits = (names >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-    bucket, bit = np.where(bits > 0, 1 + (bits - 1) // 32768, 0), np.where(bits > 0, (bits - 1) % 32768, 0)
-    return (shared[bucket, bit // 8] >> (bit % 8).astype(np.uint8)) & 1 == 1
+    bits = (names >> np.uint64(64 - FILTER_BITS)).astype(np.int64) % (8 * len(shared))
+    return (shared[bits // 8] >> (bits % 8).astype(np.uint8)) & 1 == 1
 
 
 def shard_owners(stretches: list[bytes], owners: np.ndarray) -> list[np.ndarray]:
@@ -173,12 +179,13 @@ def find_repeats(documents: DataFrame) -> DataFrame:
 
     sent = (documents.select("doc_id", "text").mapInArrow(send, "low long, high long, name long, stretch binary")
             .repartition(parts, "name").sortWithinPartitions("name"))
-    owned = sent.mapInArrow(compare, "digest long, at int, strings int, owner long")
+    # the stretches are the largest shuffle, which is gone before the next begins
+    owned = written(sent.mapInArrow(compare, "digest long, at int, strings int, owner long"))
     placed = documents.mapInArrow(place, "doc_id long, version long, begin long, digest long")
     begin = (F.col("begin") + F.col("at")).cast("int")
-    return (placed.join(owned, "digest").where("owner < doc_id")
-            .groupBy("doc_id", "version")
-            .agg(F.collect_list(F.struct(begin.alias("a"), (begin + F.col("strings") + (WINDOW - 1)).alias("b"))).alias("repeats")))
+    return written(placed.join(owned, "digest").where("owner < doc_id")
+                   .groupBy("doc_id", "version")
+                   .agg(F.collect_list(F.struct(begin.alias("a"), (begin + F.col("strings") + (WINDOW - 1)).alias("b"))).alias("repeats")))
 
 
 def _owned_runs(held: dict[bytes, tuple[int, int]]) -> pa.RecordBatch:

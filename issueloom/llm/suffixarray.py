@@ -1,4 +1,4 @@
-"""Suffix arrays and common prefixes of a text in memory, by induced sorting over whole arrays.
+"""Suffix arrays and common prefixes of a text in memory, by prefix doubling over whole arrays.
 
 A text is an array of bytes that ends in its only 0, which is smaller than every other byte.
 """
@@ -7,115 +7,51 @@ from __future__ import annotations
 
 import numpy as np
 
+#: Bytes by which suffixes are ordered first.
+FIRST_BYTES = 5
 
-def _smaller_types(text: np.ndarray) -> np.ndarray:
-    """Whether each suffix is smaller than the one that starts a byte later; true for the last."""
-    rises = np.ones(len(text), bool)
-    rises[:-1] = text[:-1] < text[1:]
-    differs = np.ones(len(text), bool)
-    differs[:-1] = text[:-1] != text[1:]
-    # in a run of equal bytes the end of the run decides
-    run_ends = np.flatnonzero(differs)
-    return rises[run_ends[np.searchsorted(run_ends, np.arange(len(text)))]] if len(run_ends) < len(text) else rises
 
-
-def _spread(found: list[np.ndarray], text: np.ndarray, waiting: list[list[np.ndarray]]) -> None:
-    """Append suffixes to the lists of their first bytes, keeping their order."""
-    suffixes = np.concatenate(found)
-    if not len(suffixes):
-        return
-    heads = text[suffixes]
-    order = np.argsort(heads, kind="stable")
-    suffixes, heads = suffixes[order], heads[order]
-    starts = np.flatnonzero(np.diff(heads, prepend=heads[:1] ^ 1))
-    for head, part in zip(heads[starts].tolist(), np.split(suffixes, starts[1:]), strict=True):
-        waiting[head].append(part)
-
-
-def _drain(head: int, waiting: list[list[np.ndarray]], text: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The suffixes that wait under ``head``, with those they induce there in turn; and the wanted
-    suffixes they induce under other bytes."""
-    now = np.concatenate(waiting[head]) if waiting[head] else np.empty(0, np.int32)
-    own, others = [now], []
-    while len(now):
-        before = now[now > 0] - 1
-        before = before[wanted[before]]
-        same = text[before] == head
-        others.append(before[~same])
-        now = before[same]
-        own.append(now)
-    return np.concatenate(own), others
-
-
-def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """All suffixes in order, from the order of the leftmost smaller ones.
-
-    First larger suffixes follow from what stands a byte later, from the smallest byte up; then
-    smaller ones from the largest byte down. Each suffix is moved once in each direction."""
-    heads = text[seeds]
-    by_head = np.argsort(heads, kind="stable")
-    seeded = np.split(seeds[by_head], np.searchsorted(heads[by_head], np.arange(1, 256)))
-    waiting: list[list[np.ndarray]] = [[] for _ in range(256)]
-    larger = []
-    for head in range(256):
-        own, others = _drain(head, waiting, text, ~smaller)
-        larger.append(own)
-        before = seeded[head][seeded[head] > 0] - 1
-        _spread([*others, before], text, waiting)
-    waiting = [[] for _ in range(256)]
-    waiting[0].append(np.array([len(text) - 1], np.int32))
-    parts = []
-    for head in range(255, -1, -1):
-        own, others = _drain(head, waiting, text, smaller)
-        before = larger[head][::-1]
-        before = before[before > 0] - 1
-        _spread([*others, before[smaller[before]]], text, waiting)
-        parts += [own[::-1], larger[head]]
-    return np.concatenate(parts[::-1])
-
-
-def _ranked_runs(names: np.ndarray, length: int = 1) -> np.ndarray:
-    """Rank of each suffix of ``names``. Runs of ``length`` names are named in order; if some are
-    equal, runs of twice the length are sorted the same way."""
-    following = np.zeros(len(names), np.int64)
-    following[:-length] = names[length:] + 1
-    keys = names * (int(names.max()) + 2) + following
-    _, names = np.unique(keys, return_inverse=True)
-    return names if int(names.max()) == len(names) - 1 else _ranked_runs(names, 2 * length)
+def _ordered(keys: np.ndarray, key_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of ``keys`` in ascending order, and which of them begin a run of equal keys."""
+    place_bits = len(keys).bit_length()
+    if key_bits + place_bits <= 64:
+        # sorting keys and places as one number is several times faster than sorting places by key
+        ordered = np.sort(keys << np.uint64(place_bits) | np.arange(len(keys), dtype=np.uint64))
+        places = (ordered & np.uint64((1 << place_bits) - 1)).astype(np.int64)
+        ordered >>= np.uint64(place_bits)
+    else:
+        places = np.argsort(keys, kind="stable")
+        ordered = keys[places]
+    first = np.ones(len(keys), bool)
+    first[1:] = ordered[1:] != ordered[:-1]
+    return places, first
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
-    """The starts of all suffixes of ``text`` (uint8, ending in its only 0) in order."""
-    smaller = _smaller_types(text)
-    leftmost = smaller.copy()
-    leftmost[1:] &= ~smaller[:-1]
-    leftmost[0] = False
-    starts = np.flatnonzero(leftmost).astype(np.int32)
-    if len(starts) <= 1:
-        return _induce(text, smaller, starts)
-    # inducing from unsorted seeds sorts the substrings between leftmost smaller suffixes
-    order = _induce(text, smaller, starts)
-    order = order[leftmost[order]]
-    lengths = np.zeros(len(text), np.int64)
-    lengths[starts[:-1]] = np.diff(starts) + 1
-    lengths[starts[-1]] = 1
-    a, b = order[:-1], order[1:]
-    equal = lengths[a] == lengths[b]
-    checked = np.flatnonzero(equal)
-    at = 0
-    while len(checked):
-        same = text[a[checked] + at] == text[b[checked] + at]
-        equal[checked[~same]] = False
-        at += 1
-        checked = checked[same]
-        checked = checked[lengths[a[checked]] > at]
-    names = np.zeros(len(text), np.int64)
-    names[order[1:]] = np.cumsum(~equal)
-    names = names[starts]
-    ranks = names if int(names.max()) == len(names) - 1 else _ranked_runs(names)
-    seeds = np.empty(len(starts), np.int32)
-    seeds[ranks] = starts
-    return _induce(text, smaller, seeds)
+    """The starts of all suffixes of ``text`` (uint8, ending in its only 0) in order.
+
+    Suffixes are ranked by their first bytes. Those that are still equal are ordered by the ranks of the
+    suffixes that start where these bytes end, and so by twice as many bytes, until none are equal."""
+    n, length = len(text), FIRST_BYTES
+    padded = np.concatenate([text, np.zeros(FIRST_BYTES, np.uint8)]).astype(np.uint64)
+    keys = padded[:n]
+    for i in range(1, FIRST_BYTES):
+        keys = keys << np.uint64(8) | padded[i: i + n]
+    suffixes, first = _ordered(keys, 8 * FIRST_BYTES)
+    ranks, rank_bits = np.zeros(n, np.uint64), n.bit_length()
+    places, equal = np.arange(n), suffixes
+    while True:
+        # equal suffixes have the rank of the first of them
+        starts = np.flatnonzero(first)
+        ranks[equal] = places[starts][np.cumsum(first) - 1]
+        several = ~(first & np.append(first[1:], True))
+        places, equal = places[several], equal[several]
+        if not len(equal):
+            return suffixes
+        # they go on after these bytes, as the 0 would tell them apart
+        order, first = _ordered(ranks[equal] << np.uint64(rank_bits) | ranks[equal + length], 2 * rank_bits)
+        equal, length = equal[order], 2 * length
+        suffixes[places] = equal
 
 
 def permuted_common_prefixes(text: np.ndarray, suffixes: np.ndarray) -> np.ndarray:

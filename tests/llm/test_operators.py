@@ -50,6 +50,17 @@ def test_repeated_passages(odd_documents, odd_texts):
         assert (found[n].n_removed, found[n].n_spans) == (gone.sum(), (np.diff(gone.astype(int), prepend=0) == 1).sum())
 
 
+def test_filter_of_shared_names_fits_the_texts(spark):
+    """A few repeated passages need no filter of the size that a large table needs, and all are found."""
+    texts = [" ".join(f"w{n % 40}x{i}" for i in range(60)) for n in range(80)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    shared = repeats.shared_names(documents)
+    assert shared.nbytes < 100_000
+    data = np.frombuffer(texts[0].encode(), np.uint8)
+    names = repeats.named_stretches(data, np.array([0, len(data)]))[3]
+    assert repeats._is_shared(names, shared).all()
+
+
 @pytest.mark.parametrize("alphabet", [1, 2, 200])
 def test_suffix_array(alphabet):
     for n in (0, 1, 2, 7, 300):
