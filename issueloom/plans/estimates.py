@@ -11,6 +11,9 @@
 
 from __future__ import annotations
 
+import math
+from itertools import combinations
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,6 +31,9 @@ QUANTILE_ACCURACY = 10_000
 LABELS = ("PERF", "QUAL", "Others")
 # Tokens of a summary: maximal runs of Unicode letters and digits, after case folding.
 TOKEN_REGEX = r"[\p{L}\p{N}]+"
+# Near duplicates meet on so many shared tokens at once if the larger set has at most so many tokens;
+# longer ones meet on single tokens. More at once leave fewer candidates, but a set has more choices.
+MEETING_TOKENS = ((10, 4), (30, 2))
 
 
 def approx_distinct_assignees(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,36 +120,63 @@ def summary_tokens(summary: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(_case_fold_udf()(summary), F.lit(TOKEN_REGEX), 0))
 
 
+def _meeting_places(threshold: float) -> tuple[list[tuple[int, int, int, list[int]]], int]:
+    """(n, above, left, places) for each choice of tokens on which a set of ``n`` tokens meets sets it may be
+    similar to, where the larger of both has more than ``above`` tokens; and the ``above`` of single tokens.
+
+    ``left`` counts the chosen tokens and those after them."""
+    eps, above, found = 1e-9, 0, []
+    for upto, tokens in MEETING_TOKENS:
+        # different sets share at least so many tokens if they are similar
+        fewest = max(threshold * (above + 1), threshold / max(1 - threshold, eps))
+        together = max(1, min(tokens, math.ceil(fewest - eps)))
+        for n in range(1, upto + 1):
+            if n >= (above + 1) * threshold - eps:
+                leading = min(n, n - math.ceil(n * threshold - eps) + together)
+                found += [(n, above, together + n - 1 - places[-1], list(places)) for places in combinations(range(leading), together)]
+        above = upto
+    return found, above
+
+
 def summary_near_duplicates(spark: SparkSession, tables_dir: str, threshold: float = 0.8) -> DataFrame:
     """Pairs of current issues in one project whose summary token sets are different but have
     Jaccard similarity at least ``threshold``.
 
     An exact set-similarity join by prefix filtering. Keys sharing an identical token set are
     represented once by that set. If J(A, B) >= t then A and B share at least ceil(t * |A|)
-    tokens, so under one global token order (rarest first, per project) they must share a token
-    among the first |A| - ceil(t * |A|) + 1 tokens of each set. Candidates are the set pairs that
-    share such a prefix token, pass the length filter (t * |A| <= |B| <= |A| / t) and have enough
-    tokens left after it: a pair's first shared token is at most followed by the rest of the shorter
-    remainder. The similarity of every candidate is computed exactly. No qualifying pair can be missed,
-    and ordering by rarity keeps the groups that meet on a prefix token small.
+    tokens, so under one global token order (rarest first, per project) their first m shared tokens
+    are among the first |A| - ceil(t * |A|) + m tokens of A, and likewise of B. Candidates are the set
+    pairs that agree in m such tokens, pass the length filter (t * |A| <= |B| <= |A| / t) and have enough
+    tokens left: the m tokens are at most followed by the rest of the shorter remainder. With m = 4 for
+    short summaries few candidates are not similar, also where a project has few different words. The
+    similarity of every candidate is computed exactly. No qualifying pair can be missed.
     """
     eps = 1e-9
     state = current_state(load_log(spark, tables_dir, ["key", "project", "summary", "exported_at", "export_run",
                                                       "status", "assignee", "created", "improvement_type"]))
-    # tokens are needed in six places and take a Python step, so they are computed once
+    # tokens are needed in several places and take a Python step, so they are computed once
     keyed = materialize(state.select("project", "key", F.array_sort(summary_tokens(F.col("summary"))).alias("tokens")).where(
         F.size("tokens") > 0
-    ).withColumn("set_id", F.sha2(F.to_json(F.struct("project", "tokens")), 256)))
-    sets = keyed.select("project", "set_id", "tokens").distinct().withColumn("n", F.size("tokens"))
-    tok = sets.select("project", "set_id", "n", F.explode("tokens").alias("token"))
+    ).withColumn("set_id", F.unhex(F.sha2(F.to_json(F.struct("project", "tokens")), 256))))
+    sets = keyed.select("project", "set_id", "tokens").distinct()
+    tok = sets.select("project", "set_id", F.explode("tokens").alias("token"))
     freq = tok.groupBy("project", "token").agg(F.count("*").alias("df"))
-    prefix_len = F.col("n") - F.ceil(F.col("n") * F.lit(threshold) - F.lit(eps)) + 1
-    w = Window.partitionBy("set_id").orderBy("df", "token")
-    prefix = tok.join(freq, ["project", "token"]).withColumn("_r", F.row_number().over(w)).where(
-        F.col("_r") <= prefix_len).select("project", "token", "set_id", "n", (F.col("n") - F.col("_r") + 1).alias("left"))
+    ordered = tok.join(freq, ["project", "token"]).groupBy("project", "set_id").agg(
+        F.array_sort(F.collect_list(F.struct("df", "token")))["token"].alias("tokens")).withColumn("n", F.size("tokens"))
+    choices, above = _meeting_places(threshold)
+    places = spark.createDataFrame(choices, "n int, above int, left int, places array<int>")
+    several = ordered.join(F.broadcast(places), "n").select(
+        "project", "set_id", "n", "above", "left", F.transform("places", lambda i: F.get("tokens", i)).alias("shared"))
+    prefix_len = (F.col("n") - F.ceil(F.col("n") * F.lit(threshold) - F.lit(eps)) + 1).cast("int")
+    single = ordered.where(F.col("n") >= (above + 1) * threshold - eps).select(
+        "project", "set_id", "n", F.lit(above).alias("above"), F.posexplode(F.slice("tokens", F.lit(1), prefix_len)).alias("at", "token")
+    ).select("project", "set_id", "n", "above", (F.col("n") - F.col("at")).alias("left"), F.array("token").alias("shared"))
+    # a hash is enough to meet on, as every candidate is compared
+    prefix = several.unionByName(single).withColumn("shared", F.xxhash64("project", "above", "shared"))
     a, b = prefix.alias("a"), prefix.alias("b")
-    cand = a.join(b, (F.col("a.project") == F.col("b.project")) & (F.col("a.token") == F.col("b.token"))
+    cand = a.join(b, (F.col("a.shared") == F.col("b.shared")) & (F.col("a.project") == F.col("b.project"))
                   & (F.col("a.set_id") < F.col("b.set_id"))
+                  & (F.greatest("a.n", "b.n") > F.col("a.above"))
                   & (F.col("b.n") >= F.col("a.n") * threshold - eps)
                   & (F.col("a.n") >= F.col("b.n") * threshold - eps)
                   & (F.least("a.left", "b.left") >= (F.col("a.n") + F.col("b.n")) * threshold / (1 + threshold) - eps)).select(

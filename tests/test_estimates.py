@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
 import math
+import random
 import re
 import unicodedata
 from collections import Counter, defaultdict
+from datetime import datetime
 
 import duckdb
 import pytest
@@ -160,3 +163,25 @@ def test_topic_clusters_cover_every_issue(spark, tables):
     got = Q.summary_topic_clusters(spark, data_dir("sf0.01")).collect()
     assert sum(r.issues for r in got) == len(_state("sf0.01"))
     assert all(0 < len(r.top_words) <= 5 for r in got)
+
+
+def test_near_duplicates_compare_few_pairs(spark, tmp_path):
+    """Summaries made up for this test, from few words: most share two or three, and hardly any four."""
+    words, chance, at = [f"w{i}" for i in range(24)], random.Random(5), datetime(2024, 1, 1)
+    sets = [frozenset(chance.sample(words, chance.choice([4, 5, 6, 9, 10, 11, 12, 13]))) for _ in range(500)]
+    sets += [s - {min(s)} for s in sets[:60]] + [s - {min(s)} | {"other"} for s in sets[60:120]]
+    long = frozenset(f"v{i}" for i in range(40))
+    sets += [long, long - {"v1", "v2", "v3"}, long - {f"v{i}" for i in range(9)}]
+    rows = [(1, at, "P", f"P-{i}", "Open", None, None, " ".join(sorted(s)), None) for i, s in enumerate(sets)]
+    spark.createDataFrame(rows, "export_run long, exported_at timestamp, project string, key string, status string, assignee string, "
+                          "created string, summary string, improvement_type string").write.parquet(f"{tmp_path}/exported_issues.parquet")
+    for threshold in (0.5, 0.8):
+        truth = {}
+        for (i, a), (j, b) in itertools.combinations(enumerate(sets), 2):
+            if a != b and len(a & b) >= threshold * len(a | b):
+                truth[tuple(sorted((f"P-{i}", f"P-{j}")))] = len(a & b) / len(a | b)
+        found = Q.summary_near_duplicates(spark, str(tmp_path), threshold).collect()
+        assert {(r.key_a, r.key_b): r.similarity for r in found} == truth and len(found) == len(truth)
+    # a set of few tokens is never looked up by a single one, which many others have
+    choices, above = Q._meeting_places(0.8)
+    assert above == 30 and min(len(places) for n, _, _, places in choices if n <= 8) == 4
