@@ -1,21 +1,25 @@
 """Announce-once streams: the first sighting of each issue key, and each new remote file version.
 
-Each is a stateful operator over the stream grouped by its key (``applyInPandasWithState``): the
-state of a key is one flag saying it was announced. A batch announces a key only if its flag is
-not set, choosing the winning row among the key's rows of that batch, and sets the flag. State
-lives in the checkpointed state store, so the work of a batch is proportional to that batch, not
-to everything announced before, and after a restart nothing is announced twice or skipped. The
-announcements go to a Parquet sink, which commits each batch exactly once.
+Each is a stateful operator over the stream grouped by its key. State lives in the checkpointed
+state store, so the work of a batch is proportional to that batch, not to everything announced
+before, and after a restart nothing is announced twice or skipped.
+
+* Issue keys are many and small, so they are aggregated by Spark itself. The state of a key also
+  has the times of its first and latest batch; a batch announces the keys for which both are its own.
+* For file versions (``applyInPandasWithState``) the state is one flag saying it was announced. A
+  batch announces a version only if its flag is not set, choosing the winning row among its rows of
+  that batch, and sets the flag.
 """
 
 from __future__ import annotations
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from ..sources.sinks import new_scratch_path, path_exists
+from ..sources.sinks import new_scratch_path, path_exists, read_epochs, write_epoch
 from ..sources.tables import table_path
 from .common import landing_stream, run
 
@@ -33,28 +37,9 @@ VERSION_KEY = ["remote_dir", "file_name", "modified_at"]
 SEEN_STATE = "seen boolean"
 
 
-def _announcers():
-    """The per-key state functions, built as closures so that they travel to the Python workers
-    by value."""
-
-    def greatest(values):
-        # Greatest text in code-point order with NULL lowest (NULL only when all are NULL).
-        present = [v for v in values if isinstance(v, str)]
-        return max(present) if present else None
-
-    def first_sighting(key, batches, state):
-        if state.exists:
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        first_time = rows["exported_at"].min()
-        at_time = rows[rows["exported_at"] == first_time]
-        first_run = at_time["export_run"].min()
-        winners = at_time[at_time["export_run"] == first_run]
-        state.update((True,))
-        yield pd.DataFrame({
-            "key": [key[0]], "project": [greatest(winners["project"])], "status": [greatest(winners["status"])],
-            "first_exported_at": [first_time], "first_run": [int(first_run)],
-        })
+def _version_announcer():
+    """The state function of file versions, built as a closure so that it travels to the Python
+    workers by value."""
 
     def first_version(key, batches, state):
         if state.exists:
@@ -69,13 +54,7 @@ def _announcers():
             "length": [None if content is None else len(content)], "content": [content],
         })
 
-    return first_sighting, first_version
-
-
-def _start(df: DataFrame, out_dir: str, checkpoint_dir: str, until_done: bool):
-    w = df.writeStream.format("parquet").outputMode("append").option("path", out_dir).option(
-        "checkpointLocation", checkpoint_dir)
-    return run((w.trigger(availableNow=True) if until_done else w).start(), until_done)
+    return first_version
 
 
 def start_first_seen_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
@@ -83,18 +62,25 @@ def start_first_seen_stream(spark: SparkSession, landing_dir: str, out_dir: str,
     """Announce each issue key once, at the first batch of the export log that shows it: its
     earliest export time, the smallest run at that time, and the greatest project and status of
     that run's rows (NULL lowest). Rows of one append arrive together."""
-    stream = landing_stream(spark, landing_dir, files_per_batch).select(
-        "key", "exported_at", "export_run", "project", "status")
-    first_sighting, _ = _announcers()
-    announced = stream.groupBy("key").applyInPandasWithState(
-        first_sighting, FIRST_SEEN_SCHEMA, SEEN_STATE, "append", GroupStateTimeout.NoTimeout)
-    return _start(announced, out_dir, checkpoint_dir, until_done)
+    stream = landing_stream(spark, landing_dir, files_per_batch).withColumn("batch_time", F.current_timestamp())
+    # the greatest of these has the earliest time, then the smallest run; ~x reverses the order of numbers
+    earliest = [F.bitwise_not(F.unix_micros("exported_at")).alias("time"), F.bitwise_not("export_run").alias("run")]
+    seen = stream.groupBy("key").agg(
+        F.max(F.struct(*earliest, "project")).alias("first"), F.max(F.struct(*earliest, "status"))["status"].alias("status"),
+        F.min("batch_time").alias("first_batch"), F.max("batch_time").alias("last_batch"))
+
+    def announce(batch: DataFrame, epoch_id: int) -> None:
+        new = batch.where("first_batch = last_batch").select(
+            "key", "first.project", "status", F.timestamp_micros(F.bitwise_not("first.time")).alias("first_exported_at"),
+            F.bitwise_not("first.run").alias("first_run"))
+        write_epoch(new, out_dir, epoch_id)
+
+    w = seen.writeStream.outputMode("update").foreachBatch(announce).option("checkpointLocation", checkpoint_dir)
+    return run((w.trigger(availableNow=True) if until_done else w).start(), until_done)
 
 
 def read_first_seen(spark: SparkSession, out_dir: str) -> DataFrame:
-    if not path_exists(spark, out_dir):
-        return spark.createDataFrame([], FIRST_SEEN_SCHEMA)
-    return spark.read.schema(FIRST_SEEN_SCHEMA).parquet(out_dir)
+    return read_epochs(spark, out_dir, FIRST_SEEN_SCHEMA)
 
 
 def start_file_arrivals_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
@@ -103,10 +89,11 @@ def start_file_arrivals_stream(spark: SparkSession, landing_dir: str, out_dir: s
     bytes from the earliest listing holding it, as listings land."""
     stream = landing_stream(spark, landing_dir, files_per_batch).where("kind = 'file'").select(
         *VERSION_KEY, "listed_at", "listing_id", "content")
-    _, first_version = _announcers()
     announced = stream.groupBy(*VERSION_KEY).applyInPandasWithState(
-        first_version, VERSION_SCHEMA, SEEN_STATE, "append", GroupStateTimeout.NoTimeout)
-    return _start(announced, out_dir, checkpoint_dir, until_done)
+        _version_announcer(), VERSION_SCHEMA, SEEN_STATE, "append", GroupStateTimeout.NoTimeout)
+    w = announced.writeStream.format("parquet").outputMode("append").option("path", out_dir).option(
+        "checkpointLocation", checkpoint_dir)
+    return run((w.trigger(availableNow=True) if until_done else w).start(), until_done)
 
 
 def read_file_versions(spark: SparkSession, out_dir: str) -> DataFrame:
