@@ -7,8 +7,8 @@ are in global n-gram order, so sets with the same beginning are neighbours and s
 a beginning that misses too much ends the comparison for every set below it.
 
 Equal sets count as one throughout, and each document is first compared with a single centre of its
-neighbourhood. Only documents that this leaves in different groups are compared pair by pair, so
-thousands of near copies cost little more than one comparison each.
+neighbourhood. Documents that this leaves in different groups meet once more by the rarest of their
+n-grams, so thousands of near copies cost little more than one comparison each.
 """
 
 from __future__ import annotations
@@ -17,14 +17,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.sizing import broadcast_if_small
 from ..sources.tables import read_table
 from .components import connected_components
 from .saved import without, written
-from .textbatch import Words, mixed, text_slices
+from .textbatch import Words, mixed, text_parts, text_slices
 
 #: Linked sets share a segment for every so many that they may differ in, and ``SPARE_SEGMENTS`` more.
 #: That tells them from documents that only have some passages in common.
@@ -283,17 +283,28 @@ def _grouped(documents: DataFrame, n: int, percent: int) -> DataFrame:
     shared = written(shared.join(enough, "number"))
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_parts(batches):
             sets = [x.astype(">u8").tobytes() for x in ngram_sets(batch["text"], n)]
             yield pa.RecordBatch.from_arrays([batch["number"], pa.array(sets, pa.binary())], ["number", "grams"])
 
+    def each_gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_parts(batches):
+            sets = list(ngram_sets(batch["text"], n))
+            of = pa.array(np.repeat(np.arange(len(sets)), [len(x) for x in sets]))
+            rows = pa.RecordBatch.from_arrays([*(batch[c].take(of) for c in ("number", "group", "size")), pa.array(np.concatenate(sets).view(np.int64))],
+                                              ["number", "group", "size", "gram"])
+            yield from (rows.slice(i, ROWS_PER_BATCH) for i in range(0, len(rows), ROWS_PER_BATCH))
+
+    def with_texts(sets: DataFrame) -> DataFrame:
+        """``sets``, which have the columns of ``chosen``, with a text of each."""
+        sets = sets.withColumns({"_id": F.col("row.doc_id"), "_hash": F.col("row._text")}).drop("row")
+        same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_hash"))
+        return documents.join(broadcast_if_small(sets, BROADCAST_CANDIDATES), same)
+
     def linked(pairs: DataFrame) -> DataFrame:
         compared = pairs.select(F.explode(F.array("a", "b")).alias("number")).distinct()
-        compared = written(chosen.join(compared, "number").select(
-            F.col("row.doc_id").alias("_id"), F.col("row._text").alias("_hash"), "number", "size"))
-        same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_hash"))
-        texts = documents.join(broadcast_if_small(compared, BROADCAST_CANDIDATES), same)
-        sets = texts.select("number", "text").mapInArrow(grams, "number long, grams binary")
+        compared = written(chosen.join(compared, "number").select("row", "number", "size"))
+        sets = with_texts(compared).select("number", "text").mapInArrow(grams, "number long, grams binary")
         return written(linked_pairs(pairs, compared.select("number", "size"), sets, percent))
 
     # first each set with the most central set of a segment, of those the one that it shares most segments with
@@ -308,7 +319,9 @@ def _grouped(documents: DataFrame, n: int, percent: int) -> DataFrame:
             break
         links = links.unionByName(found)
     # and last with every set that it may be linked with and that is still in another group
-    links = links.unionByName(linked(_still_apart(_undecided(shared, links))))
+    apart = written(chosen.join(_undecided(shared, links).select("number", "group").distinct(), "number").select("row", "number", "group", "size"))
+    apart = with_texts(apart).select("number", "group", "size", "text").mapInArrow(each_gram, "number long, group long, size long, gram long")
+    links = links.unionByName(linked(_still_apart(written(apart), percent)))
     groups = connected_components(links)
 
     numbered = numbered.join(groups.withColumnRenamed("node", "number"), "number", "left").select(
@@ -336,28 +349,56 @@ def _towards_largest(undecided: DataFrame) -> DataFrame:
                  .groupBy(F.col("number").alias("b")).agg(F.max(F.struct("times", "a"))["a"].alias("a")))
 
 
-def _still_apart(undecided: DataFrame) -> DataFrame:
-    """All pairs (a, b) of different groups that share enough segments.
-
-    Two sets that share ``needed`` segments share one that comes before the last ``needed`` - 1 of either, in an
-    order of all segments. With rare segments first, sets seldom meet in one that many have: only those
-    first ones are joined, and the pairs found are compared by all their segments.
-
-    A set of a segment's largest group is never the first partner: the sets outside it are paired with
-    all of it."""
-    rarest = Window.partitionBy("number").orderBy("members", "segment")
-    leading = undecided.select("*", F.row_number().over(rarest).alias("place"), F.count("*").over(Window.partitionBy("number")).alias("all"))
-    leading = written(leading.where("place <= all - needed + 1"))
-    outside = leading.where("group != largest").select("segment", F.col("number").alias("x"), F.col("group").alias("x_group"))
-    # two sets outside the largest group are paired once, from the smaller number
-    pairs = (outside.join(leading.select("segment", "number", "group", "largest"), "segment")
-             .where("x_group != group AND (group = largest OR x < number)")
-             .select(F.least("x", "number").alias("a"), F.greatest("x", "number").alias("b")).distinct())
-    sets = written(undecided.groupBy("number").agg(F.collect_list("segment").alias("segments"), F.min("needed").alias("needed")))
-    for side in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("number").alias(side), F.col("segments").alias(f"{side}_segments"), F.col("needed").alias(f"{side}_needed")), side)
-    shared = F.size(F.array_intersect("a_segments", "b_segments"))
-    return written(pairs.where(shared >= F.greatest("a_needed", "b_needed")).select("a", "b"))
+def _still_apart(grams: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of different groups that may be linked. ``grams`` has a row (number, group, size,
+    gram) for each n-gram of the sets.
+
+    Two linked sets share so many n-grams that one of these is among the first few of both, in any order of
+    all n-grams. Here those of a single group come first and then the rarest. They can't be shared or seldom
+    are, so near copies of one text that have too many edits of their own never meet. How many are the first
+    few depends on the other set's size: a set looks for smaller ones in each class of sizes.
+
+    N-grams that most sets of a group have are joined only with the sets outside of that group."""
+    meeting = grams.groupBy("gram").agg(F.count("*").alias("sets"), F.min("group").alias("least"), F.max("group").alias("most"))
+    own = Window.partitionBy("number")
+    # an n-gram's place in the order, after those that only the set's own group has
+    places = (grams.join(meeting.where("least != most").select("gram", "sets"), "gram")
+              .withColumn("place", F.col("size") - F.count("*").over(own) + F.row_number().over(own.orderBy("sets", "gram")))
+              .select("number", "group", "size", "gram", "place"))
+    size, place = F.col("size"), F.col("place")
+    smallest = F.ceil(size * percent / 100)
+    sought = F.array_distinct(F.transform(F.sequence(_size_class(smallest), size, _class_width(smallest)), _size_class))
+    seeking = (places.where(place <= size - smallest + 1).select("*", F.lit(True).alias("seeks"), F.explode(sought).alias("class"))
+               .where(place <= size - _least_overlap(size, F.greatest("class", smallest), percent) + 1))
+    found = places.where(place <= size - _least_overlap(size, size, percent) + 1).select(
+        "*", F.lit(False).alias("seeks"), _size_class(size).alias("class"))
+    rows = written(seeking.unionByName(found))
+    largest = (rows.groupBy("gram", "class", "group").agg(F.count("*").alias("sets")).groupBy("gram", "class")
+               .agg(F.max(F.struct("sets", "group"))["group"].alias("largest"), F.count("*").alias("groups")).where("groups > 1"))
+    rows = written(rows.join(largest.drop("groups"), ["gram", "class"]))
+    outside = rows.where("group != largest").select(
+        "gram", "class", (~F.col("seeks")).alias("seeks"), *[F.col(c).alias(f"x_{c}") for c in ("number", "group", "size", "place")])
+    overlap = _least_overlap(F.col("x_size"), size, percent)
+    # two sets outside the largest group are paired once, by the one that seeks
+    return written(outside.join(rows, ["gram", "class", "seeks"])
+                   .where("x_group != group AND (group = largest OR seeks) AND seeks = (struct(size, number) > struct(x_size, x_number))")
+                   .where((F.col("x_place") <= F.col("x_size") - overlap + 1) & (place <= size - overlap + 1))
+                   .select(F.least("x_number", "number").alias("a"), F.greatest("x_number", "number").alias("b")).distinct())
+
+
+def _least_overlap(a: Column, b: Column, percent: int) -> Column:
+    """How many n-grams linked sets of these sizes share at least."""
+    return F.ceil((a + b) * percent / (100 + percent))
+
+
+def _class_width(size: Column) -> Column:
+    """How many sizes are in one class with ``size``: one up to 127, and about a hundredth of larger ones."""
+    return F.pow(F.lit(2), F.greatest(F.length(F.bin(size)) - 7, F.lit(0))).cast("long")
+
+
+def _size_class(size: Column) -> Column:
+    """The smallest size in the class of ``size``."""
+    return size - size % _class_width(size)
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

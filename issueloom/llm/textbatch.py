@@ -16,6 +16,8 @@ SPACE_BYTES = [32, *range(9, 14)]
 # Bytes of text handled at a time; a longer text is handled alone. Arrays
 # of this size stay in the processor's cache.
 SLICE_BYTES = 128 << 10
+#: Bytes of text from which a task derives rows at a time. Those rows can take many times the memory of the text.
+PART_BYTES = 2 << 20
 
 _random = np.random.RandomState(20240229)
 _any_byte = _random.randint(1, 2**62, 256).astype(np.uint64) | np.uint64(1)
@@ -56,6 +58,13 @@ def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int,
         first = last
 
 
+def text_parts(batches: Iterator[pa.RecordBatch], size: int = PART_BYTES) -> Iterator[pa.RecordBatch]:
+    """All rows of ``batches``, which have a column ``text``, in batches of about ``size`` bytes of text."""
+    for batch in batches:
+        for first, _, offsets in text_slices(batch["text"], size):
+            yield batch.slice(first, len(offsets) - 1)
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Hash of each span from one start to the next. Bytes whose value is 0 don't count, so they
     may only trail a span."""

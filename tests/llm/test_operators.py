@@ -11,10 +11,11 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from issueloom.llm import boilerplate, chat, exactdups, hmm, mixing, ngramjoin, packing, quality, repeats, saved, suffixarray, tokens, urlfilter
+from issueloom.llm import boilerplate, chat, exactdups, hmm, mixing, ngramjoin, packing, quality, repeats, saved, suffixarray, textbatch, tokens, urlfilter
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -50,6 +51,16 @@ def test_repeated_passages(odd_documents, odd_texts):
         assert (found[n].n_removed, found[n].n_spans) == (gone.sum(), (np.diff(gone.astype(int), prepend=0) == 1).sum())
 
 
+def test_parts_of_a_batch_hold_little_text():
+    texts = ["a" * 300, None, "", "ż" * 900, *["b" * 100] * 50, None]
+    batches = [pa.RecordBatch.from_pydict({"n": list(range(len(texts))), "text": pa.array(texts, pa.string())})] * 2
+    parts = list(textbatch.text_parts(iter(batches), 1000))
+    assert [x for part in parts for x in part["text"].to_pylist()] == texts * 2
+    assert [x for part in parts for x in part["n"].to_pylist()] == [*range(len(texts))] * 2
+    # only a text that is larger by itself makes a larger part
+    assert all(len(part) == 1 or sum(len((x or "").encode()) for x in part["text"].to_pylist()) <= 1000 for part in parts)
+
+
 def test_filter_of_shared_names_fits_the_texts(spark):
     """A few repeated passages need no filter of the size that a large table needs, and all are found."""
     texts = [" ".join(f"w{n % 40}x{i}" for i in range(60)) for n in range(80)]
@@ -137,6 +148,27 @@ def test_copies_that_only_their_original_links(spark):
     assert 1 < check_similar(documents, texts) < 60
 
 
+def test_copies_with_many_own_edits_are_not_compared(spark, monkeypatch):
+    """Copies of one made-up text, each just too different from it to be linked, form 31,125 pairs."""
+    compared, walk = [], ngramjoin.linked_pairs
+
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return walk(pairs, *others)
+
+    monkeypatch.setattr(ngramjoin, "linked_pairs", counted)
+    base, chance = [f"w{i}" for i in range(150)], random.Random(4)
+    texts = {0: " ".join(base)}
+    for n in range(1, 250):
+        words = list(base)
+        for place in chance.sample(range(5, 145, 5), 3):
+            words[place] = f"new{n}"
+        texts[n] = " ".join(words)
+    documents = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
+    assert check_similar(documents, texts) == len(texts)
+    assert sum(compared) < 4 * len(texts)
+
+
 def test_similar_short_documents_in_small_batches(spark):
     """Ten invented words and the first nine of them share no segment more than they must."""
     texts = {}
