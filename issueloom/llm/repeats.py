@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ..sources.tables import read_table
 from .saved import shuffles_removed, written
 from .suffixarray import permuted_common_prefixes, suffix_array
-from .textbatch import EXACT, IN_LINE, STEP, mixed, text_slices
+from .textbatch import EXACT, IN_LINE, STEP, mixed, text_parts, text_slices
 
 WINDOW = 50
 GRAM = 20
@@ -78,7 +78,7 @@ def shared_names(documents: DataFrame) -> np.ndarray:
     """A filter, one bit for each hash value, of the names that more than one document has."""
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_parts(batches):
             found = [(names, text + at) for at, data, offsets in text_slices(batch["text"])
                      for text, _, _, names in [named_stretches(data, offsets)]]
             if not found:
@@ -93,7 +93,7 @@ def shared_names(documents: DataFrame) -> np.ndarray:
     # Spark puts value v at bit (v - 1) % 32768 of bucket 1 + (v - 1) / 32768
     bits = F.shiftrightunsigned("name", 64 - FILTER_BITS) + 1
     found = (documents.select("text").mapInArrow(name, "name long, several boolean")
-             .groupBy("name").agg(F.count("*").alias("batches"), F.max("several").alias("several")).where("several OR batches > 1")
+             .groupBy("name").agg(F.count("*").alias("parts"), F.max("several").alias("several")).where("several OR parts > 1")
              .groupBy(F.bitmap_bucket_number(bits).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bits)).alias("bits")))
     with shuffles_removed(documents.sparkSession):
         found = found.toPandas()
@@ -144,8 +144,8 @@ def find_repeats(documents: DataFrame) -> DataFrame:
                 yield row, begin, name, whole[a:b]
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each different stretch of a batch once, with the smallest and largest doc_id."""
-        for batch in batches:
+        """Each different stretch of a part once, with the smallest and largest doc_id."""
+        for batch in text_parts(batches):
             ids, found = batch["doc_id"].to_pylist(), {}
             for row, _, name, text in stretches(batch):
                 low, high, _ = found.get(text, (ids[row], ids[row], name))
@@ -156,7 +156,7 @@ def find_repeats(documents: DataFrame) -> DataFrame:
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Where each stretch stands."""
-        for batch in batches:
+        for batch in text_parts(batches):
             rows = [(row, begin, xxhash.xxh3_64_intdigest(text)) for row, begin, _, text in stretches(batch)]
             row, begin, digest = (np.array([x[i] for x in rows], np.uint64).view(np.int64) for i in range(3))
             yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(row)), batch["version"].take(pa.array(row)),
