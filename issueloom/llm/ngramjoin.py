@@ -96,11 +96,11 @@ def segment_names(grams: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
 def name_segments(documents: DataFrame, n: int, percent: int) -> DataFrame:
     """(segment, number, hub) for the segment names of all different sets in ``documents`` (text).
 
-    Within a batch the set with the smallest number is the hub of all that share a segment. Only
-    hubs go on to meet the hubs of other batches, so a common segment sends one row from each."""
+    Within a part of the texts the set with the smallest number is the hub of all that share a segment.
+    Only hubs go on to meet the hubs of other parts, so a common segment sends one row from each."""
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_parts(batches):
             segments, numbers, seen = [np.empty(0, np.int64)], [np.empty(0, np.int64)], set()
             for grams in ngram_sets(batch["text"], n):
                 number = set_number(grams)

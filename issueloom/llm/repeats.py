@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .saved import shuffles_removed, written
+from .saved import step_settings, written
 from .suffixarray import permuted_common_prefixes, suffix_array
 from .textbatch import EXACT, IN_LINE, STEP, mixed, text_parts, text_slices
 
@@ -95,7 +95,7 @@ def shared_names(documents: DataFrame) -> np.ndarray:
     found = (documents.select("text").mapInArrow(name, "name long, several boolean")
              .groupBy("name").agg(F.count("*").alias("parts"), F.max("several").alias("several")).where("several OR parts > 1")
              .groupBy(F.bitmap_bucket_number(bits).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bits)).alias("bits")))
-    with shuffles_removed(documents.sparkSession):
+    with step_settings(documents.sparkSession):
         found = found.toPandas()
     whole = np.zeros(((1 << FILTER_BITS) // 32768, 4096), np.uint8)
     for bucket, part in zip(found["bucket"], found["bits"], strict=True):

@@ -22,17 +22,26 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+#: Settings for the steps of a job. Spark removes the shuffle files of a query when it ends; otherwise they stay
+#: until the driver's garbage collector finds them unused, and those of all steps add up. Python workers get
+#: a few megabytes of rows at a time; a batch of 10,000 long texts would be held several times, by every task.
+STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
+
+
 @contextmanager
-def shuffles_removed(spark: SparkSession) -> Iterator[None]:
-    """Within this context Spark removes the shuffle files of a query when it ends. Otherwise they stay
-    until the driver's garbage collector finds them unused, and those of all steps of a job add up."""
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
+def step_settings(spark: SparkSession) -> Iterator[None]:
+    """Queries that run within this context leave no shuffle files and hold small batches."""
+    before = {name: spark.conf.get(name) for name in STEP_SETTINGS}
+    for name, value in STEP_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(setting, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def saved(df: DataFrame) -> DataFrame:
@@ -48,7 +57,7 @@ def written(df: DataFrame) -> DataFrame:
     A checkpoint keeps the size that Spark estimated for it, and estimates multiply with every join of
     a loop until planning runs out of memory. A table has its real size. It stays in the folder."""
     path = f"{shared_folder(df.sparkSession)}/{uuid.uuid4().hex}"
-    with shuffles_removed(df.sparkSession):
+    with step_settings(df.sparkSession):
         df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

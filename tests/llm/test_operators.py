@@ -83,6 +83,18 @@ def test_suffix_array(alphabet):
             assert lengths[b] == len(os.path.commonprefix([data[a:], data[b:]]))
 
 
+def test_steps_pass_long_texts_in_small_batches(spark):
+    """20 MB of text, made up for this test, used to reach a Python worker as one batch."""
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    texts = spark.range(0, 10000, 1, 1).select(F.repeat(F.lit("abcdefghij"), 200).alias("text"))
+    found = [x["size"] for x in saved.written(texts.mapInArrow(sizes, "size long")).collect()]
+    assert sum(found) >= 20_000_000
+    assert max(found) < 6_000_000
+
+
 def test_written_tables_leave_no_shuffle_files(spark):
     def files():
         folder = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
