@@ -32,7 +32,7 @@ GRAM = 20
 FILTER_BITS = 28
 BITS_PER_NAME = 32
 #: Bytes of text in one suffix array, which then stays in the processor's cache.
-SHARD_BYTES = 512 << 10
+SHARD_BYTES = 256 << 10
 #: UTF-8 never has these bytes; they stand for 0 and for the end of a stretch.
 ZERO, STRETCH_END = 0xC0, 0xC1
 BYTE_VALUES = np.where(EXACT > 0, EXACT, IN_LINE)
@@ -59,15 +59,16 @@ def named_stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
         least = np.minimum(least[:-width], least[width:])
         width *= 2
     names = np.minimum(least[:n], least[count - width: count - width + n])
-    sizes = np.maximum(np.diff(offsets) - WINDOW + 1, 0)
-    text = np.repeat(np.arange(len(sizes)), sizes)
-    starts = np.arange(len(text)) + np.repeat(offsets[:-1] - np.cumsum(sizes) + sizes, sizes)
-    names = names[starts]
-    first = np.ones(len(starts), bool)
-    first[1:] = (names[1:] != names[:-1]) | (text[1:] != text[:-1])
-    first = np.flatnonzero(first)
-    last = np.append(first[1:], len(starts)) - 1
-    return text[first], starts[first], starts[last] + WINDOW if len(first) else first, names[first]
+    cut = np.ones(n, bool)
+    np.not_equal(names[1:], names[:-1], out=cut[1:])
+    # strings that begin near the end of a text run into the next one, and are left out
+    edges = np.concatenate([offsets[:-1], np.maximum(offsets[1:] - WINDOW + 1, offsets[:-1])])
+    cut[edges[edges < n]] = True
+    first = np.flatnonzero(cut)
+    end = np.append(first[1:], n) + WINDOW - 1
+    text = np.searchsorted(offsets, first, side="right") - 1
+    inside = first + WINDOW <= offsets[text + 1]
+    return text[inside], first[inside], end[inside], names[first[inside]]
 
 
 def _power(n: int) -> np.uint64:
@@ -75,7 +76,9 @@ def _power(n: int) -> np.uint64:
 
 
 def shared_names(documents: DataFrame) -> np.ndarray:
-    """A filter, one bit for each hash value, of the names that more than one document has."""
+    """A filter, one bit for each hash value, of the names that more than one document has.
+
+    The value is a name's last bits. The first ones are mostly 0, as a name is the smallest of many hashes."""
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_parts(batches):
@@ -91,7 +94,7 @@ def shared_names(documents: DataFrame) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array(names[first].view(np.int64)), pa.array(several)], ["name", "several"])
 
     # Spark puts value v at bit (v - 1) % 32768 of bucket 1 + (v - 1) / 32768
-    bits = F.shiftrightunsigned("name", 64 - FILTER_BITS) + 1
+    bits = F.col("name").bitwiseAND((1 << FILTER_BITS) - 1) + 1
     found = (documents.select("text").mapInArrow(name, "name long, several boolean")
              .groupBy("name").agg(F.count("*").alias("parts"), F.max("several").alias("several")).where("several OR parts > 1")
              .groupBy(F.bitmap_bucket_number(bits).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bits)).alias("bits")))
@@ -107,24 +110,37 @@ def shared_names(documents: DataFrame) -> np.ndarray:
 
 
 def _is_shared(names: np.ndarray, shared: np.ndarray) -> np.ndarray:
-    bits = (names >> np.uint64(64 - FILTER_BITS)).astype(np.int64) % (8 * len(shared))
+    bits = (names & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64) % (8 * len(shared))
     return (shared[bits // 8] >> (bits % 8).astype(np.uint8)) & 1 == 1
 
 
-def shard_owners(stretches: list[bytes], owners: np.ndarray) -> list[np.ndarray]:
-    """For every ``WINDOW``-byte string of each stretch, the smallest owner of a stretch that has it."""
-    sizes = np.array([len(x) for x in stretches])
-    ends = np.cumsum(sizes + 1)
+def shared_runs(stretches: list[bytes], low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(stretch, at, strings, owner) of the runs of neighbouring ``WINDOW``-byte strings of a stretch that
+    have the same smallest owner, where a document below the stretch's largest one (``high``) is that
+    owner. ``low`` has the smallest owner of each whole stretch."""
+    sizes = np.fromiter(map(len, stretches), np.int64, len(stretches))
     text = np.frombuffer(bytes([STRETCH_END]).join(stretches) + b"\0", np.uint8).copy()
     text[:-1][text[:-1] == 0] = ZERO
     suffixes = suffix_array(text)
     first = permuted_common_prefixes(text, suffixes)[suffixes] < WINDOW
     first[0] = True
-    owner = np.repeat(owners, sizes + 1)[suffixes]
-    least = np.minimum.reduceat(owner, np.flatnonzero(first))
+    first = np.flatnonzero(first)
+    least = np.minimum.reduceat(np.repeat(low, sizes + 1)[suffixes], first)
     by_start = np.empty(len(text), np.int64)
-    by_start[suffixes] = least[np.cumsum(first) - 1]
-    return [by_start[end - size - 1: end - WINDOW] for end, size in zip(ends.tolist(), sizes.tolist(), strict=True)]
+    by_start[suffixes] = np.repeat(least, np.diff(first, append=len(text)))
+    # the strings of all stretches, one after another
+    strings = sizes - WINDOW + 1
+    begins = np.cumsum(strings) - strings
+    stretch = np.repeat(np.arange(len(sizes)), strings)
+    owners = by_start[np.arange(len(stretch)) + stretch * WINDOW]
+    cut = np.ones(len(owners), bool)
+    cut[1:] = owners[1:] != owners[:-1]
+    cut[begins] = True
+    runs = np.flatnonzero(cut)
+    lengths = np.diff(runs, append=len(owners))
+    below = owners[runs] < high[stretch[runs]]
+    runs, lengths = runs[below], lengths[below]
+    return stretch[runs], runs - begins[stretch[runs]], lengths, owners[runs]
 
 
 def find_repeats(documents: DataFrame) -> DataFrame:
@@ -133,32 +149,34 @@ def find_repeats(documents: DataFrame) -> DataFrame:
     shared = shared_names(documents)
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def stretches(batch: pa.RecordBatch) -> Iterator[tuple[int, int, int, bytes]]:
+    def stretches(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]]:
+        """(row, begin, name, bytes) of the stretches with shared names, for one slice of texts after another."""
         for at, data, offsets in text_slices(batch["text"]):
-            text, start, end, names = named_stretches(data, offsets)
-            chosen = np.flatnonzero(_is_shared(names, shared))
+            found = named_stretches(data, offsets)
+            chosen = np.flatnonzero(_is_shared(found[3], shared))
+            text, start, end, names = (x[chosen] for x in found)
             whole = data.tobytes()
-            begins = (start - offsets[text])[chosen]
-            for row, begin, a, b, name in zip((text[chosen] + at).tolist(), begins.tolist(), start[chosen].tolist(),
-                                              end[chosen].tolist(), names[chosen].view(np.int64).tolist(), strict=True):
-                yield row, begin, name, whole[a:b]
+            yield text + at, start - offsets[text], names.view(np.int64), [whole[a:b] for a, b in zip(start.tolist(), end.tolist(), strict=True)]
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each different stretch of a part once, with the smallest and largest doc_id."""
         for batch in text_parts(batches):
-            ids, found = batch["doc_id"].to_pylist(), {}
-            for row, _, name, text in stretches(batch):
-                low, high, _ = found.get(text, (ids[row], ids[row], name))
-                found[text] = (min(low, ids[row]), max(high, ids[row]), name)
-            columns = list(zip(*found.values(), strict=True)) or [[]] * 3
-            yield pa.RecordBatch.from_arrays([*(pa.array(x, pa.int64()) for x in columns), pa.array(list(found), pa.binary())],
+            ids, found = batch["doc_id"].to_numpy(), {}
+            parts = [(np.array([found.setdefault(text, len(found)) for text in texts], np.int64), ids[row], names)
+                     for row, _, names, texts in stretches(batch)]
+            which, owners, names = (np.concatenate(x) for x in zip(*parts, strict=True))
+            low, high, name = np.full(len(found), 2**63 - 1), np.full(len(found), -2**63), np.empty(len(found), np.int64)
+            np.minimum.at(low, which, owners)
+            np.maximum.at(high, which, owners)
+            name[which] = names
+            yield pa.RecordBatch.from_arrays([pa.array(low), pa.array(high), pa.array(name), pa.array(list(found), pa.binary())],
                                              ["low", "high", "name", "stretch"])
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Where each stretch stands."""
         for batch in text_parts(batches):
-            rows = [(row, begin, xxhash.xxh3_64_intdigest(text)) for row, begin, _, text in stretches(batch)]
-            row, begin, digest = (np.array([x[i] for x in rows], np.uint64).view(np.int64) for i in range(3))
+            parts = [(row, begin, _digests(texts)) for row, begin, _, texts in stretches(batch)]
+            row, begin, digest = (np.concatenate(x) for x in zip(*parts, strict=True))
             yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(row)), batch["version"].take(pa.array(row)),
                                               pa.array(begin), pa.array(digest)], ["doc_id", "version", "begin", "digest"])
 
@@ -188,18 +206,16 @@ def find_repeats(documents: DataFrame) -> DataFrame:
                    .agg(F.collect_list(F.struct(begin.alias("a"), (begin + F.col("strings") + (WINDOW - 1)).alias("b"))).alias("repeats")))
 
 
+def _digests(texts: list[bytes]) -> np.ndarray:
+    return np.array([xxhash.xxh3_64_intdigest(x) for x in texts], np.uint64).view(np.int64)
+
+
 def _owned_runs(held: dict[bytes, tuple[int, int]]) -> pa.RecordBatch:
     texts = list(held)
-    low, high = (np.array([x[i] for x in held.values()], np.int64) for i in (0, 1))
-    rows = []
-    for text, top, owners in zip(texts, high.tolist(), shard_owners(texts, low), strict=True):
-        starts = np.flatnonzero(np.diff(owners, prepend=owners[:1] - 1))
-        runs = [x for x in zip(starts.tolist(), np.diff(starts, append=len(owners)).tolist(), owners[starts].tolist(), strict=True) if x[2] < top]
-        if runs:
-            digest = xxhash.xxh3_64_intdigest(text)
-            rows += [(digest - (digest >> 63 << 64), *x) for x in runs]
-    kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64()]
-    return pa.RecordBatch.from_arrays([pa.array([x[i] for x in rows], kind) for i, kind in enumerate(kinds)],
+    low, high = np.array(list(held.values()), np.int64).T
+    stretch, *runs = shared_runs(texts, low, high)
+    digests = _digests([texts[i] for i in stretch.tolist()])
+    return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip((digests, *runs), (pa.int64(), pa.int32(), pa.int32(), pa.int64()), strict=True)],
                                       ["digest", "at", "strings", "owner"])
 
 

@@ -7,8 +7,8 @@ from __future__ import annotations
 
 import numpy as np
 
-#: Bytes by which suffixes are ordered first.
-FIRST_BYTES = 5
+#: Bytes by which suffixes are ordered first: as many as one whole number holds.
+FIRST_BYTES = 8
 
 
 def _ordered(keys: np.ndarray, key_bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -20,10 +20,10 @@ def _ordered(keys: np.ndarray, key_bits: int) -> tuple[np.ndarray, np.ndarray]:
         places = (ordered & np.uint64((1 << place_bits) - 1)).astype(np.int64)
         ordered >>= np.uint64(place_bits)
     else:
-        places = np.argsort(keys, kind="stable")
+        places = np.argsort(keys)
         ordered = keys[places]
     first = np.ones(len(keys), bool)
-    first[1:] = ordered[1:] != ordered[:-1]
+    np.not_equal(ordered[1:], ordered[:-1], out=first[1:])
     return places, first
 
 
@@ -33,18 +33,18 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     Suffixes are ranked by their first bytes. Those that are still equal are ordered by the ranks of the
     suffixes that start where these bytes end, and so by twice as many bytes, until none are equal."""
     n, length = len(text), FIRST_BYTES
-    padded = np.concatenate([text, np.zeros(FIRST_BYTES, np.uint8)]).astype(np.uint64)
-    keys = padded[:n]
-    for i in range(1, FIRST_BYTES):
-        keys = keys << np.uint64(8) | padded[i: i + n]
+    padded = np.concatenate([text, np.zeros(FIRST_BYTES, np.uint8)])
+    keys = np.ndarray(n, ">u8", padded, strides=(1,)).astype(np.uint64)
     suffixes, first = _ordered(keys, 8 * FIRST_BYTES)
     ranks, rank_bits = np.zeros(n, np.uint64), n.bit_length()
     places, equal = np.arange(n), suffixes
     while True:
         # equal suffixes have the rank of the first of them
         starts = np.flatnonzero(first)
-        ranks[equal] = places[starts][np.cumsum(first) - 1]
-        several = ~(first & np.append(first[1:], True))
+        ranks[equal] = np.repeat(places[starts], np.diff(starts, append=len(first)))
+        several = ~first
+        several[:-1] |= ~first[1:]
+        several = np.flatnonzero(several)
         places, equal = places[several], equal[several]
         if not len(equal):
             return suffixes
@@ -63,10 +63,10 @@ def permuted_common_prefixes(text: np.ndarray, suffixes: np.ndarray) -> np.ndarr
     n = len(text)
     previous = np.empty(n, np.int64)
     previous[suffixes[1:]] = suffixes[:-1]
-    previous[suffixes[0]] = -1
-    compared = np.ones(n, bool)
-    inner = np.flatnonzero((previous > 0) & (np.arange(n) > 0))
-    compared[inner] = text[inner - 1] != text[previous[inner] - 1]
+    previous[suffixes[0]] = 0
+    # before the whole text stands, as if it were a circle, the 0, which comes before no other suffix
+    compared = text[np.arange(-1, n - 1)] != text[previous - 1]
+    compared[0] = True
     compared[suffixes[0]] = False
     a = np.flatnonzero(compared)
     b = previous[a]

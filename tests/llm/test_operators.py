@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -72,6 +73,44 @@ def test_filter_of_shared_names_fits_the_texts(spark):
     assert repeats._is_shared(names, shared).all()
 
 
+def test_filter_stops_names_of_single_documents(spark, monkeypatch):
+    """A filter with room for 32,768 names has 1,200 of them and lets few others pass."""
+    monkeypatch.setattr(repeats, "FILTER_BITS", 15)
+    chance = np.random.RandomState(5)
+    common, single = ("".join(chance.choice(list("abcdefghij "), 20_000)) for _ in range(2))
+    documents = spark.createDataFrame([(1, common), (2, common), (3, single)], "doc_id long, text string")
+    shared = repeats.shared_names(documents)
+    passing = []
+    for text in (common, single):
+        data = np.frombuffer(text.encode(), np.uint8)
+        passing.append(repeats._is_shared(repeats.named_stretches(data, np.array([0, len(data)]))[3], shared).mean())
+    assert passing[0] == 1
+    assert passing[1] < 0.1
+
+
+def test_shared_runs_of_stretches():
+    """Strings have the smallest owner of all stretches that have them, also in stretches that repeat themselves."""
+    chance = np.random.RandomState(3)
+    pool = [bytes(chance.choice([0, 97, 98], 90).tolist()) for _ in range(4)] + [b"ab" * 60]
+    stretches = sorted({pool[chance.randint(5)][a: a + 50 + chance.randint(30)] for a in chance.randint(0, 11, 60)})
+    low = chance.randint(0, 50, len(stretches))
+    high = low + chance.randint(0, 20, len(stretches))
+    owner: dict[bytes, int] = {}
+    for text, n in zip(stretches, low.tolist(), strict=True):
+        for i in range(len(text) - 49):
+            owner[text[i: i + 50]] = min(n, owner.get(text[i: i + 50], n))
+    expected = []
+    for k, text in enumerate(stretches):
+        owners = [owner[text[i: i + 50]] for i in range(len(text) - 49)]
+        at = 0
+        for n, run in itertools.groupby(owners):
+            strings = len(list(run))
+            if n < high[k]:
+                expected.append((k, at, strings, n))
+            at += strings
+    assert list(zip(*(x.tolist() for x in repeats.shared_runs(stretches, low, high)), strict=True)) == expected
+
+
 @pytest.mark.parametrize("alphabet", [1, 2, 200])
 def test_suffix_array(alphabet):
     for n in (0, 1, 2, 7, 300):
